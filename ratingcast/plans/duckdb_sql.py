@@ -125,3 +125,182 @@ MONTHLY_SERIES_BY_PRODUCT_LINE_SQL = (
     f"WITH {TYPED_CTE}, lined AS (SELECT p.product_line, c.ts, c.score, c.channel FROM clean c "
     f"JOIN products p ON c.product_code = p.product_code),"
     f"{_series_sql(['product_line'], 'monthly', 'lined')}")
+
+
+def _with(body: str) -> str:
+    return f"WITH {TYPED_CTE} {body}"
+
+
+_BAD_SCORE = "(score IS NOT NULL AND (score < 1 OR score > 10))"
+_BAD_CHANNEL = "(channel NOT IN ('WA', 'PRE', 'TEL', 'MAIL'))"
+_CLEAN = f"(ts IS NOT NULL AND score IS NOT NULL AND NOT {_BAD_SCORE} AND NOT {_BAD_CHANNEL})"
+
+QUALITY_SUMMARY_SQL = _with(f"""
+SELECT count(*) AS n_rows, 3 AS n_columns,
+  count(*) FILTER (WHERE ts IS NULL) + count(*) FILTER (WHERE score IS NULL) AS null_cells,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT ts, score, channel FROM typed)) AS duplicates,
+  count(*) FILTER (WHERE ts IS NULL) AS invalid_dates,
+  count(*) FILTER (WHERE {_BAD_SCORE}) AS invalid_scores,
+  count(*) FILTER (WHERE {_BAD_CHANNEL}) AS invalid_channels
+FROM typed""")
+
+QUALITY_SUMMARY_BY_STORE_SQL = _with(f"""
+, d AS (SELECT store_id, count(*) AS n_distinct
+        FROM (SELECT DISTINCT store_id, ts, score, channel FROM typed) GROUP BY store_id)
+SELECT t.store_id, count(*) AS n_rows,
+  count(*) FILTER (WHERE ts IS NULL) + count(*) FILTER (WHERE score IS NULL) AS null_cells,
+  count(*) - any_value(d.n_distinct) AS duplicates,
+  count(*) FILTER (WHERE ts IS NULL) AS invalid_dates,
+  count(*) FILTER (WHERE {_BAD_SCORE}) AS invalid_scores,
+  count(*) FILTER (WHERE {_BAD_CHANNEL}) AS invalid_channels
+FROM typed t JOIN d ON t.store_id IS NOT DISTINCT FROM d.store_id GROUP BY t.store_id""")
+
+DUPLICATE_COUNT_SQL = _with("""
+SELECT count(*) AS n_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT ts, score, channel FROM typed)) AS distinct_triples,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT ts, score, channel FROM typed)) AS duplicates
+FROM typed""")
+
+SCORE_STATS_SQL = _with("""
+SELECT count(score) AS n_scores, avg(score) AS mean, median(score) AS median,
+  min(score) AS min, max(score) AS max FROM typed""")
+
+SCORE_STATS_BY_STORE_SQL = _with("""
+SELECT store_id, count(score) AS n_scores, avg(score) AS mean, median(score) AS median,
+  min(score) AS min, max(score) AS max FROM typed GROUP BY store_id""")
+
+CHANNEL_COUNTS_SQL = _with("""
+SELECT channel, count(*) AS n_rows,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, encode(channel)) AS INTEGER) AS rank
+FROM typed GROUP BY channel""")
+
+CHANNEL_STATS_SQL = _with("""
+SELECT channel, count(score) AS n_scores, avg(score) AS mean, min(score) AS min,
+  max(score) AS max FROM typed GROUP BY channel""")
+
+TIME_COVERAGE_BY_STORE_SQL = _with("""
+SELECT store_id, CAST(min(ts) AS DATE) AS first_day, CAST(max(ts) AS DATE) AS last_day,
+  count(DISTINCT ts) AS distinct_timestamps, count(DISTINCT CAST(ts AS DATE)) AS distinct_days
+FROM typed WHERE ts IS NOT NULL GROUP BY store_id""")
+
+MONTHLY_MEAN_SQL = _with("""
+SELECT strftime(ts, '%Y-%m') AS month, avg(score) AS mean_score, count(*) AS n_rows
+FROM typed WHERE ts IS NOT NULL GROUP BY 1""")
+
+
+def _histogram_sql(source: str, keys: list[str]) -> str:
+    kc = "".join(f"{k}, " for k in keys)
+    on = " AND ".join(f"g.{k} IS NOT DISTINCT FROM s.{k}" for k in keys) or "TRUE"
+    return f"""
+, s AS (SELECT {kc}score FROM {source} WHERE score IS NOT NULL),
+r AS (SELECT {kc}min(score) AS lo0, max(score) AS hi0 FROM s GROUP BY ALL),
+g AS (SELECT {kc}CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+        CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi,
+        CAST(unnest(range(1, 11)) AS INTEGER) AS bin FROM r)
+SELECT {''.join(f'g.{k}, ' for k in keys)}g.bin, g.lo + (g.bin - 1) * (g.hi - g.lo) / 10 AS lower,
+  CASE WHEN g.bin = 10 THEN g.hi ELSE g.lo + g.bin * (g.hi - g.lo) / 10 END AS upper,
+  count(s.score) AS n
+FROM g LEFT JOIN s ON {on}
+  AND s.score >= g.lo + (g.bin - 1) * (g.hi - g.lo) / 10
+  AND (s.score < g.lo + g.bin * (g.hi - g.lo) / 10 OR (g.bin = 10 AND s.score <= g.hi))
+GROUP BY ALL"""
+
+
+SCORE_HISTOGRAM_SQL = _with(_histogram_sql("typed", []))
+CLEAN_SCORE_HISTOGRAM_BY_STORE_SQL = _with(_histogram_sql("clean", ["store_id"]))
+
+IQR_FENCES_BY_STORE_SQL = _with("""
+, q AS (SELECT store_id, count(*) AS n_clean, quantile_cont(score, 0.25) AS q1,
+          quantile_cont(score, 0.75) AS q3 FROM clean GROUP BY store_id)
+SELECT store_id, n_clean, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower,
+  q3 + 1.5 * (q3 - q1) AS upper FROM q""")
+
+BOX_STATS_BY_STORE_SQL = _with("""
+, q AS (SELECT store_id, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.5) AS median,
+          quantile_cont(score, 0.75) AS q3 FROM clean GROUP BY store_id),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.store_id, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+  min(score) FILTER (WHERE score >= lo) AS whisker_low,
+  max(score) FILTER (WHERE score <= hi) AS whisker_high,
+  count(*) FILTER (WHERE score < lo OR score > hi) AS n_beyond
+FROM clean c JOIN f ON c.store_id IS NOT DISTINCT FROM f.store_id GROUP BY f.store_id""")
+
+IQR_OUTLIERS_BY_STORE_SQL = _with("""
+, q AS (SELECT store_id, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.75) AS q3
+        FROM clean GROUP BY store_id),
+f AS (SELECT store_id, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT c.response_id, c.store_id, c.ts, c.score, c.channel, f.lower, f.upper
+FROM clean c JOIN f ON c.store_id IS NOT DISTINCT FROM f.store_id
+WHERE c.score < f.lower OR c.score > f.upper""")
+
+OUTLIER_COUNTS_WEEKLY_BY_STORE_SQL = _with("""
+, q AS (SELECT store_id, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.75) AS q3
+        FROM clean WHERE store_id IS NOT NULL GROUP BY store_id),
+f AS (SELECT store_id, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT c.store_id, CAST(ts AS DATE) + CAST(7 - isodow(ts) AS INTEGER) AS period,
+  count(*) AS n_clean, count(*) FILTER (WHERE score < lower OR score > upper) AS n_outliers,
+  count(*) FILTER (WHERE score < lower) AS n_low
+FROM clean c JOIN f USING (store_id) GROUP BY ALL""")
+
+CLEANING_AUDIT_BY_STORE_SQL = _with(f"""
+SELECT store_id, count(*) AS loaded, count(*) FILTER (WHERE {_CLEAN}) AS kept,
+  count(*) - count(*) FILTER (WHERE {_CLEAN}) AS excluded,
+  count(*) FILTER (WHERE ts IS NULL) AS no_ts, count(*) FILTER (WHERE score IS NULL) AS no_score,
+  count(*) FILTER (WHERE {_BAD_SCORE}) AS score_out_of_range,
+  count(*) FILTER (WHERE {_BAD_CHANNEL}) AS bad_channel
+FROM current GROUP BY store_id""")
+
+EXCLUDED_ROWS_QUARANTINE_SQL = _with(f"""
+SELECT response_id, store_id, received_at, raw_fecha, raw_score, raw_channel,
+  list_filter([CASE WHEN ts IS NULL THEN 'no_ts' END, CASE WHEN score IS NULL THEN 'no_score' END,
+               CASE WHEN {_BAD_SCORE} THEN 'score_out_of_range' END,
+               CASE WHEN {_BAD_CHANNEL} THEN 'bad_channel' END], lambda x: x IS NOT NULL) AS reasons
+FROM current WHERE NOT {_CLEAN}""")
+
+INVALID_VALUE_REPORT_SQL = _with(f"""
+SELECT column_name, raw_value, count(*) AS n_rows FROM (
+  SELECT 'fecha_enc_vent' AS column_name, raw_fecha AS raw_value FROM typed WHERE ts IS NULL
+  UNION ALL
+  SELECT 'score', raw_score FROM typed WHERE score IS NULL OR {_BAD_SCORE}
+  UNION ALL
+  SELECT 'canal_venta', raw_channel FROM typed WHERE {_BAD_CHANNEL})
+GROUP BY ALL""")
+
+CLEAN_PREVIEW_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY ts, response_id) AS INTEGER) AS rank,
+  response_id, store_id, ts, score, channel
+FROM clean ORDER BY ts, response_id LIMIT 30""")
+
+SERIES_COVERAGE_BY_STORE_SQL = f"""
+SELECT store_id, count(*) AS periods, count(*) FILTER (WHERE observed) AS observed_periods,
+  count(*) FILTER (WHERE NOT observed) AS interpolated_periods, min(period) AS first_period,
+  max(period) AS last_period
+FROM ({WEEKLY_SERIES_BY_STORE_SQL}) GROUP BY store_id"""
+
+PROFILE_REPORT_BY_STORE_SQL = _with(f"""
+, t AS (SELECT store_id, count(*) AS rows_loaded, avg(score) AS mean_score,
+          count(DISTINCT ts) AS distinct_timestamps, CAST(min(ts) AS DATE) AS first_day,
+          CAST(max(ts) AS DATE) AS last_day FROM typed GROUP BY store_id),
+c AS (SELECT store_id, count(*) FILTER (WHERE {_CLEAN}) AS clean_rows,
+        count(*) - count(*) FILTER (WHERE {_CLEAN}) AS excluded_rows
+      FROM current GROUP BY store_id)
+SELECT t.store_id, rows_loaded, mean_score, distinct_timestamps, first_day, last_day,
+  coalesce(clean_rows, 0) AS clean_rows, coalesce(excluded_rows, 0) AS excluded_rows
+FROM t LEFT JOIN c ON t.store_id IS NOT DISTINCT FROM c.store_id""")
+
+COLUMN_PROFILE_SQL = """
+SELECT CAST(p.position AS INTEGER) AS position, p.column_name, p.data_type, p.null_count,
+  (SELECT count(*) FROM survey_responses) AS n_rows
+FROM (
+  SELECT 1 AS position, 'response_id' AS column_name, 'bigint' AS data_type,
+         count(*) FILTER (WHERE response_id IS NULL) AS null_count FROM survey_responses
+  UNION ALL SELECT 2, 'store_id', 'bigint', count(*) FILTER (WHERE store_id IS NULL) FROM survey_responses
+  UNION ALL SELECT 3, 'customer_id', 'bigint', count(*) FILTER (WHERE customer_id IS NULL) FROM survey_responses
+  UNION ALL SELECT 4, 'product_code', 'string', count(*) FILTER (WHERE product_code IS NULL) FROM survey_responses
+  UNION ALL SELECT 5, 'fecha_enc_vent', 'string', count(*) FILTER (WHERE fecha_enc_vent IS NULL) FROM survey_responses
+  UNION ALL SELECT 6, 'score', 'string', count(*) FILTER (WHERE score IS NULL) FROM survey_responses
+  UNION ALL SELECT 7, 'canal_venta', 'string', count(*) FILTER (WHERE canal_venta IS NULL) FROM survey_responses
+  UNION ALL SELECT 8, 'comentario', 'string', count(*) FILTER (WHERE comentario IS NULL) FROM survey_responses
+  UNION ALL SELECT 9, 'source', 'string', count(*) FILTER (WHERE source IS NULL) FROM survey_responses
+  UNION ALL SELECT 10, 'received_at', 'timestamp_ntz', count(*) FILTER (WHERE received_at IS NULL) FROM survey_responses
+) p"""
