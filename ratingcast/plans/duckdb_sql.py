@@ -304,3 +304,123 @@ FROM (
   UNION ALL SELECT 9, 'source', 'string', count(*) FILTER (WHERE source IS NULL) FROM survey_responses
   UNION ALL SELECT 10, 'received_at', 'timestamp_ntz', count(*) FILTER (WHERE received_at IS NULL) FROM survey_responses
 ) p"""
+
+
+_SER = f"ser AS ({WEEKLY_SERIES_BY_STORE_SQL})"
+_SPLIT = f"""{_SER},
+split AS (
+  SELECT store_id, period, t, n AS n_periods,
+    CASE WHEN t < floor(n * 0.8) THEN 'train' ELSE 'test' END AS split, score_filled
+  FROM (SELECT *, count(*) OVER (PARTITION BY store_id) AS n FROM ser) WHERE n >= 12)"""
+
+CHRONOLOGICAL_SPLIT_BY_STORE_SQL = f"WITH {_SPLIT} SELECT * FROM split"
+
+_LENGTHS = f"""{_SER},
+len AS (SELECT store_id, count(*) AS n_periods, CAST(floor(count(*) * 0.8) AS BIGINT) AS n_train
+        FROM ser GROUP BY store_id)"""
+
+_ORDERS = """
+orders(oi, p, d, q, sp, sd, sq, s) AS (VALUES (0, 1, 0, 1, 0, 0, 0, 0), (1, 1, 1, 1, 0, 0, 0, 0),
+                                              (2, 1, 0, 1, 1, 0, 0, 4))"""
+
+_GRID_SELECT = """
+SELECT store_id,
+  CAST(row_number() OVER (PARTITION BY store_id ORDER BY si, oi) AS INTEGER) AS candidate_id,
+  {set_col}'SARIMAX(' || p || ', ' || d || ', ' || q || ')x(' || sp || ', ' || sd || ', ' || sq
+    || ', ' || s || ') - ' || set_name AS model, 'sarimax' AS family,
+  p, d, q, sp, sd, sq, s, regressors{n_train}
+FROM len, sets, orders
+WHERE n_periods >= 12 AND (s = 0 OR n_train >= 3 * s)"""
+
+CANDIDATE_GRID_BY_STORE_SQL = f"""WITH {_LENGTHS}, {_ORDERS},
+sets(si, set_name, regressors) AS (VALUES
+  (0, 'sin variables externas', CAST([] AS VARCHAR[])),
+  (1, 'volumen y canales', ['n_obs', 'share_wa', 'share_pre', 'share_tel', 'share_mail']))
+{_GRID_SELECT.format(set_col='', n_train=', n_train')}"""
+
+REGRESSOR_SET_GRID_BY_STORE_SQL = f"""WITH {_LENGTHS}, {_ORDERS},
+sets(si, set_name, regressors) AS (VALUES
+  (0, 'sin variables externas', CAST([] AS VARCHAR[])),
+  (1, 'volumen de encuestas', ['n_obs']),
+  (2, 'canales de venta', ['share_wa', 'share_pre', 'share_tel', 'share_mail']),
+  (3, 'volumen y canales', ['n_obs', 'share_wa', 'share_pre', 'share_tel', 'share_mail']))
+{_GRID_SELECT.format(set_col='set_name, ', n_train='')}"""
+
+_FUTURE = f"""{_SER},
+lastrow AS (SELECT * FROM ser QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY period DESC) = 1),
+future AS (
+  SELECT store_id, CAST(step AS INTEGER) AS step, CAST(period + CAST(7 * step AS INTEGER) AS DATE) AS period,
+    CAST(n_obs AS DOUBLE) AS n_obs, share_wa, share_pre, share_tel, share_mail
+  FROM lastrow, range(1, 13) r(step))"""
+
+FUTURE_FRAME_BY_STORE_SQL = f"WITH {_FUTURE} SELECT * FROM future"
+
+_MEANFC = f"""{_FUTURE},
+m AS (SELECT store_id, avg(score_filled) AS m FROM ser GROUP BY store_id),
+meanfc AS (SELECT f.store_id, f.step, f.period, least(greatest(m.m, 1), 10) AS predicted
+           FROM future f JOIN m USING (store_id))"""
+
+MEAN_FORECAST_BY_STORE_SQL = f"WITH {_MEANFC} SELECT * FROM meanfc"
+
+TREND_LABEL_BY_STORE_SQL = f"""WITH {_MEANFC}
+SELECT l.store_id, l.score_filled AS last_score, f.predicted AS final_forecast,
+  f.predicted - l.score_filled AS diff,
+  CASE WHEN f.predicted - l.score_filled > 0.10 THEN 'up'
+       WHEN f.predicted - l.score_filled < -0.10 THEN 'down' ELSE 'stable' END AS trend
+FROM lastrow l JOIN meanfc f ON l.store_id = f.store_id AND f.step = 12"""
+
+_PREDS = f"""{_SPLIT},
+tr AS (SELECT store_id, avg(score_filled) AS mean_v, arg_max(score_filled, t) AS last_v
+       FROM split WHERE split = 'train' GROUP BY store_id),
+cands AS (
+  SELECT store_id, 1 AS candidate_id, 'mean' AS model, mean_v AS raw FROM tr
+  UNION ALL SELECT store_id, 2, 'last', last_v FROM tr
+  UNION ALL SELECT store_id, 3, 'last_plus_5', last_v + 5 FROM tr),
+preds AS (
+  SELECT s.store_id, CAST(c.candidate_id AS INTEGER) AS candidate_id, c.model, s.period,
+    s.score_filled AS actual, c.raw, least(greatest(c.raw, 1), 10) AS predicted
+  FROM split s JOIN cands c USING (store_id) WHERE s.split = 'test')"""
+
+BASELINE_HOLDOUT_PREDICTIONS_BY_STORE_SQL = f"WITH {_PREDS} SELECT * FROM preds"
+
+_METRICS = f"""{_PREDS},
+met AS (
+  SELECT store_id, candidate_id, model, count(*) AS n_test, avg(abs(actual - predicted)) AS mae,
+    avg((actual - predicted) ^ 2) AS mse, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+    CASE WHEN var_pop(actual) = 0 THEN CASE WHEN sum((actual - predicted) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+         ELSE 1 - sum((actual - predicted) ^ 2) / (var_pop(actual) * count(*)) END AS r2
+  FROM preds GROUP BY ALL),
+board AS (
+  SELECT store_id, CAST(row_number() OVER (PARTITION BY store_id ORDER BY rmse, candidate_id)
+    AS INTEGER) AS rank, candidate_id, model, mae, mse, rmse, r2 FROM met)"""
+
+FORECAST_METRICS_BY_STORE_SQL = f"WITH {_METRICS} SELECT * FROM met"
+MODEL_LEADERBOARD_BY_STORE_SQL = f"WITH {_METRICS} SELECT * FROM board"
+BEST_MODEL_BY_STORE_SQL = (f"WITH {_METRICS} SELECT store_id, candidate_id, model, mae, mse, "
+                           f"rmse, r2 FROM board WHERE rank = 1")
+
+HOLDOUT_COMPARISON_BY_STORE_SQL = f"""WITH {_METRICS}
+SELECT p.store_id, p.period, p.model, p.actual, p.predicted
+FROM preds p JOIN board b ON p.store_id = b.store_id AND p.candidate_id = b.candidate_id
+WHERE b.rank = 1"""
+
+BASELINE_FORECAST_BY_STORE_SQL = f"""WITH {_METRICS}, {_FUTURE.replace(_SER + ',', '', 1)},
+full_v AS (SELECT store_id, avg(score_filled) AS mean_v, arg_max(score_filled, t) AS last_v
+           FROM ser GROUP BY store_id),
+win AS (
+  SELECT b.store_id, b.model,
+    least(greatest(CASE b.candidate_id WHEN 1 THEN mean_v WHEN 2 THEN last_v ELSE last_v + 5 END,
+                   1), 10) AS predicted
+  FROM board b JOIN full_v USING (store_id) WHERE b.rank = 1)
+SELECT f.store_id, f.step, f.period, w.model, w.predicted,
+  CASE WHEN w.predicted - l.score_filled > 0.10 THEN 'up'
+       WHEN w.predicted - l.score_filled < -0.10 THEN 'down' ELSE 'stable' END AS trend
+FROM future f JOIN win w USING (store_id) JOIN lastrow l USING (store_id)"""
+
+FORECAST_ELIGIBILITY_BY_STORE_SQL = f"""WITH {_LENGTHS}
+SELECT store_id, n_periods, CASE WHEN n_periods < 12 THEN 'too_short' ELSE 'eligible' END AS status,
+  CASE WHEN n_periods >= 12 THEN n_train END AS n_train,
+  CASE WHEN n_periods >= 12 THEN n_periods - n_train END AS n_test,
+  CAST(CASE WHEN n_periods >= 12 THEN CASE WHEN n_train >= 12 THEN 6 ELSE 4 END END AS INTEGER)
+    AS n_candidates
+FROM len"""
