@@ -1,0 +1,419 @@
+"""Regression with seasonal ARIMA errors, fitted by exact Gaussian maximum likelihood.
+
+The model for a series y with regressors X is
+
+    w_t = Δ^d Δ_s^D y_t,   w_t = μ + β'(Δ^d Δ_s^D x_t) + z_t,
+    φ(L) Φ(L^s) z_t = θ(L) Θ(L^s) ε_t,   ε_t ~ N(0, σ²)
+
+(simple differencing; μ is the intercept of the differenced series, a drift
+when d > 0).  Stationarity and invertibility are not enforced.
+
+For fixed ARMA coefficients the likelihood is evaluated with a Kalman filter
+on the ARMA state-space form; μ and β enter linearly and are concentrated out
+by generalised least squares on the filter innovations, and σ² is
+concentrated out too, so the optimiser only searches over the ARMA
+coefficients.  Gradients are forward differences, evaluated as one batch of
+parameter points per filter pass.  Collinear regressors (channel shares that
+sum to one beside the intercept, an unused channel) are dropped before fitting.
+
+References: Durbin and Koopman, *Time Series Analysis by State Space Methods*
+(2012); Nocedal and Wright, *Numerical Optimization* (2006).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Order:
+    """Seasonal ARIMA order (p, d, q) x (P, D, Q, s)."""
+    p: int = 1
+    d: int = 0
+    q: int = 1
+    sp: int = 0
+    sd: int = 0
+    sq: int = 0
+    s: int = 0
+
+    @property
+    def n_params(self) -> int:
+        return self.p + self.q + self.sp + self.sq
+
+
+@dataclass
+class Fit:
+    """A fitted model: coefficients, kept regressors and the training history it needs."""
+    order: Order
+    params: np.ndarray
+    beta: np.ndarray
+    keep: np.ndarray
+    sigma2: float
+    loglik: float
+    converged: bool
+    iterations: int
+    y: np.ndarray = field(repr=False)
+    x: np.ndarray = field(repr=False)
+
+
+class FitError(RuntimeError):
+    """The series cannot be fitted (too short, degenerate or numerically unstable)."""
+
+
+# ---------------------------------------------------------------- polynomials
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def difference_poly(order: Order) -> np.ndarray:
+    """Coefficients of (1 - L)^d (1 - L^s)^D, lowest lag first."""
+    poly = np.array([1.0])
+    for _ in range(order.d):
+        poly = _poly_mul(poly, np.array([1.0, -1.0]))
+    if order.sd:
+        seas = np.zeros(order.s + 1)
+        seas[0], seas[-1] = 1.0, -1.0
+        for _ in range(order.sd):
+            poly = _poly_mul(poly, seas)
+    return poly
+
+
+def apply_difference(v: np.ndarray, poly: np.ndarray) -> np.ndarray:
+    """Δ-filtered values (the first len(poly) - 1 rows are lost)."""
+    k = len(poly) - 1
+    out = np.zeros((len(v) - k,) + v.shape[1:])
+    for j, c in enumerate(poly):
+        out += c * v[k - j:len(v) - j]
+    return out
+
+
+def _lag_polys(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """Batched full AR and MA polynomials (B, deg + 1) from (B, n_params) coefficients.
+
+    AR polynomial is 1 - φ1 L - ...; MA polynomial is 1 + θ1 L + ....
+    """
+    b = params.shape[0]
+    i = 0
+    phi = params[:, i:i + order.p]
+    i += order.p
+    theta = params[:, i:i + order.q]
+    i += order.q
+    sphi = params[:, i:i + order.sp]
+    i += order.sp
+    stheta = params[:, i:i + order.sq]
+    ar = np.concatenate([np.ones((b, 1)), -phi], axis=1)
+    ma = np.concatenate([np.ones((b, 1)), theta], axis=1)
+    if order.sp:
+        sar = np.zeros((b, order.sp * order.s + 1))
+        sar[:, 0] = 1.0
+        sar[:, order.s::order.s] = -sphi
+        ar = np.stack([np.convolve(ar[j], sar[j]) for j in range(b)])
+    if order.sq:
+        sma = np.zeros((b, order.sq * order.s + 1))
+        sma[:, 0] = 1.0
+        sma[:, order.s::order.s] = stheta
+        ma = np.stack([np.convolve(ma[j], sma[j]) for j in range(b)])
+    return ar, ma
+
+
+def _system(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """Batched transition T (B, r, r) and disturbance loading R (B, r) of the ARMA form."""
+    ar, ma = _lag_polys(params, order)
+    b = params.shape[0]
+    p_tot, q_tot = ar.shape[1] - 1, ma.shape[1] - 1
+    r = max(p_tot, q_tot + 1, 1)
+    t = np.zeros((b, r, r))
+    t[:, :p_tot, 0] = -ar[:, 1:]
+    if r > 1:
+        t[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    rr = np.zeros((b, r))
+    rr[:, 0] = 1.0
+    rr[:, 1:q_tot + 1] = ma[:, 1:]
+    return t, rr
+
+
+def _initial_cov(t: np.ndarray, rr: np.ndarray) -> np.ndarray:
+    """Stationary state covariance where it exists, else a wide diffuse prior."""
+    b, r, _ = t.shape
+    out = np.empty((b, r, r))
+    q = rr[:, :, None] * rr[:, None, :]
+    eye = np.eye(r * r)
+    for j in range(b):
+        ok = np.all(np.abs(np.linalg.eigvals(t[j])) < 0.999)
+        if ok:
+            try:
+                p = np.linalg.solve(eye - np.kron(t[j], t[j]), q[j].reshape(-1)).reshape(r, r)
+                if np.all(np.isfinite(p)) and np.all(np.diag(p) > 0):
+                    out[j] = (p + p.T) / 2
+                    continue
+            except np.linalg.LinAlgError:
+                pass
+        out[j] = np.eye(r) * 1e6
+    return out
+
+
+# -------------------------------------------------------------- Kalman filter
+
+def kalman_innovations(t: np.ndarray, rr: np.ndarray, data: np.ndarray,
+                       p0: np.ndarray | None = None, tol: float = 1e-9):
+    """Filter every data column (n, k) under each of B systems.
+
+    Returns innovations (B, n, k), their variances (B, n) and the predicted
+    state after the last observation (B, r, k).  Once the state covariance
+    has converged the gain is frozen (steady state), which leaves only the
+    state update in the loop.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        return _kalman(t, rr, data, p0, tol)
+
+
+def _kalman(t, rr, data, p0, tol):
+    b, r, _ = t.shape
+    n, k = data.shape
+    p = _initial_cov(t, rr) if p0 is None else p0
+    q = rr[:, :, None] * rr[:, None, :]
+    a = np.zeros((b, r, k))
+    v_all = np.empty((b, n, k))
+    f_all = np.empty((b, n))
+    steady = False
+    f = kgain = None
+    for i in range(n):
+        v = data[i][None, :] - a[:, 0, :]
+        if not steady:
+            f = p[:, 0, 0].copy()
+            f = np.where(f > 1e-12, f, 1e-12)
+            kgain = np.einsum("bij,bj->bi", t, p[:, :, 0]) / f[:, None]
+            tp = np.einsum("bij,bjk->bik", t, p)
+            p_next = np.einsum("bij,bkj->bik", tp, t) + q - kgain[:, :, None] * kgain[:, None, :] * f[:, None, None]
+            if i > r and np.max(np.abs(p_next - p)) < tol:
+                steady = True
+            p = p_next
+        v_all[:, i] = v
+        f_all[:, i] = f
+        a = np.einsum("bij,bjk->bik", t, a) + kgain[:, :, None] * v[:, None, :]
+    return v_all, f_all, a
+
+
+def _concentrated(params: np.ndarray, order: Order, w: np.ndarray, reg: np.ndarray,
+                  burn: int):
+    """Profile log-likelihood (B,) with μ, β and σ² concentrated out, and the GLS β."""
+    t, rr = _system(params, order)
+    data = np.column_stack([w, reg])
+    v, f, _ = kalman_innovations(t, rr, data)
+    v, f = v[:, burn:], f[:, burn:]
+    n = v.shape[1]
+    wgt = 1.0 / np.sqrt(f)
+    vy = v[:, :, 0] * wgt
+    vx = v[:, :, 1:] * wgt[:, :, None]
+    lls, betas = np.full(len(params), -np.inf), np.zeros((len(params), reg.shape[1]))
+    for j in range(len(params)):
+        if not (np.all(np.isfinite(vx[j])) and np.all(np.isfinite(vy[j]))
+                and np.all(np.isfinite(f[j]))):
+            continue
+        try:
+            beta, *_ = np.linalg.lstsq(vx[j], vy[j], rcond=None)
+        except np.linalg.LinAlgError:
+            continue
+        e = vy[j] - vx[j] @ beta
+        s2 = float(e @ e) / n
+        if not np.isfinite(s2) or s2 <= 0:
+            continue
+        lls[j] = -0.5 * (n * np.log(2 * np.pi * s2) + np.sum(np.log(f[j])) + n)
+        betas[j] = beta
+    return lls, betas
+
+
+def independent_columns(design: np.ndarray, tol: float = 1e-8) -> np.ndarray:
+    """Indices of a maximal set of linearly independent columns, earlier columns first."""
+    keep: list[int] = []
+    for j in range(design.shape[1]):
+        trial = design[:, keep + [j]]
+        if np.linalg.matrix_rank(trial, tol=tol * max(1.0, np.abs(trial).max())) == len(keep) + 1:
+            keep.append(j)
+    return np.array(keep, dtype=int)
+
+
+def _start(order: Order, z: np.ndarray) -> np.ndarray:
+    """Rough starting coefficients from residual autocorrelations."""
+    def acf(lag):
+        if lag <= 0 or lag >= len(z) - 1:
+            return 0.0
+        c = np.corrcoef(z[lag:], z[:-lag])[0, 1]
+        return float(np.clip(np.nan_to_num(c), -0.8, 0.8))
+    parts = [np.full(order.p, acf(1) / max(order.p, 1)), np.zeros(order.q),
+             np.full(order.sp, acf(order.s) / max(order.sp, 1)), np.zeros(order.sq)]
+    return np.concatenate(parts) if order.n_params else np.zeros(0)
+
+
+def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float = 0.5):
+    """Minimise ``fun`` (batched: (B, k) -> (B,)) with BFGS and forward-difference gradients.
+
+    Steps are capped in length (coefficients live on a unit scale) and chosen
+    by a batched backtracking line search; convergence is a negligible step
+    or relative change of the objective.
+    """
+    k = len(x0)
+
+    def value_and_grad(x):
+        pts = np.vstack([x, x + np.eye(k) * step])
+        vals = fun(pts)
+        return vals[0], (vals[1:] - vals[0]) / step
+
+    x = x0.copy()
+    fx, g = value_and_grad(x)
+    if not np.isfinite(fx):
+        raise FitError("non-finite likelihood at the start")
+    h = np.eye(k) / max(1.0, float(np.linalg.norm(g)))
+    converged, it = False, 0
+    alphas = 0.5 ** np.arange(16)
+    for it in range(1, maxiter + 1):
+        if not np.all(np.isfinite(g)):
+            break
+        d = -h @ g
+        if g @ d >= 0:
+            h = np.eye(k) / max(1.0, float(np.linalg.norm(g)))
+            d = -h @ g
+        norm = float(np.linalg.norm(d))
+        if norm > max_step:
+            d *= max_step / norm
+        trial = fun(x[None, :] + alphas[:, None] * d[None, :])
+        ok = np.where(np.isfinite(trial) & (trial <= fx + 1e-4 * alphas * (g @ d)))[0]
+        if len(ok) == 0:
+            converged = bool(np.max(np.abs(d)) < 1e-4)
+            break
+        a = alphas[ok[0]]
+        x_new = x + a * d
+        f_new, g_new = value_and_grad(x_new)
+        if not np.isfinite(f_new):
+            break
+        s_vec, y_vec = x_new - x, g_new - g
+        sy = s_vec @ y_vec
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            i_k = np.eye(k)
+            h = (i_k - rho * np.outer(s_vec, y_vec)) @ h @ (i_k - rho * np.outer(y_vec, s_vec)) \
+                + rho * np.outer(s_vec, s_vec)
+        small = (np.max(np.abs(s_vec)) < 1e-7
+                 or abs(fx - f_new) < 1e-10 * max(1.0, abs(fx)))
+        x, fx, g = x_new, f_new, g_new
+        if small:
+            converged = True
+            break
+    return x, fx, converged, it
+
+
+def fit(y: np.ndarray, x: np.ndarray | None, order: Order, maxiter: int = 60) -> Fit:
+    """Maximum-likelihood fit of ``y`` (n,) on regressors ``x`` (n, m) with ARIMA errors."""
+    with np.errstate(all="ignore"):
+        return _fit(y, x, order, maxiter)
+
+
+def _fit(y, x, order, maxiter):
+    y = np.asarray(y, dtype=float)
+    x = np.zeros((len(y), 0)) if x is None else np.asarray(x, dtype=float).reshape(len(y), -1)
+    if not (np.all(np.isfinite(y)) and np.all(np.isfinite(x))):
+        raise FitError("non-finite input")
+    poly = difference_poly(order)
+    w = apply_difference(y, poly)
+    xd = apply_difference(x, poly) if x.shape[1] else np.zeros((len(w), 0))
+    design = np.column_stack([np.ones(len(w)), xd])
+    keep = independent_columns(design)
+    reg = design[:, keep]
+    if len(w) <= reg.shape[1] + order.n_params + 2:
+        raise FitError("series too short for this order")
+    burn = 0
+    beta0, *_ = np.linalg.lstsq(reg, w, rcond=None)
+    x0 = _start(order, w - reg @ beta0)
+    if order.n_params == 0:
+        lls, betas = _concentrated(np.zeros((1, 0)), order, w, reg, burn)
+        params, ll, conv, it = np.zeros(0), lls[0], True, 0
+        beta = betas[0]
+    else:
+        def negll(pts):
+            lls, _ = _concentrated(pts, order, w, reg, burn)
+            return -lls
+        params, nll, conv, it = _bfgs(negll, x0, maxiter)
+        lls, betas = _concentrated(params[None, :], order, w, reg, burn)
+        ll, beta = lls[0], betas[0]
+    if not np.isfinite(ll):
+        raise FitError("likelihood is not finite at the optimum")
+    t, rr = _system(params[None, :], order)
+    z = w - reg @ beta
+    v, f, _ = kalman_innovations(t, rr, z[:, None])
+    sigma2 = float(np.mean(v[0, :, 0] ** 2 / f[0]))
+    return Fit(order, params, beta, keep, sigma2, float(ll), conv, it, y, x)
+
+
+def _regression(fitted: Fit, x_rows: np.ndarray) -> np.ndarray:
+    """μ + β'x on differenced regressor rows."""
+    design = np.column_stack([np.ones(len(x_rows)), x_rows])
+    return design[:, fitted.keep] @ fitted.beta
+
+
+def forecast(fitted: Fit, x_future: np.ndarray | None, steps: int) -> np.ndarray:
+    """Point forecasts of the level for the ``steps`` periods after the training data."""
+    order, poly = fitted.order, difference_poly(fitted.order)
+    k = len(poly) - 1
+    m = fitted.x.shape[1]
+    xf = np.zeros((steps, m)) if x_future is None or m == 0 else \
+        np.asarray(x_future, dtype=float).reshape(steps, m)
+    x_all = np.vstack([fitted.x, xf]) if m else np.zeros((len(fitted.y) + steps, 0))
+    xd_all = apply_difference(x_all, poly) if m else np.zeros((len(x_all) - k, 0))
+    w = apply_difference(fitted.y, poly)
+    reg_all = _regression(fitted, xd_all)
+    n_w = len(w)
+    z = w - reg_all[:n_w]
+    t, rr = _system(fitted.params[None, :], order)
+    _, _, a = kalman_innovations(t, rr, z[:, None])
+    state = a[0, :, 0]
+    z_hat = np.empty(steps)
+    for h in range(steps):
+        z_hat[h] = state[0]
+        state = t[0] @ state
+    w_hat = z_hat + reg_all[n_w:n_w + steps]
+    return integrate(fitted.y, w_hat, poly)
+
+
+def integrate(history: np.ndarray, w_hat: np.ndarray, poly: np.ndarray) -> np.ndarray:
+    """Undo differencing: levels from predicted differences and the level history."""
+    k = len(poly) - 1
+    levels = list(history[-k:]) if k else []
+    out = np.empty(len(w_hat))
+    for h, wv in enumerate(w_hat):
+        val = wv - sum(poly[j] * levels[-j] for j in range(1, k + 1))
+        out[h] = val
+        levels.append(val)
+    return out
+
+
+def one_step(fitted: Fit, y_test: np.ndarray, x_test: np.ndarray | None) -> np.ndarray:
+    """One-step-ahead level predictions over a test block with frozen parameters.
+
+    Each prediction uses only data before its period; the actual value is then
+    absorbed by the filter before the next period is predicted.
+    """
+    order, poly = fitted.order, difference_poly(fitted.order)
+    k = len(poly) - 1
+    m = fitted.x.shape[1]
+    n_test = len(y_test)
+    y_all = np.concatenate([fitted.y, np.asarray(y_test, dtype=float)])
+    x_all = np.vstack([fitted.x, np.asarray(x_test, dtype=float).reshape(n_test, m)]) if m \
+        else np.zeros((len(y_all), 0))
+    w_all = apply_difference(y_all, poly)
+    xd_all = apply_difference(x_all, poly) if m else np.zeros((len(w_all), 0))
+    reg_all = _regression(fitted, xd_all)
+    z = w_all - reg_all
+    t, rr = _system(fitted.params[None, :], order)
+    v, _, _ = kalman_innovations(t, rr, z[:, None])
+    z_pred = z - v[0, :, 0]
+    w_pred = z_pred + reg_all
+    # Level prediction = predicted difference plus the lagged actual levels it undoes.
+    start = len(fitted.y)
+    out = np.empty(n_test)
+    for i in range(n_test):
+        pos = start + i
+        out[i] = w_pred[pos - k] - sum(poly[j] * y_all[pos - j] for j in range(1, k + 1))
+    return out
