@@ -138,27 +138,30 @@ def _system(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
 def _initial_cov(t: np.ndarray, rr: np.ndarray) -> np.ndarray:
     """Stationary state covariance where it exists, else a wide diffuse prior."""
     b, r, _ = t.shape
-    out = np.empty((b, r, r))
-    q = rr[:, :, None] * rr[:, None, :]
-    eye = np.eye(r * r)
-    for j in range(b):
-        ok = np.all(np.abs(np.linalg.eigvals(t[j])) < 0.999)
-        if ok:
-            try:
-                p = np.linalg.solve(eye - np.kron(t[j], t[j]), q[j].reshape(-1)).reshape(r, r)
-                if np.all(np.isfinite(p)) and np.all(np.diag(p) > 0):
-                    out[j] = (p + p.T) / 2
-                    continue
-            except np.linalg.LinAlgError:
-                pass
-        out[j] = np.eye(r) * 1e6
+    q = (rr[:, :, None] * rr[:, None, :]).reshape(b, r * r)
+    out = np.broadcast_to(np.eye(r) * 1e6, (b, r, r)).copy()
+    stable = np.all(np.abs(np.linalg.eigvals(t)) < 0.999, axis=1)
+    if stable.any():
+        ts = t[stable]
+        kron = np.einsum("bij,bkl->bikjl", ts, ts).reshape(len(ts), r * r, r * r)
+        try:
+            sol = np.linalg.solve(np.eye(r * r)[None] - kron, q[stable][:, :, None])
+            p = sol.reshape(len(ts), r, r)
+            p = (p + np.transpose(p, (0, 2, 1))) / 2
+            good = (np.all(np.isfinite(p.reshape(len(ts), -1)), axis=1)
+                    & np.all(np.diagonal(p, axis1=1, axis2=2) >= -1e-12, axis=1)
+                    & (p[:, 0, 0] > 0))
+            idx = np.where(stable)[0][good]
+            out[idx] = p[good]
+        except np.linalg.LinAlgError:
+            pass
     return out
 
 
 # -------------------------------------------------------------- Kalman filter
 
 def kalman_innovations(t: np.ndarray, rr: np.ndarray, data: np.ndarray,
-                       p0: np.ndarray | None = None, tol: float = 1e-9):
+                       p0: np.ndarray | None = None, tol: float = 1e-8):
     """Filter every data column (n, k) under each of B systems.
 
     Returns innovations (B, n, k), their variances (B, n) and the predicted
@@ -170,7 +173,7 @@ def kalman_innovations(t: np.ndarray, rr: np.ndarray, data: np.ndarray,
         return _kalman(t, rr, data, p0, tol)
 
 
-def _kalman(t, rr, data, p0, tol):
+def _kalman(t, rr, data, p0, tol, block: int = 64):
     b, r, _ = t.shape
     n, k = data.shape
     p = _initial_cov(t, rr) if p0 is None else p0
@@ -178,25 +181,73 @@ def _kalman(t, rr, data, p0, tol):
     a = np.zeros((b, r, k))
     v_all = np.empty((b, n, k))
     f_all = np.empty((b, n))
-    steady = False
     f = kgain = None
-    for i in range(n):
+    i = 0
+    while i < n:
         v = data[i][None, :] - a[:, 0, :]
-        if not steady:
-            f = p[:, 0, 0].copy()
-            f = np.where(f > 1e-12, f, 1e-12)
-            kgain = np.einsum("bij,bj->bi", t, p[:, :, 0]) / f[:, None]
-            tp = np.einsum("bij,bjk->bik", t, p)
-            p_next = np.einsum("bij,bkj->bik", tp, t) + q - kgain[:, :, None] * kgain[:, None, :] * f[:, None, None]
-            if i > r and np.max(np.abs(p_next - p)) < tol:
-                steady = True
-            p = p_next
+        f = p[:, 0, 0].copy()
+        f = np.where(f > 1e-12, f, 1e-12)
+        kgain = np.einsum("bij,bj->bi", t, p[:, :, 0]) / f[:, None]
+        tp = np.einsum("bij,bjk->bik", t, p)
+        p_next = (np.einsum("bij,bkj->bik", tp, t) + q
+                  - kgain[:, :, None] * kgain[:, None, :] * f[:, None, None])
         v_all[:, i] = v
         f_all[:, i] = f
         a = np.einsum("bij,bjk->bik", t, a) + kgain[:, :, None] * v[:, None, :]
+        i += 1
+        if i > r and np.max(np.abs(p_next - p)) < tol * max(1.0, float(np.max(np.abs(p)))):
+            break
+        p = p_next
+    if i < n:
+        a = _steady_state(t, kgain, f, data, a, v_all, f_all, i, block)
     return v_all, f_all, a
 
 
+def _steady_state(t, kgain, f, data, a, v_all, f_all, start, block):
+    """Filter the rest of the data with the converged gain, ``block`` periods per step.
+
+    With a fixed gain the filter is the linear recursion a' = L a + K y with
+    L = T - K e1', so a block of observations is handled with precomputed
+    powers of L and the impulse response e1' L^j K (a lower-triangular
+    Toeplitz matrix) instead of one Python step per period.  Fills ``v_all``
+    and ``f_all`` from ``start`` on and returns the final predicted state.
+    """
+    b, r, _ = t.shape
+    n = data.shape[0]
+    lmat = t.copy()
+    lmat[:, :, 0] -= kgain
+    m = min(block, n - start)
+    powers = [np.broadcast_to(np.eye(r), (b, r, r))]
+    for _ in range(m):
+        powers.append(np.einsum("bij,bjk->bik", lmat, powers[-1]))
+    pw = np.stack(powers, axis=1)                       # (b, m+1, r, r)
+    rows = pw[:, :m, 0, :]                              # e1' L^i, (b, m, r)
+    h = np.einsum("bmr,br->bm", rows, kgain)            # e1' L^j K, (b, m)
+    idx = np.arange(m)
+    lag = idx[:, None] - 1 - idx[None, :]
+    hmat = np.where(lag >= 0, h[:, np.clip(lag, 0, m - 1)], 0.0)   # (b, m, m)
+    g = np.einsum("bjrs,bs->brj", pw[:, m - 1 - idx], kgain)        # L^(m-1-j) K, (b, r, m)
+    lm = pw[:, m]
+    i = start
+    while i + m <= n:
+        y = data[i:i + m]
+        pred = np.einsum("bir,brk->bik", rows, a) + np.einsum("bij,jk->bik", hmat, y)
+        v_all[:, i:i + m] = y[None] - pred
+        f_all[:, i:i + m] = f[:, None]
+        a = np.einsum("brs,bsk->brk", lm, a) + np.einsum("brj,jk->brk", g, y)
+        i += m
+    rest = n - i
+    if rest:
+        y = data[i:]
+        pred = (np.einsum("bir,brk->bik", rows[:, :rest], a)
+                + np.einsum("bij,jk->bik", hmat[:, :rest, :rest], y))
+        v_all[:, i:] = y[None] - pred
+        f_all[:, i:] = f[:, None]
+        g_rest = np.einsum("bjrs,bs->brj", pw[:, rest - 1 - np.arange(rest)], kgain)
+        a = np.einsum("brs,bsk->brk", pw[:, rest], a) + np.einsum("brj,jk->brk", g_rest, y)
+    return a
+
+
 def _concentrated(params: np.ndarray, order: Order, w: np.ndarray, reg: np.ndarray,
                   burn: int):
     """Profile log-likelihood (B,) with μ, β and σ² concentrated out, and the GLS β."""
@@ -248,12 +299,14 @@ def _start(order: Order, z: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if order.n_params else np.zeros(0)
 
 
-def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float = 0.5):
+def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float = 0.5,
+          gtol: float = 1e-5, ftol: float = 2.2e-9):
     """Minimise ``fun`` (batched: (B, k) -> (B,)) with BFGS and forward-difference gradients.
 
-    Steps are capped in length (coefficients live on a unit scale) and chosen
-    by a batched backtracking line search; convergence is a negligible step
-    or relative change of the objective.
+    ``fun`` should be on a per-observation scale.  Steps are capped in length
+    (coefficients live on a unit scale) and chosen by a batched backtracking
+    line search; convergence is a gradient below ``gtol``, a relative decrease
+    below ``ftol`` or a negligible step.
     """
     k = len(x0)
 
@@ -272,6 +325,9 @@ def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float
     for it in range(1, maxiter + 1):
         if not np.all(np.isfinite(g)):
             break
+        if np.max(np.abs(g)) < gtol:
+            converged = True
+            break
         d = -h @ g
         if g @ d >= 0:
             h = np.eye(k) / max(1.0, float(np.linalg.norm(g)))
@@ -279,12 +335,16 @@ def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float
         norm = float(np.linalg.norm(d))
         if norm > max_step:
             d *= max_step / norm
-        trial = fun(x[None, :] + alphas[:, None] * d[None, :])
-        ok = np.where(np.isfinite(trial) & (trial <= fx + 1e-4 * alphas * (g @ d)))[0]
-        if len(ok) == 0:
+        a = None
+        for chunk in (alphas[:4], alphas[4:8], alphas[8:]):
+            trial = fun(x[None, :] + chunk[:, None] * d[None, :])
+            ok = np.where(np.isfinite(trial) & (trial <= fx + 1e-4 * chunk * (g @ d)))[0]
+            if len(ok):
+                a = chunk[ok[0]]
+                break
+        if a is None:
             converged = bool(np.max(np.abs(d)) < 1e-4)
             break
-        a = alphas[ok[0]]
         x_new = x + a * d
         f_new, g_new = value_and_grad(x_new)
         if not np.isfinite(f_new):
@@ -296,10 +356,10 @@ def _bfgs(fun, x0: np.ndarray, maxiter: int, step: float = 1e-6, max_step: float
             i_k = np.eye(k)
             h = (i_k - rho * np.outer(s_vec, y_vec)) @ h @ (i_k - rho * np.outer(y_vec, s_vec)) \
                 + rho * np.outer(s_vec, s_vec)
-        small = (np.max(np.abs(s_vec)) < 1e-7
-                 or abs(fx - f_new) < 1e-10 * max(1.0, abs(fx)))
+        tiny = (np.max(np.abs(s_vec)) < 1e-8
+                or (fx - f_new) <= ftol * max(abs(fx), abs(f_new), 1.0))
         x, fx, g = x_new, f_new, g_new
-        if small:
+        if tiny or np.max(np.abs(g)) < gtol:
             converged = True
             break
     return x, fx, converged, it
@@ -334,7 +394,7 @@ def _fit(y, x, order, maxiter):
     else:
         def negll(pts):
             lls, _ = _concentrated(pts, order, w, reg, burn)
-            return -lls
+            return -lls / len(w)
         params, nll, conv, it = _bfgs(negll, x0, maxiter)
         lls, betas = _concentrated(params[None, :], order, w, reg, burn)
         ll, beta = lls[0], betas[0]
