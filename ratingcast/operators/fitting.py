@@ -49,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _fit_partitions(spark: SparkSession) -> int:
-    return max(1, int(spark.sparkContext.defaultParallelism) * 2)
+    return max(1, int(spark.sparkContext.defaultParallelism) * 4)
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:

@@ -39,10 +39,16 @@ def triple_counts(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def quality_summary(typed: DataFrame, keys: Sequence[str] = (), n_columns: bool = True) -> DataFrame:
     """Quality counters: rows, null cells, duplicate triples, invalid dates, scores, channels."""
+    return quality_from_triples(triple_counts(typed, keys), keys, n_columns)
+
+
+def quality_from_triples(triples: DataFrame, keys: Sequence[str] = (),
+                         n_columns: bool = True) -> DataFrame:
+    """Quality counters from row counts ``c`` per distinct (keys, ts, score, channel)."""
     c = F.col("c")
     nulls = (F.col("ts").isNull().cast("bigint") + F.col("score").isNull().cast("bigint")
              + F.col("channel").isNull().cast("bigint"))
-    out = triple_counts(typed, keys).groupBy(*keys).agg(
+    out = triples.groupBy(*keys).agg(
         F.sum(c).alias("n_rows"),
         F.sum(c * nulls).alias("null_cells"),
         (F.sum(c) - F.count(F.lit(1))).alias("duplicates"),

@@ -17,15 +17,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh private folder, which is then registered on the session.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="ratingcast-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
