@@ -12,13 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DateType, NumericType, TimestampNTZType,
+                               TimestampType)
 
+from ratingcast.config import VALID_CHANNELS
 from ratingcast.functions.coerce import (clean_predicate, normalize_channel, parse_score,
                                          parse_timestamp, score_out_of_range, valid_channel)
 
 TYPED_COLUMNS = ("response_id", "received_at", "source", "store_id", "customer_id",
                  "product_code", "ts", "score", "channel")
 
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
 # Names of the cleaning rules, in report order.
 RULE_NAMES = ("no_ts", "no_score", "score_out_of_range", "bad_channel")
 
@@ -59,6 +64,11 @@ def latest_versions(df: DataFrame, key: str = "response_id",
     copies collapse before the shuffle.
     """
     others = [c for c in df.columns if c not in (key, order)]
+    if all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in others):
+        # Fixed-width buffers let Spark hash-aggregate instead of sorting every row.
+        latest = df.groupBy(key).agg(F.max(order).alias(order),
+                                     *[F.max_by(c, order).alias(c) for c in others])
+        return latest.select(*df.columns)
     latest = df.groupBy(key).agg(
         F.max(order).alias(order),
         F.max_by(F.struct(*others), order).alias("_row"))
@@ -66,6 +76,24 @@ def latest_versions(df: DataFrame, key: str = "response_id",
         .select(*df.columns)
 
 
+def channel_code(channel: Column | str = "channel") -> Column:
+    """Valid channel as 1..4 in the fixed channel order, anything else 0 (a fixed-width value)."""
+    c = F.col(channel) if isinstance(channel, str) else channel
+    out = F.lit(0)
+    for i, name in reversed(list(enumerate(VALID_CHANNELS, start=1))):
+        out = F.when(c == name, F.lit(i)).otherwise(out)
+    return out
+
+
+def channel_name(code: Column | str = "channel_code") -> Column:
+    """Inverse of ``channel_code``; 0 becomes the marker 'INVALID' (never a valid channel)."""
+    c = F.col(code) if isinstance(code, str) else code
+    out = F.lit("INVALID")
+    for i, name in enumerate(VALID_CHANNELS, start=1):
+        out = F.when(c == i, F.lit(name)).otherwise(out)
+    return out
+
+
 def clean(current: DataFrame) -> DataFrame:
     """Rows usable for modelling: ts and score present, 1 <= score <= 10, valid channel."""
     return current.filter(clean_predicate())

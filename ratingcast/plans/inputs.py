@@ -33,8 +33,21 @@ def current_rows(spark: SparkSession, folder: str, columns: Sequence[str] = ALL_
     return latest.select(*columns, *extra)
 
 
+_NUMERIC = {"response_id", "received_at", "store_id", "customer_id", "ts", "score"}
+
+
 def clean_rows(spark: SparkSession, folder: str,
                columns: Sequence[str] = ALL_TYPED) -> DataFrame:
-    """Current rows that pass cleaning."""
+    """Current rows that pass cleaning.
+
+    When every other carried column is numeric, the channel travels through
+    the de-versioning aggregate as a small integer code, so the aggregate
+    keeps fixed-width buffers and runs as a hash aggregate.
+    """
     cols = list(dict.fromkeys([*columns, "ts", "score", "channel"]))
-    return prepare.clean(current_rows(spark, folder, cols)).select(*columns)
+    if not set(cols) - {"channel"} <= _NUMERIC:
+        return prepare.clean(current_rows(spark, folder, cols)).select(*columns)
+    keep = list(dict.fromkeys(["response_id", "received_at", *cols]))
+    typed = typed_rows(spark, folder, keep).withColumn("channel", prepare.channel_code())
+    latest = prepare.latest_versions(typed).withColumn("channel", prepare.channel_name("channel"))
+    return prepare.clean(latest).select(*columns)

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from ratingcast.config import CSV_NA_TOKENS, REQUIRED_CSV_COLUMNS
 from ratingcast.functions.coerce import normalize_channel, parse_score, parse_timestamp
 
-# One CSV record: unquoted characters other than line breaks, or quoted runs.
-_RECORD = r'(?:[^"\r\n]|"(?:[^"]|"")*")+'
+# One CSV record: runs of unquoted characters other than line breaks, or quoted runs.
+# Possessive quantifiers keep the matcher from backtracking (or recursing per
+# character) on long free-text fields.
+_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 # One field with the comma before it (a comma is put in front of each record, so
 # every match is non-empty and an empty leading field cannot swallow a delimiter).
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 
