@@ -124,10 +124,10 @@ def time_coverage(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count_distinct(F.to_date("ts")).alias("distinct_days"))
 
 
-def monthly_mean(typed: DataFrame) -> DataFrame:
+def monthly_mean(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean score and row count per calendar month ('yyyy-MM'); months without rows are absent."""
     return (typed.filter(F.col("ts").isNotNull())
-            .groupBy(F.date_format("ts", "yyyy-MM").alias("month"))
+            .groupBy(*keys, F.date_format("ts", "yyyy-MM").alias("month"))
             .agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("n_rows")))
 
 

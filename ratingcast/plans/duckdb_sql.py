@@ -188,6 +188,11 @@ SELECT strftime(ts, '%Y-%m') AS month, avg(score) AS mean_score, count(*) AS n_r
 FROM typed WHERE ts IS NOT NULL GROUP BY 1""")
 
 
+MONTHLY_MEAN_BY_STORE_SQL = _with("""
+SELECT store_id, strftime(ts, '%Y-%m') AS month, avg(score) AS mean_score, count(*) AS n_rows
+FROM typed WHERE ts IS NOT NULL GROUP BY 1, 2""")
+
+
 def _histogram_sql(source: str, keys: list[str]) -> str:
     kc = "".join(f"{k}, " for k in keys)
     on = " AND ".join(f"g.{k} IS NOT DISTINCT FROM s.{k}" for k in keys) or "TRUE"

@@ -66,6 +66,11 @@ def monthly_mean(spark: SparkSession, folder: str) -> DataFrame:
     return P.monthly_mean(typed_rows(spark, folder, ["ts", "score"]))
 
 
+def monthly_mean_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean typed score and rows per store and calendar month (null store id is one group)."""
+    return P.monthly_mean(typed_rows(spark, folder, _STORE + ["ts", "score"]), _STORE)
+
+
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Ten equal-width bins over the typed score range."""
     return P.histogram(typed_rows(spark, folder, ["score"]))

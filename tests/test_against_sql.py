@@ -38,6 +38,7 @@ JOBS = {
     "channel_stats": PR.channel_stats,
     "time_coverage_by_store": PR.time_coverage_by_store,
     "monthly_mean": PR.monthly_mean,
+    "monthly_mean_by_store": PR.monthly_mean_by_store,
     "score_histogram": PR.score_histogram,
     "clean_score_histogram_by_store": PR.clean_score_histogram_by_store,
     "iqr_fences_by_store": PR.iqr_fences_by_store,
