@@ -178,6 +178,7 @@ def _kalman(t, rr, data, p0, tol, block: int = 64):
     n, k = data.shape
     p = _initial_cov(t, rr) if p0 is None else p0
     q = rr[:, :, None] * rr[:, None, :]
+    tt = np.transpose(t, (0, 2, 1))
     a = np.zeros((b, r, k))
     v_all = np.empty((b, n, k))
     f_all = np.empty((b, n))
@@ -187,13 +188,12 @@ def _kalman(t, rr, data, p0, tol, block: int = 64):
         v = data[i][None, :] - a[:, 0, :]
         f = p[:, 0, 0].copy()
         f = np.where(f > 1e-12, f, 1e-12)
-        kgain = np.einsum("bij,bj->bi", t, p[:, :, 0]) / f[:, None]
-        tp = np.einsum("bij,bjk->bik", t, p)
-        p_next = (np.einsum("bij,bkj->bik", tp, t) + q
-                  - kgain[:, :, None] * kgain[:, None, :] * f[:, None, None])
+        tp = t @ p
+        kgain = tp[:, :, 0] / f[:, None]
+        p_next = tp @ tt + q - kgain[:, :, None] * kgain[:, None, :] * f[:, None, None]
         v_all[:, i] = v
         f_all[:, i] = f
-        a = np.einsum("bij,bjk->bik", t, a) + kgain[:, :, None] * v[:, None, :]
+        a = t @ a + kgain[:, :, None] * v[:, None, :]
         i += 1
         if i > r and np.max(np.abs(p_next - p)) < tol * max(1.0, float(np.max(np.abs(p)))):
             break
