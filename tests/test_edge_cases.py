@@ -120,3 +120,15 @@ def test_versions_keep_latest(spark):
     df = spark.createDataFrame(rows, "response_id bigint, received_at timestamp_ntz, score string")
     got = {r.response_id: r.score for r in prepare.latest_versions(df).collect()}
     assert got == {1: "9", 2: "4"}
+
+
+def test_command_line_writes_job_results(spark, sf001):
+    import tempfile
+
+    from ratingcast import cli
+    assert {"weekly_series_by_store", "clean_ratings", "auto_forecast"} <= set(cli.available_jobs())
+    out = tempfile.mkdtemp(prefix="cli-")
+    cli.main(["--input", sf001, "--output", out, "--jobs", "clean_ratings,weekly_series_by_store"])
+    assert spark.read.parquet(f"{out}/clean_ratings").count() > 0
+    back = spark.read.parquet(f"{out}/weekly_series_by_store")
+    assert back.select("store_id").distinct().count() > 1
