@@ -219,32 +219,34 @@ def _steady_state(t, kgain, f, data, a, v_all, f_all, start, block):
     m = min(block, n - start)
     powers = [np.broadcast_to(np.eye(r), (b, r, r))]
     for _ in range(m):
-        powers.append(np.einsum("bij,bjk->bik", lmat, powers[-1]))
+        powers.append(lmat @ powers[-1])
     pw = np.stack(powers, axis=1)                       # (b, m+1, r, r)
     rows = pw[:, :m, 0, :]                              # e1' L^i, (b, m, r)
-    h = np.einsum("bmr,br->bm", rows, kgain)            # e1' L^j K, (b, m)
+    h = (rows @ kgain[:, :, None])[:, :, 0]             # e1' L^j K, (b, m)
     idx = np.arange(m)
     lag = idx[:, None] - 1 - idx[None, :]
     hmat = np.where(lag >= 0, h[:, np.clip(lag, 0, m - 1)], 0.0)   # (b, m, m)
-    g = np.einsum("bjrs,bs->brj", pw[:, m - 1 - idx], kgain)        # L^(m-1-j) K, (b, r, m)
+
+    def gain_columns(count):
+        # Columns L^(count-1-j) K, j < count, as (b, r, count).
+        sel = pw[:, count - 1 - np.arange(count)]                   # (b, count, r, r)
+        return np.transpose((sel @ kgain[:, None, :, None])[..., 0], (0, 2, 1))
+
+    g = gain_columns(m)
     lm = pw[:, m]
     i = start
     while i + m <= n:
         y = data[i:i + m]
-        pred = np.einsum("bir,brk->bik", rows, a) + np.einsum("bij,jk->bik", hmat, y)
-        v_all[:, i:i + m] = y[None] - pred
+        v_all[:, i:i + m] = y[None] - (rows @ a + hmat @ y)
         f_all[:, i:i + m] = f[:, None]
-        a = np.einsum("brs,bsk->brk", lm, a) + np.einsum("brj,jk->brk", g, y)
+        a = lm @ a + g @ y
         i += m
     rest = n - i
     if rest:
         y = data[i:]
-        pred = (np.einsum("bir,brk->bik", rows[:, :rest], a)
-                + np.einsum("bij,jk->bik", hmat[:, :rest, :rest], y))
-        v_all[:, i:] = y[None] - pred
+        v_all[:, i:] = y[None] - (rows[:, :rest] @ a + hmat[:, :rest, :rest] @ y)
         f_all[:, i:] = f[:, None]
-        g_rest = np.einsum("bjrs,bs->brj", pw[:, rest - 1 - np.arange(rest)], kgain)
-        a = np.einsum("brs,bsk->brk", pw[:, rest], a) + np.einsum("brj,jk->brk", g_rest, y)
+        a = pw[:, rest] @ a + gain_columns(rest) @ y
     return a
 
 
