@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import base64
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ _split_any = regex.compile(SPLIT_PATTERN).findall
 _not_latin = re.compile("[^\t-\r -\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]").search
 REMEMBERED_PIECES = 400_000
 RESOLVED_TOGETHER = 100_000
-_VOCABULARIES: dict[int, Vocabulary] = {}
+_VOCABULARIES: dict[str, Vocabulary] = {}
 
 
 def split(text: str) -> list[str]:
@@ -197,7 +199,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
-        self._ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+        self._ranks = spark.sparkContext.broadcast((uuid.uuid4().hex, *read_ranks(ranks_path)))
 
     def encode(self, docs: DataFrame, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
         """Add the token ids of whole texts, as packed little-endian unsigned 32-bit numbers.
@@ -228,9 +230,10 @@ class Tokenizer:
         return docs.withColumn(bytes_column, run(F.col(ids_column)))
 
 
-def _vocabulary(ranks) -> Vocabulary:
+def _vocabulary(ranks: Broadcast) -> Vocabulary:
     """The vocabulary of a broadcast rank table, built once in each Python worker."""
-    if ranks.id not in _VOCABULARIES:
+    name, tokens, ids = ranks.value
+    if name not in _VOCABULARIES:
         _VOCABULARIES.clear()
-        _VOCABULARIES[ranks.id] = Vocabulary(*ranks.value)
-    return _VOCABULARIES[ranks.id]
+        _VOCABULARIES[name] = Vocabulary(tokens, ids)
+    return _VOCABULARIES[name]
