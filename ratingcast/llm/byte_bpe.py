@@ -10,11 +10,11 @@ from __future__ import annotations
 import base64
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ _LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 _split_latin = re.compile(_LATIN_PATTERN).findall
 _split_any = regex.compile(SPLIT_PATTERN).findall
 _not_latin = re.compile("[^\t-\r -\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]").search
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
+SLICE_ROWS = 500
 RESOLVED_TOGETHER = 100_000
 _VOCABULARIES: dict[str, Vocabulary] = {}
 
@@ -209,11 +210,9 @@ class Tokenizer:
         """
         ranks = self._ranks
 
-        @F.pandas_udf("binary")
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            vocabulary = _vocabulary(ranks)
-            for texts in batches:
-                yield pd.Series(list(vocabulary.encode(texts)), dtype=object)
+        @F.arrow_udf("binary")
+        def run(texts: pa.Array) -> pa.Array:
+            return _in_slices(texts, _vocabulary(ranks).encode)
 
         return docs.withColumn(ids_column, run(F.col(text_column)))
 
@@ -221,15 +220,20 @@ class Tokenizer:
         """Add the UTF-8 bytes that packed token ids stand for; null ids give no bytes."""
         ranks = self._ranks
 
-        @F.pandas_udf("binary")
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            vocabulary = _vocabulary(ranks)
-            for ids in batches:
-                yield pd.Series([vocabulary.decode(i) for i in ids], dtype=object)
+        @F.arrow_udf("binary")
+        def run(ids: pa.Array) -> pa.Array:
+            return _in_slices(ids, lambda some: map(_vocabulary(ranks).decode, some))
 
         return docs.withColumn(bytes_column, run(F.col(ids_column)))
 
 
+def _in_slices(values: pa.Array, change: Callable[[list], Iterable[bytes]]) -> pa.Array:
+    """Apply ``change`` to a few hundred values at a time, so that few of them are Python objects at once."""
+    parts = [pa.array(list(change(values.slice(at, SLICE_ROWS).to_pylist())), pa.binary())
+             for at in range(0, len(values), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 def _vocabulary(ranks: Broadcast) -> Vocabulary:
     """The vocabulary of a broadcast rank table, built once in each Python worker."""
     name, tokens, ids = ranks.value
