@@ -57,7 +57,7 @@ def quality_from_triples(triples: DataFrame, keys: Sequence[str] = (),
         F.sum(F.when(~valid_channel("channel"), c).otherwise(0)).alias("invalid_channels"))
     cols = [*keys, "n_rows"] + (["n_columns"] if n_columns else []) + [
         "null_cells", "duplicates", "invalid_dates", "invalid_scores", "invalid_channels"]
-    return out.withColumn("n_columns", F.lit(3)).select(*cols)
+    return out.withColumn("n_columns", F.lit(3)).select(*cols).fillna(0, [c for c in cols if c not in keys])
 
 
 def duplicate_count(typed: DataFrame) -> DataFrame:

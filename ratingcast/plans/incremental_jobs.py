@@ -18,14 +18,14 @@ def merge_late_responses(spark: SparkSession, folder: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build the per-store weekly series from rows received before ``cutoff``, then merge the rest.
 
-    The merge rewrites only the stores and weeks the later rows touch; other
+    The merge rewrites only the stores whose weeks the later rows change; other
     stores keep their written rows.  The returned table is the merged series.
     """
     tables = SeriesTables(work_folder(spark, "merged-series"))
     typed = typed_rows(spark, folder, STATE_COLUMNS)
     at = F.lit(cutoff).cast("timestamp_ntz")
-    apply_batch(spark, typed.filter(F.col("received_at") < at), tables)
-    apply_batch(spark, typed.filter(F.col("received_at") >= at), tables)
+    apply_batch(spark, typed.filter(F.col("received_at") < at), tables, 0)
+    apply_batch(spark, typed.filter(F.col("received_at") >= at), tables, 1)
     return read_series(spark, tables)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,12 +31,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one job run; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def batch_part(table: str, batch_id: int) -> str:
+    """The folder of one batch's rows in a table that is partitioned by ``batch_id``."""
+    return f"{table}/batch_id={batch_id}"
+
+
+def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote to ``table``; none if the table does not exist yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    columns = StructType([*schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(columns).parquet(table).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

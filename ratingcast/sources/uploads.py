@@ -3,9 +3,9 @@
 Each file is decoded as UTF-8, or as Latin-1 (ISO-8859-1) when its bytes are
 not valid UTF-8.  The first line is the header; fields are comma-separated
 with double-quote quoting (a doubled quote inside quotes is a literal quote);
-blank lines are skipped.  A file is rejected when its header lacks a required
-column or when any line has more fields than the header; shorter lines get
-nulls.  All of this is done with Spark's own expressions on the file's row
+lines without any text and a byte-order mark are skipped.  A file is rejected when
+its header lacks a required column, when a quote is never closed or when any line
+has more fields than the header; shorter lines get nulls.  All of this is done with Spark's own expressions on the file's row
 (regular-expression splitting and higher-order array functions), so files
 are spread over tasks and no Python worker is involved.
 """
@@ -53,16 +53,19 @@ def parse_files(files: DataFrame, id_col: str = "upload_id",
                 content_col: str = "content") -> DataFrame:
     """Per file: encoding, header, parsed data records and the acceptance checks."""
     encoding, text = decoded_text(F.col(content_col))
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    step1 = files.select(F.col(id_col), encoding.alias("encoding"), records.alias("_records"))
+    text = F.regexp_replace(text, "^\\uFEFF", "")
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda r: r.rlike(r"\S"))
+    unclosed = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+    step1 = files.select(F.col(id_col), encoding.alias("encoding"), records.alias("_records"),
+                         unclosed.alias("_unclosed"))
     required = F.array(*[F.lit(c) for c in REQUIRED_CSV_COLUMNS])
     header = split_fields(F.get(F.col("_records"), 0))
     step2 = step1.select(
         id_col, "encoding", F.coalesce(header, F.array().cast("array<string>")).alias("header"),
         F.transform(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))),
-                    split_fields).alias("rows"))
+                    split_fields).alias("rows"), "_unclosed")
     missing = F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))
-    malformed = F.exists("rows", lambda r: F.size(r) > F.size(F.col("header")))
+    malformed = F.col("_unclosed") | F.exists("rows", lambda r: F.size(r) > F.size(F.col("header")))
     return step2.select(
         id_col, "encoding", "header", "rows",
         F.size("rows").cast("bigint").alias("data_lines"),

@@ -2,45 +2,25 @@
 
 A clean row counts for its survey day when it arrives before the start of
 the eighth day after that day (``lateness_days`` = 7); clean rows arriving
-later are counted as dropped.  The classification is per row, so the state
-is one running total per (day, channel), bounded by the calendar rather than
-the row count.  Each micro-batch upserts the updated totals into a table
-partitioned by month.
+later are counted as dropped.  The classification is per row, so no state is kept:
+each micro-batch writes its own totals per day and channel under its batch id, and
+they are added up when the result is read.  A batch that runs again replaces its totals.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingcast.functions.coerce import clean_predicate
 from ratingcast.operators import prepare
-from ratingcast.operators.profile import null_safe_join
-from ratingcast.session import cut_lineage
+from ratingcast.session import batch_part
 from ratingcast.sources.landing import RESPONSE_COLUMNS
 
-_KEY = ["day", "channel"]
-
-
-def _upsert(batch: DataFrame, path: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.withColumn("month", F.date_format("day", "yyyy-MM"))
-    try:
-        old = spark.read.schema(batch.schema).parquet(path)
-        old = null_safe_join(old, batch.select("month").distinct(), ["month"], "left_semi")
-        old = null_safe_join(old, batch.select(*_KEY), _KEY, "left_anti")
-        merged = old.unionByName(batch)
-    except AnalysisException:
-        merged = batch
-    (cut_lineage(merged).repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-
-
-def daily_totals(stream: DataFrame, lateness_days: int = 7) -> DataFrame:
+def daily_totals(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
     """Per (day, channel): counted rows, their score sum and the rows that came too late."""
-    typed = prepare.typed(stream.select(*RESPONSE_COLUMNS)).filter(clean_predicate())
+    typed = prepare.typed(rows.select(*RESPONSE_COLUMNS)).filter(clean_predicate())
     day = F.to_date("ts")
     in_time = F.col("received_at") < F.date_add(day, lateness_days + 1).cast("timestamp_ntz")
     return typed.groupBy(day.alias("day"), "channel").agg(
@@ -51,15 +31,18 @@ def daily_totals(stream: DataFrame, lateness_days: int = 7) -> DataFrame:
 
 def start(stream: DataFrame, table: str, checkpoint: str, lateness_days: int = 7,
           available_now: bool = True) -> StreamingQuery:
-    writer = (daily_totals(stream, lateness_days).writeStream.outputMode("update")
-              .foreachBatch(lambda df, _id: _upsert(df, table))
-              .option("checkpointLocation", checkpoint))
+    """Stream the daily totals of every delivered row into ``table``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        daily_totals(batch, lateness_days).write.mode("overwrite").parquet(batch_part(table, batch_id))
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def result(spark: SparkSession, table: str) -> DataFrame:
     """The maintained daily channel scores."""
-    t = spark.read.parquet(table)
+    t = spark.read.parquet(table).groupBy("day", "channel").agg(
+        *[F.sum(c).alias(c) for c in ("n_obs", "score_sum", "late_dropped")])
     return t.select("day", "channel", "n_obs",
                     F.try_divide("score_sum", "n_obs").alias("score_mean"), "late_dropped")

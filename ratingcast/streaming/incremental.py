@@ -1,48 +1,31 @@
 """Incremental maintenance of per-store weekly series as response rows arrive.
 
-Three tables live under one folder:
-
-``current``  the latest version of every response, partitioned by the
-             quarter of its survey week.  A batch rewrites only the quarters
-             holding one of its responses, old versions included (found by a
-             semi-join on response_id), so a later version that moves to
-             another store or week is handled.  Rows of every store arrive
-             in every batch and late rows reach back months, so splitting
-             partitions by store would not reduce what a batch rewrites; it
-             would only multiply folders.  Each quarter is written by several
-             tasks (hashed on response_id), so a large quarter is not one task.
-``totals``   score sums and channel counts per store and week, partitioned
-             by store_id; only the weeks of affected quarters are recomputed.
-``series``   the gap-free weekly series per store, partitioned by store_id;
-             only stores whose weeks changed are rebuilt.
-
-Every write is a dynamic partition overwrite of rows materialised first
-(reliable checkpoint), so re-applying a batch after a failure gives the same
-tables: the merge keeps the newest ``received_at`` per response and exact
-copies collapse.  A partition left without rows is kept as a single
-tombstone row, because overwriting cannot delete a partition.
+Three tables live under one folder.  Each batch adds its own part to the first two:
+
+``versions``  the newest version of every response that the batch brought.
+``changes``   what the batch changes in the score sums and counts of each store and
+              week: the new versions' share minus that of the versions they replace.
+``series``    the gap-free weekly series per store, partitioned by store_id; only
+              stores whose weeks changed are rebuilt, from the sums of their changes.
+
+A batch is computed from the batches before it, never from its own output, and
+replaces its own parts when it runs again.  So it may stop between any two writes:
+the next run gives the same tables, and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ratingcast.functions.periods import period_label
 from ratingcast.operators import prepare
 from ratingcast.operators import series as S
-from ratingcast.operators.profile import null_safe_join
-from ratingcast.session import cut_lineage
+from ratingcast.session import batch_part, cut_lineage, earlier_batches
 
 STATE_COLUMNS = ("response_id", "received_at", "store_id", "ts", "score", "channel")
 _STORE = ["store_id"]
-_PART = ["quarter"]
-_FILES_PER_PARTITION = 8
-_TOMB = "_tombstone"
 
 
 @dataclass(frozen=True)
@@ -51,104 +34,53 @@ class SeriesTables:
     root: str
 
     @property
-    def current(self) -> str:
-        return f"{self.root}/current"
+    def versions(self) -> str:
+        return f"{self.root}/versions"
 
     @property
-    def totals(self) -> str:
-        return f"{self.root}/totals"
+    def changes(self) -> str:
+        return f"{self.root}/changes"
 
     @property
     def series(self) -> str:
         return f"{self.root}/series"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _with_tombstones(rows: DataFrame, parts: DataFrame, part_cols: list[str]) -> DataFrame:
-    """Rows plus one tombstone row for each partition in ``parts`` left without rows."""
-    empty = null_safe_join(parts, rows.select(*part_cols).distinct(), part_cols, "left_anti")
-    others = [c for c in rows.columns if c not in part_cols]
-    tomb = empty.select(*part_cols, *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                                      for c in others])
-    return rows.withColumn(_TOMB, F.lit(False)).unionByName(tomb.withColumn(_TOMB, F.lit(True)))
+def weekly_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What replacing the response versions ``old`` by ``new`` changes in the totals per store and week.
 
-
-def _overwrite(df: DataFrame, path: str, part_cols: list[str], spread: str | None = None) -> None:
-    """Replace exactly the partitions present in ``df``.
-
-    Rows are grouped by partition before writing, so each partition gets one
-    file, or ``_FILES_PER_PARTITION`` files hashed on column ``spread``.
+    Both hold one version per response.  A new version only counts if it is later than the old one.
     """
-    if spread:
-        df = df.repartition(*[F.col(c) for c in part_cols],
-                            F.pmod(F.xxhash64(spread), F.lit(_FILES_PER_PARTITION)))
-    else:
-        df = df.repartition(*part_cols)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*part_cols).parquet(path))
-
-
-def _schema_of(df: DataFrame) -> StructType:
-    return StructType(list(df.schema.fields) + [StructField(_TOMB, BooleanType())])
-
-
-def _with_quarter(df: DataFrame) -> DataFrame:
-    return df.withColumn("quarter", F.trunc(period_label("ts", "weekly"), "quarter"))
-
-
-def live(df: DataFrame) -> DataFrame:
-    """Rows of a maintained table without tombstones."""
-    return df.filter(~F.col(_TOMB)).drop(_TOMB)
-
-
-def apply_batch(spark: SparkSession, typed_rows: DataFrame, tables: SeriesTables) -> None:
-    """Merge typed response rows into the maintained tables."""
-    new = _with_quarter(prepare.latest_versions(typed_rows.select(*STATE_COLUMNS)))
-    state_schema = _schema_of(new)
-    state = live(_read_or_empty(spark, tables.current, state_schema))
-    old_locs = state.select("response_id", *_PART).join(new.select("response_id"), "response_id",
-                                                        "left_semi")
-    affected = cut_lineage(new.select(*_PART).unionByName(old_locs.select(*_PART)).distinct())
-    existing = null_safe_join(state, affected, _PART, "left_semi")
-    # Stores with rows in the affected quarters before or after the merge.
-    stores = cut_lineage(existing.select("store_id").unionByName(new.select("store_id"))
-                         .filter(F.col("store_id").isNotNull()).distinct())
-    merged = prepare.latest_versions(
-        existing.select(*STATE_COLUMNS).unionByName(new.select(*STATE_COLUMNS)))
-    merged = _with_quarter(merged)
-    out = cut_lineage(_with_tombstones(merged, affected, _PART))
-    _overwrite(out, tables.current, _PART, spread="response_id")
-
-    # Totals of the affected weeks, recomputed from the rewritten partitions.
-    state = live(_read_or_empty(spark, tables.current, state_schema))
-    touched = null_safe_join(state, affected, _PART, "left_semi").filter(
-        F.col("store_id").isNotNull())
-    week_totals = S.period_totals(prepare.clean(touched), _STORE, "weekly")
-    totals_schema = _schema_of(week_totals)
-    old_totals = live(_read_or_empty(spark, tables.totals, totals_schema)).join(
-        stores, "store_id", "left_semi")
-    kept = null_safe_join(old_totals.withColumn("quarter", F.trunc("period", "quarter")),
-                          affected, _PART, "left_anti").drop("quarter")
-    totals = cut_lineage(_with_tombstones(kept.unionByName(week_totals), stores, _STORE))
-    _overwrite(totals, tables.totals, _STORE)
-
-    # Series of the affected stores, rebuilt from their totals.
-    store_totals = live(_read_or_empty(spark, tables.totals, totals_schema)).join(
-        stores, "store_id", "left_semi")
-    series = S.series_from_totals(store_totals, _STORE, "weekly")
-    _overwrite(_with_tombstones(series, stores, _STORE), tables.series, _STORE)
+    known = old.select("response_id", F.col("received_at").alias("_known"))
+    later = new.join(known, "response_id", "left").where("_known is null or received_at > _known").drop("_known")
+    replaced = old.join(later.select("response_id"), "response_id", "left_semi")
+    plus = S.period_totals(prepare.clean(later), _STORE, "weekly")
+    minus = S.period_totals(prepare.clean(replaced), _STORE, "weekly")
+    counts = [c for c in plus.columns if c not in ("store_id", "period")]
+    minus = minus.select(*_STORE, "period", *[(-F.col(c)).alias(c) for c in counts])
+    total = S.regroup_totals(plus.unionByName(minus).where("store_id is not null"), _STORE)
+    return total.where(" or ".join(f"{c} <> 0" for c in counts))
+
+
+def apply_batch(spark: SparkSession, typed_rows: DataFrame, tables: SeriesTables, batch_id: int) -> None:
+    """Merge typed response rows into the maintained tables, as batch number ``batch_id``."""
+    new = cut_lineage(prepare.latest_versions(typed_rows.select(*STATE_COLUMNS)))
+    before = earlier_batches(spark, tables.versions, batch_id, new.schema)
+    old = cut_lineage(prepare.latest_versions(before.join(new.select("response_id"), "response_id", "left_semi")))
+    changes = cut_lineage(weekly_changes(new, old))
+    changes.write.mode("overwrite").parquet(batch_part(tables.changes, batch_id))
+    new.write.mode("overwrite").parquet(batch_part(tables.versions, batch_id))
+
+    stores = changes.select(*_STORE).distinct()
+    totals = earlier_batches(spark, tables.changes, batch_id, changes.schema).unionByName(changes) \
+        .join(stores, "store_id", "left_semi")
+    series = S.series_from_totals(S.regroup_totals(totals, _STORE).where("n_obs > 0"), _STORE, "weekly")
+    # A store that has lost all its ratings keeps one row without a period, which replaces its old rows.
+    (stores.join(series, "store_id", "left").repartition(*_STORE).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*_STORE).parquet(tables.series))
 
 
 def read_series(spark: SparkSession, tables: SeriesTables) -> DataFrame:
     """The maintained per-store weekly series."""
-    df = spark.read.parquet(tables.series)
-    cols = ["store_id", *S.SERIES_COLUMNS]
-    return live(df).select(*[F.col(c) for c in cols]).withColumn(
-        "store_id", F.col("store_id").cast("bigint"))
-
+    return spark.read.parquet(tables.series).where("period is not null").select(
+        F.col("store_id").cast("bigint").alias("store_id"), *S.SERIES_COLUMNS)

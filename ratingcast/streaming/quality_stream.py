@@ -1,52 +1,35 @@
 """Data-quality counters kept current while landing rows stream in.
 
-The streaming state is the row count per distinct (ts, score, channel)
-triple, which is exactly what the counters need (duplicates are rows minus
-distinct triples).  Each micro-batch upserts the updated triple counts into a
-table partitioned by survey month; the counters are one aggregate over it.
+The counters need the number of rows per distinct (ts, score, channel) triple.
+Each micro-batch writes its own triple counts under its batch id; they are added
+up when the counters are read.  A batch that runs again replaces its counts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingcast.operators import prepare
 from ratingcast.operators import profile as P
-from ratingcast.session import cut_lineage
+from ratingcast.session import batch_part
 from ratingcast.sources.landing import RESPONSE_COLUMNS
 
-_KEY = ["ts", "score", "channel"]
-
-
-def _upsert_triples(batch: DataFrame, path: str) -> None:
-    spark = batch.sparkSession
-    upd = batch.withColumn("month", F.date_format("ts", "yyyy-MM"))
-    try:
-        old = spark.read.schema(upd.schema).parquet(path)
-        old = P.null_safe_join(old, upd.select("month").distinct(), ["month"], "left_semi")
-        old = P.null_safe_join(old, upd.select(*_KEY), _KEY, "left_anti")
-        merged = old.unionByName(upd)
-    except AnalysisException:
-        merged = upd
-    (cut_lineage(merged).repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-
 
 def start(stream: DataFrame, table: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Stream the triple counts of every delivered row into ``table``."""
-    typed = prepare.typed(stream.select(*RESPONSE_COLUMNS))
-    triples = typed.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("c"))
-    writer = (triples.writeStream.outputMode("update")
-              .foreachBatch(lambda df, _id: _upsert_triples(df, table))
-              .option("checkpointLocation", checkpoint))
+    def count(batch: DataFrame, batch_id: int) -> None:
+        triples = P.triple_counts(prepare.typed(batch.select(*RESPONSE_COLUMNS)))
+        triples.write.mode("overwrite").parquet(batch_part(table, batch_id))
+
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def summary(spark: SparkSession, table: str) -> DataFrame:
     """The quality counters over every row streamed so far."""
-    return P.quality_from_triples(spark.read.parquet(table).drop("month"))
+    triples = spark.read.parquet(table).groupBy("ts", "score", "channel").agg(F.sum("c").alias("c"))
+    return P.quality_from_triples(triples)

@@ -20,7 +20,7 @@ def start(stream: DataFrame, tables: SeriesTables, checkpoint: str,
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         typed = prepare.typed(batch.select(*RESPONSE_COLUMNS)).select(*STATE_COLUMNS)
-        apply_batch(batch.sparkSession, typed, tables)
+        apply_batch(batch.sparkSession, typed, tables, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

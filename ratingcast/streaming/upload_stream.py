@@ -9,11 +9,11 @@ uploads seen in earlier batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingcast.session import earlier_batches
 from ratingcast.sources import uploads as U
 
 
@@ -30,12 +30,7 @@ def _ingest(batch: DataFrame, batch_id: int, root: str) -> None:
     parsed = U.parse_files(files)
     _write(U.rating_rows(parsed), f"{root}/rows", batch_id)
     seen_now = files.select("digest", "upload_id", "uploaded_at")
-    try:
-        earlier = spark.read.parquet(f"{root}/digests").filter(F.col("batch_id") < batch_id) \
-            .drop("batch_id")
-        pool = earlier.unionByName(seen_now)
-    except AnalysisException:
-        pool = seen_now
+    pool = earlier_batches(spark, f"{root}/digests", batch_id, seen_now.schema).unionByName(seen_now)
     first = pool.groupBy("digest").agg(
         F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("_first"))
     dup = files.select("upload_id", "digest").join(first, "digest").select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from ratingcast.functions.coerce import clean_predicate
 from ratingcast.operators import prepare
+from ratingcast.operators.forecast import refit_status
+from ratingcast.operators.profile import quality_summary
 from ratingcast.plans import incremental_jobs as IJ
 from ratingcast.plans import profile_jobs as PR
 from ratingcast.plans import series_jobs as SJ
 from ratingcast.plans import upload_jobs as UJ
 from ratingcast.sources.landing import read_table
+from ratingcast.sources.uploads import parse_files, rating_rows
 from ratingcast.streaming import channel_stream, quality_stream, series_stream, upload_stream
-from ratingcast.streaming.incremental import SeriesTables, read_series
+from ratingcast.streaming.incremental import SeriesTables, apply_batch, read_series
 from ratingcast.streaming.sources import landing_stream
 
 
@@ -91,3 +95,52 @@ def test_upload_stream_with_restart_equals_batch(spark, sf001):
     audit = {r.upload_id: r.duplicate_of for r in upload_stream.audit(spark, f"{root}/out").collect()}
     batch = {r.upload_id: r.duplicate_of for r in UJ.upload_file_audit(spark, sf001).collect()}
     assert audit == batch
+
+
+@pytest.mark.parametrize("stop_after", ["changes", "versions", "series"])
+def test_a_stop_between_writes_counts_nothing_twice(spark, monkeypatch, stop_after):
+    """Response 1 moves from January and store 1 to July and store 2; the batch stops, then runs again."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    schema = "response_id bigint, received_at timestamp_ntz, store_id bigint, ts timestamp_ntz, score double, channel string"
+    day = dt.datetime(2023, 1, 3)
+    first = [(1, day, 1, day, 8.0, "WA"), (2, day, 1, day, 2.0, "TEL"), (3, day, 3, day, 5.0, "WA")]
+    july = dt.datetime(2023, 7, 4)
+    second = [(1, july, 2, july, 9.0, "WA"), (3, july, 3, day, None, "WA"), (2, day, 1, day, 2.0, "TEL")]
+    tables = SeriesTables(tempfile.mkdtemp(prefix="stopped-"))
+    apply_batch(spark, spark.createDataFrame(first, schema), tables, 0)
+    write = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if f"/{stop_after}" in path:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            apply_batch(spark, spark.createDataFrame(second, schema), tables, 1)
+    apply_batch(spark, spark.createDataFrame(second, schema), tables, 1)
+    found = {(r["store_id"], r["n_obs"], r["score_mean"]) for r in read_series(spark, tables).collect()}
+    assert found == {(1, 1, 2.0), (2, 1, 9.0)}
+
+
+def test_failed_refits_are_reported(spark):
+    rows = [(1, "ok", 1), (1, "ok", 2), (2, "failed", None), (3, "not_converged", 1)]
+    found = refit_status(spark.createDataFrame(rows, "key int, status string, step int"), ["key"]).collect()
+    assert {r["key"]: r["refitted"] for r in found} == {1: True, 2: False, 3: True}
+
+
+def test_uploads_with_open_quotes_blank_lines_and_byte_order_marks(spark):
+    """Made-up files: a quote that never closes, a line of spaces, and a mark before the header."""
+    head = "fecha_enc_vent,score,canal_venta\n"
+    files = [(1, head + '2023-01-01,8,"WA\n2023-01-02,9,TEL\n'), (2, head + "2023-01-01,8,WA\n   \n\t\n"),
+             (3, "﻿" + head + "2023-01-01,8,WA\n")]
+    parsed = parse_files(spark.createDataFrame([(i, t.encode()) for i, t in files], "upload_id bigint, content binary"))
+    assert {r["upload_id"]: r["accepted"] for r in parsed.collect()} == {1: False, 2: True, 3: True}
+    assert sorted(r["upload_id"] for r in rating_rows(parsed).collect()) == [2, 3]
+
+
+def test_quality_of_an_empty_table_is_zero(spark):
+    empty = spark.createDataFrame([], "ts timestamp_ntz, score double, channel string")
+    assert set(quality_summary(empty).first()) == {0, 3}
