@@ -211,8 +211,10 @@ class Tokenizer:
         ranks = self._ranks
 
         @F.arrow_udf("binary")
-        def run(texts: pa.Array) -> pa.Array:
-            return _in_slices(texts, _vocabulary(ranks).encode)
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = _vocabulary(ranks)
+            for texts in batches:
+                yield _in_slices(texts, vocabulary.encode)
 
         return docs.withColumn(ids_column, run(F.col(text_column)))
 
@@ -221,8 +223,10 @@ class Tokenizer:
         ranks = self._ranks
 
         @F.arrow_udf("binary")
-        def run(ids: pa.Array) -> pa.Array:
-            return _in_slices(ids, lambda some: map(_vocabulary(ranks).decode, some))
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = _vocabulary(ranks)
+            for ids in batches:
+                yield _in_slices(ids, lambda some: map(vocabulary.decode, some))
 
         return docs.withColumn(bytes_column, run(F.col(ids_column)))
 
