@@ -103,14 +103,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     blocks, query_blocks = sizes[0] // CANDIDATE_BLOCK + 1, sizes[1] // QUERY_BLOCK + 1
     longest = float(sizes[2] or 0) ** 0.5
     candidates = usable.select(
-        "id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+        "id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
     asked = usable.where("asks").dropDuplicates(["id"]).select("id", "vector")
     queries = stored(asked.select(
         "id", "vector", F.size("vector").alias("length"),
-        F.pmod(F.xxhash64(F.lit("query"), "id"), F.lit(query_blocks)).alias("query_block"),
+        F.pmod(F.xxhash64(F.lit("query"), "id"), F.lit(query_blocks)).cast("int").alias("query_block"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")), "queries")
-    cell = ["length", "block", "query_block"]
+    cell = ["length", "block", "query_block"]  # of equal types on both sides, or equal cells would not meet
 
     reach = F.ceil(F.sqrt(F.expr("aggregate(vector, 0D, (t, x) -> t + double(x) * x)")) * longest + 1).cast("bigint")
     ranges = cut_lineage(asked.select("id", (-reach).alias("low"), reach.alias("high"), F.lit(0).cast("bigint").alias("above"))
