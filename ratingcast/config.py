@@ -23,6 +23,7 @@ SEASONAL_PERIOD = {"daily": 7, "weekly": 4, "monthly": 12}
 
 # Default forecast horizon per frequency.
 DEFAULT_HORIZON = {"daily": 30, "weekly": 12, "monthly": 6}
+MIN_HORIZON, MAX_HORIZON = 4, 60
 
 # Trailing moving-average widths, in periods.
 MOVING_AVERAGE_WIDTHS: tuple[int, ...] = (3, 7, 30)

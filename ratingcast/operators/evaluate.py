@@ -172,18 +172,18 @@ def baseline_holdout_predictions(split: DataFrame, keys: Sequence[str] = ()) ->
                     clip_score("raw").alias("predicted"))
 
 
-def forecast_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def forecast_metrics(predictions: DataFrame, keys: Sequence[str] = (), zero: float = 0.0) -> DataFrame:
     """MAE, MSE, RMSE and R-squared per candidate over its test rows.
 
     R-squared is 1 - SSE/SST (negative when worse than the mean); with constant
-    actuals it is 1 for a perfect fit and 0 otherwise.
+    actuals it is 1 for a perfect fit and 0 otherwise.  Sums of squares up to ``zero`` count as 0.
     """
     e = F.col("actual") - F.col("predicted")
     m = predictions.groupBy(*keys, "candidate_id", "model").agg(
         F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"), F.sum(e * e).alias("_sse"),
         (F.var_pop("actual") * F.count(F.lit(1))).alias("_sst"))
-    r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
+    r2 = (F.when(F.col("_sst") <= zero, F.when(F.col("_sse") <= zero, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("_sse") / F.col("_sst")))
     return m.select(*keys, "candidate_id", "model", "n_test", "mae", "mse",
                     F.sqrt("mse").alias("rmse"), r2.alias("r2"))
@@ -203,6 +203,13 @@ def best_model(board: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return board.filter(F.col("rank") == 1).drop("rank")
 
 
+def earliest_best(metrics: DataFrame, keys: Sequence[str] = (), within: float = 1e-9) -> DataFrame:
+    """Each series' first candidate whose RMSE is the lowest, give or take rounding errors."""
+    lowest = F.min("rmse").over(Window.partitionBy(*keys))
+    near = metrics.select(*keys, "candidate_id", (F.col("rmse") - lowest).alias("_above"))
+    return near.where(F.col("_above") < within).groupBy(*keys).agg(F.min("candidate_id").alias("candidate_id"))
+
+
 def holdout_comparison(predictions: DataFrame, best: DataFrame,
                        keys: Sequence[str] = ()) -> DataFrame:
     """Actual against the winner's clipped prediction for every test period."""

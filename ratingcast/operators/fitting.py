@@ -1,10 +1,9 @@
-"""Per-series model fits as grouped-map Spark stages.
+"""Per-series model fits as one cogrouped Spark stage.
 
-Every (series, candidate) pair is one group: the group's rows (one per
-period, a few hundred for weekly data, about 36,500 for a century of days) are
-handed to a NumPy fit on an executor through Arrow, so no series passes
-through the driver.  Groups are hash-partitioned explicitly by key and
-candidate before the grouped map: fits are slow while the rows are few, and
+Each group is one series (a row per period: a few hundred for weekly data,
+about 36,500 for a century of days) beside its handful of candidates, so
+periods are shuffled once and not copied per candidate.  Groups are
+hash-partitioned explicitly before the fits: these are slow while the rows are few, and
 adaptive execution would otherwise pack many groups into one task by bytes.
 
 A failed fit becomes a status row (never an exception that fails the job), so
@@ -22,14 +21,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-SPEC_COLUMNS = ("candidate_id", "model", "family", "p", "d", "q", "sp", "sd", "sq", "s",
-                "regressors")
+from ratingcast.config import REGRESSORS
+from ratingcast.models import additive, arima
+from ratingcast.operators.evaluate import OrderSpec
+
+ORDER_COLUMNS = ("p", "d", "q", "sp", "sd", "sq", "s")
+SPEC_COLUMNS = ("candidate_id", "model", "family", *ORDER_COLUMNS, "regressors")
 ADDITIVE = "additive"
 ADDITIVE_MODEL = "additive trend and seasonality - volumen y canales"
-HOLDOUT_FIT_ITERATIONS = 60
-REFIT_ITERATIONS = 250
 
 _SHIPPED_FLAG = "spark.ratingcast.shippedPackage"
 
@@ -52,64 +53,56 @@ def _fit_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism) * 4)
 
 
-def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
-    return [df.schema[k] for k in keys]
-
-
-def _order(row) -> "object":
-    from ratingcast.models.statespace import Order
-    return Order(int(row["p"]), int(row["d"]), int(row["q"]), int(row["sp"]), int(row["sd"]),
-                 int(row["sq"]), int(row["s"]))
-
-
-def _regressor_matrix(pdf: pd.DataFrame, cols) -> np.ndarray | None:
-    cols = list(cols) if cols is not None else []
-    if not cols:
-        return None
-    return pdf[cols].to_numpy(dtype=float)
-
-
-# ----------------------------------------------------------------- holdout
-
-def _holdout_group(keys: Sequence[str], one_step: bool, frequency: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        from ratingcast.models import additive as A
-        from ratingcast.models import statespace as M
-        pdf = pdf.sort_values("t")
-        head = pdf.iloc[0]
-        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        base = {k: head[k] for k in keys}
-        base.update(candidate_id=head["candidate_id"], model=head["model"],
-                    family=head["family"])
-        regs = head["regressors"]
-        try:
-            x_test = _regressor_matrix(test, regs)
-            if head["family"] == ADDITIVE:
-                fa = A.fit(train["period"], train["score_filled"].to_numpy(),
-                           _regressor_matrix(train, regs), frequency)
-                raw, converged = A.predict(fa, test["period"], x_test), True
-            else:
-                fitted = M.fit(train["score_filled"].to_numpy(), _regressor_matrix(train, regs),
-                               _order(head),
-                               maxiter=REFIT_ITERATIONS if one_step else HOLDOUT_FIT_ITERATIONS)
-                if one_step:
-                    raw = M.one_step(fitted, test["score_filled"].to_numpy(), x_test)
-                else:
-                    raw = M.forecast(fitted, x_test, len(test))
-                converged = fitted.converged
-            if not np.all(np.isfinite(raw)):
-                raise M.FitError("non-finite predictions")
-            out = pd.DataFrame({"period": test["period"].to_numpy(),
-                                "actual": test["score_filled"].to_numpy(dtype=float),
-                                "raw": raw.astype(float)})
-            out["status"] = "ok" if converged else "not_converged"
-        except Exception as exc:
-            out = pd.DataFrame({"period": [None], "actual": [np.nan], "raw": [np.nan],
-                                "status": [f"failed: {type(exc).__name__}"]})
-        for k, v in base.items():
-            out[k] = v
-        return out
-    return run
+def _predict(spec: dict, known: pd.DataFrame, ahead: pd.DataFrame, frequency: str,
+             one_step: bool) -> np.ndarray:
+    """Fit one candidate on the known periods of a series and predict the periods ahead."""
+    y = known["score_filled"].to_numpy(dtype=float)
+    x, x_ahead = (rows[list(spec["regressors"])].to_numpy(dtype=float) for rows in (known, ahead))
+    if spec["family"] == ADDITIVE:
+        return additive.predict(additive.fit(known["period"], y, x, frequency), ahead["period"], x_ahead)
+    fitted = arima.fit(y, x, OrderSpec(*[int(spec[c]) for c in ORDER_COLUMNS]))
+    actual = ahead["score_filled"].to_numpy(dtype=float) if one_step else None
+    return arima.predict(fitted, x_ahead, len(ahead), actual)
+
+
+def fit_and_predict(rows: DataFrame, candidates: DataFrame, keys: Sequence[str], frequency: str,
+                    one_step: bool = False) -> DataFrame:
+    """Fit every candidate of every series on its rows without a ``step`` and predict the others.
+
+    Returns keys, candidate_id, model, family, step, period, actual, raw, status.  A candidate that
+    cannot be fitted has one row without a step, whose status names the failure.
+    """
+    ship_package(rows.sparkSession)
+
+    def fit_series(key: tuple, periods: pd.DataFrame, specs: pd.DataFrame) -> pd.DataFrame:
+        periods = periods.sort_values("period")
+        known, ahead = periods[periods["step"].isna()], periods[periods["step"].notna()]
+        results = []
+        for spec in specs.sort_values("candidate_id").to_dict("records"):
+            try:
+                raw = _predict(spec, known, ahead, frequency, one_step)
+                if not np.isfinite(raw).all():
+                    raise arima.FitError("predictions without a finite value")
+                result = pd.DataFrame({"step": ahead["step"].astype("Int32"), "period": ahead["period"],
+                                       "actual": ahead["score_filled"].astype(float), "raw": raw, "status": "ok"})
+            except (ValueError, ArithmeticError) as error:
+                result = pd.DataFrame({"step": pd.array([None], dtype="Int32"), "period": [None],
+                                       "actual": [np.nan], "raw": [np.nan], "status": [f"failed: {error}"]})
+            results.append(result.assign(**dict(zip(keys, key)),
+                                         **{c: spec[c] for c in ("candidate_id", "model", "family")}))
+        return pd.concat(results) if results else pd.DataFrame()
+
+    schema = StructType([rows.schema[k] for k in keys]) \
+        .add("candidate_id", "integer").add("model", "string").add("family", "string").add("step", "integer") \
+        .add("period", rows.schema["period"].dataType).add("actual", "double").add("raw", "double") \
+        .add("status", "string")
+    n = _fit_partitions(rows.sparkSession)
+    series = rows.select(*keys, "period", F.col("step").cast("int").alias("step"), "score_filled",
+                         *[F.col(c).cast("double").alias(c) for c in REGRESSORS])
+    # Both sides stem from the same series, so one gets key columns of its own.
+    specs = candidates.select(*[F.col(k).alias(k) for k in keys], *SPEC_COLUMNS)
+    return series.repartition(n, *keys).groupBy(*keys).cogroup(
+        specs.repartition(n, *keys).groupBy(*keys)).applyInPandas(fit_series, schema)
 
 
 def holdout_predictions(split: DataFrame, candidates: DataFrame, keys: Sequence[str],
@@ -117,105 +110,32 @@ def holdout_predictions(split: DataFrame, candidates: DataFrame, keys: Sequence[
     """Fit each candidate on its series' training rows and predict the test block.
 
     ``one_step`` predicts each test period one step ahead instead, absorbing
-    the actual value before the next (parameters stay frozen).  Returns
-    keys, candidate_id, model, family, period, actual, raw, status.
+    the actual value before the next (parameters stay frozen).
     """
-    spark = split.sparkSession
-    ship_package(spark)
-    cols = ["period", "t", "split", "score_filled", "n_obs", "share_wa", "share_pre",
-            "share_tel", "share_mail"]
-    rows = split.select(*keys, *cols).join(
-        candidates.select(*keys, *SPEC_COLUMNS), list(keys))
-    rows = rows.repartition(_fit_partitions(spark), *keys, "candidate_id")
-    schema = StructType(_key_fields(split, keys) + [
-        candidates.schema["candidate_id"], candidates.schema["model"],
-        candidates.schema["family"], split.schema["period"],
-        StructField("actual", split.schema["score_filled"].dataType),
-        StructField("raw", split.schema["score_filled"].dataType),
-        StructField("status", candidates.schema["model"].dataType)])
-    out = rows.groupBy(*keys, "candidate_id").applyInPandas(
-        _holdout_group(keys, one_step, frequency), schema)
-    return out
+    rows = split.withColumn("step", F.when(F.col("split") == "test", F.col("t") + 1))
+    return fit_and_predict(rows, candidates, keys, frequency, one_step).drop("step")
+
+
+def refit_forecast(series: DataFrame, spec: DataFrame, future: DataFrame,
+                   keys: Sequence[str], frequency: str = "weekly") -> DataFrame:
+    """Refit each series' chosen specification on its full history; forecast the future frame."""
+    columns = [*keys, "period", "step", "score_filled", *REGRESSORS]
+    rows = series.withColumn("step", F.lit(None).cast("int")).select(*columns).unionByName(
+        future.withColumn("score_filled", F.lit(None).cast("double")).select(*columns))
+    return fit_and_predict(rows, spec, keys, frequency).drop("actual")
 
 
 def additive_candidates(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One additive-model candidate per series, numbered after its seasonal ARIMA candidates."""
-    from ratingcast.config import REGRESSORS
     nxt = candidates.groupBy(*keys).agg((F.max("candidate_id") + 1).alias("candidate_id"))
     return nxt.select(*keys, F.col("candidate_id").cast("int"), F.lit(ADDITIVE_MODEL).alias("model"),
                       F.lit(ADDITIVE).alias("family"),
-                      *[F.lit(0).alias(c) for c in ("p", "d", "q", "sp", "sd", "sq", "s")],
+                      *[F.lit(0).alias(c) for c in ORDER_COLUMNS],
                       F.array(*[F.lit(c) for c in REGRESSORS]).alias("regressors"))
 
 
-# ----------------------------------------------------------------- refit
-
-def _refit_group(keys: Sequence[str], frequency: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        from ratingcast.models import additive as A
-        from ratingcast.models import statespace as M
-        hist = pdf[pdf["step"].isna()].sort_values("period")
-        future = pdf[pdf["step"].notna()].sort_values("step")
-        head = pdf.iloc[0]
-        regs = head["regressors"]
-        try:
-            if head["family"] == ADDITIVE:
-                fitted = A.fit(hist["period"], hist["score_filled"].to_numpy(),
-                               _regressor_matrix(hist, regs), frequency)
-                raw = A.predict(fitted, future["period"], _regressor_matrix(future, regs))
-                converged = True
-            else:
-                fitted = M.fit(hist["score_filled"].to_numpy(), _regressor_matrix(hist, regs),
-                               _order(head), maxiter=REFIT_ITERATIONS)
-                raw = M.forecast(fitted, _regressor_matrix(future, regs), len(future))
-                converged = fitted.converged
-            if not np.all(np.isfinite(raw)):
-                raise M.FitError("non-finite forecast")
-            out = pd.DataFrame({"step": future["step"].to_numpy(dtype="int32"),
-                                "period": future["period"].to_numpy(),
-                                "raw": raw.astype(float)})
-            out["status"] = "ok" if converged else "not_converged"
-        except Exception as exc:
-            out = pd.DataFrame({"step": pd.array([None], dtype="Int32"), "period": [None],
-                                "raw": [np.nan], "status": [f"failed: {type(exc).__name__}"]})
-        for k in keys:
-            out[k] = head[k]
-        out["candidate_id"] = head["candidate_id"]
-        out["model"] = head["model"]
-        out["family"] = head["family"]
-        return out
-    return run
-
-
-def refit_forecast(series: DataFrame, spec: DataFrame, future: DataFrame,
-                   keys: Sequence[str], frequency: str = "weekly") -> DataFrame:
-    """Refit each series' chosen specification on its full history; forecast the future frame.
-
-    ``spec`` holds one candidate row per series.  Returns keys, candidate_id,
-    model, family, step, period, raw, status.
-    """
-    spark = series.sparkSession
-    ship_package(spark)
-    reg_cols = ["n_obs", "share_wa", "share_pre", "share_tel", "share_mail"]
-    hist = series.select(*keys, "period", F.lit(None).cast("int").alias("step"),
-                         "score_filled", *[F.col(c).cast("double") for c in reg_cols])
-    fut = future.select(*keys, "period", F.col("step").cast("int"),
-                        F.lit(None).cast("double").alias("score_filled"),
-                        *[F.col(c).cast("double") for c in reg_cols])
-    rows = hist.unionByName(fut).join(spec.select(*keys, *SPEC_COLUMNS), list(keys))
-    rows = rows.repartition(_fit_partitions(spark), *keys)
-    schema = StructType(_key_fields(series, keys) + [
-        spec.schema["candidate_id"], spec.schema["model"], spec.schema["family"],
-        StructField("step", IntegerType()),
-        series.schema["period"],
-        StructField("raw", series.schema["score_filled"].dataType),
-        StructField("status", spec.schema["model"].dataType)])
-    return rows.groupBy(*keys).applyInPandas(_refit_group(keys, frequency), schema)
-
-
 def key_or_constant(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Use the series keys, or a constant key for a single series."""
     if keys:
         return df, list(keys)
     return df.withColumn("series", F.lit("all")), ["series"]
-

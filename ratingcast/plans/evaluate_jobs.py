@@ -7,12 +7,18 @@ checkpoint instead of being recomputed from the rating rows per branch.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingcast.config import DEFAULT_HORIZON, REGRESSOR_SETS
+from ratingcast.config import DEFAULT_HORIZON, MAX_HORIZON, MIN_HORIZON, REGRESSOR_SETS, check_frequency
 from ratingcast.operators import evaluate as E
-from ratingcast.plans.series_jobs import weekly_series_by_store
-from ratingcast.session import cut_lineage
+from ratingcast.operators import series as S
+from ratingcast.plans.inputs import clean_rows
+from ratingcast.plans.series_jobs import series_for, weekly_series_by_store
+from ratingcast.session import cut_lineage, work_folder
 
 _STORE = ["store_id"]
 _HORIZON = DEFAULT_HORIZON["weekly"]
@@ -109,6 +115,43 @@ def baseline_forecast_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return E.baseline_forecast(series, best, future, _STORE)
 
 
+def _simple_forecast(series: DataFrame, frequency: str, horizon: int) -> DataFrame:
+    best = E.earliest_best(E.forecast_metrics(_baseline_predictions(series), _STORE), _STORE)
+    return E.baseline_forecast(series, best, E.future_frame(series, _STORE, horizon, frequency), _STORE)
+
+
+def baseline_forecast_by_frequency(spark: SparkSession, folder: str,
+                                   horizons: Mapping[str, int] = DEFAULT_HORIZON) -> DataFrame:
+    """Each store's best simple forecast by day, week and month.
+
+    ``horizons`` maps the frequencies to forecast to their numbers of periods, 4 to 60.
+    """
+    for frequency, horizon in horizons.items():
+        check_frequency(frequency)
+        if not MIN_HORIZON <= horizon <= MAX_HORIZON:
+            raise ValueError(f"the horizon must be {MIN_HORIZON} to {MAX_HORIZON} periods, not {horizon}")
+    forecasts = [
+        _simple_forecast(cut_lineage(series_for(spark, folder, _STORE, frequency)), frequency, horizon)
+        .select("store_id", F.lit(frequency).alias("frequency"), "step", "period", "model", "predicted", "trend")
+        for frequency, horizon in horizons.items()]
+    return reduce(DataFrame.unionByName, forecasts)
+
+
+def forecast_tracking_by_store(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Forecasts made from what had arrived before ``cutoff``, beside the ratings known by now.
+
+    The forecast is written before any later row is read.  Weeks without ratings have no actual score.
+    """
+    past = cut_lineage(series_for(spark, folder, _STORE, "weekly", received_before=cutoff))
+    path = work_folder(spark, "issued-forecast")
+    _simple_forecast(past, "weekly", _HORIZON).write.parquet(path)
+    issued = spark.read.parquet(path)
+    totals = S.period_totals(clean_rows(spark, folder, ["store_id", "ts", "score", "channel"]), _STORE, "weekly")
+    return issued.join(totals, ["store_id", "period"], "left").select(
+        "store_id", "step", "period", "model", "predicted", F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
+        (F.col("score_sum") / F.col("n_obs")).alias("actual"))
+
+
 def forecast_eligibility_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: series length, status and the train/test/candidate sizes."""
     lengths = E.series_lengths(weekly_series_by_store(spark, folder), _STORE)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingcast.operators import prepare
-from ratingcast.plans.inputs import clean_rows, current_rows, typed_rows
+from ratingcast.plans.inputs import ALL_TYPED, clean_rows, current_rows, typed_rows
+from ratingcast.session import cut_lineage, work_folder
+from ratingcast.sources.landing import read_responses
 
 
 def typed_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +39,25 @@ def excluded_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.quarantine(current)
 
 
+def cleaning_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write usable and quarantined responses and count the rows delivered, loaded, kept and excluded.
+
+    The tables ``clean_ratings`` and ``quarantine`` under ``output`` are replaced; without ``output``
+    they go to a new work folder.
+    """
+    output = output or work_folder(spark, "cleaned")
+    current = cut_lineage(current_rows(spark, folder, keep_raw=True))
+    tables = {"kept": ("clean_ratings", prepare.clean(current).select(*ALL_TYPED)),
+              "excluded": ("quarantine", prepare.quarantine(current))}
+    counts = read_responses(spark, folder).select(F.lit("delivered").alias("part"))
+    for part, (name, rows) in tables.items():
+        rows.write.mode("overwrite").parquet(f"{output}/{name}")
+        counts = counts.unionAll(spark.read.schema(rows.schema).parquet(f"{output}/{name}").select(F.lit(part)))
+    delivered, kept, excluded = (F.count_if(F.col("part") == part) for part in ("delivered", *tables))
+    return counts.agg(delivered.alias("delivered"), (kept + excluded).alias("loaded"), kept.alias("kept"),
+                      excluded.alias("excluded"))
+
+
 def invalid_value_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw values failing typing or validation, per column, with counts."""
     return prepare.invalid_values(typed_rows(spark, folder, ["ts", "score", "channel"],

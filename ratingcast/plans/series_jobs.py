@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingcast.config import SHARE_COLUMNS
 from ratingcast.operators import series as S
 from ratingcast.plans.inputs import clean_rows
 from ratingcast.sources.landing import read_products, read_stores
 
 
 def series_for(spark: SparkSession, folder: str, keys: Sequence[str] = (),
-               frequency: str = "weekly") -> DataFrame:
+               frequency: str = "weekly", received_before: str | None = None) -> DataFrame:
     """Series of the clean ratings per ``keys`` (rows with a null key are left out)."""
-    rows = clean_rows(spark, folder, [*keys, "ts", "score", "channel"])
+    rows = clean_rows(spark, folder, list(dict.fromkeys([*keys, "ts", "score", "channel"])), received_before)
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
     return S.build_series(rows, keys, frequency)
@@ -56,6 +57,11 @@ def daily_series_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return series_for(spark, folder, ["customer_id"], "daily")
 
 
+def weekly_series_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """One weekly series per sales channel; its channel shares would be constant and are left out."""
+    return series_for(spark, folder, ["channel"], "weekly").drop(*SHARE_COLUMNS)
+
+
 def _dimension_series(totals: DataFrame, dim: DataFrame, join_key: str, group_key: str,
                       frequency: str) -> DataFrame:
     """Join per-(join_key, period) totals to a dimension and build series per ``group_key``.

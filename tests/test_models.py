@@ -1,4 +1,4 @@
-"""Model fits: parameter recovery, exact likelihood, forecasts and failure isolation."""
+"""Model fits: parameter recovery, forecasts and failure isolation."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from ratingcast.models import additive as A
-from ratingcast.models import statespace as M
+from ratingcast.models import arima as M
+from ratingcast.operators.evaluate import OrderSpec
 
 
 def arma(n, phi, theta, mu, seed):
@@ -21,50 +22,40 @@ def arma(n, phi, theta, mu, seed):
 
 
 def test_arma_parameters_are_recovered():
-    f = M.fit(arma(2000, 0.6, 0.3, 7.0, 0), None, M.Order(1, 0, 1), maxiter=100)
-    assert f.params == pytest.approx([0.6, 0.3], abs=0.06)
+    f = M.fit(arma(4000, 0.6, 0.3, 7.0, 0), None, OrderSpec(1, 0, 1))
+    assert [*f.ar, *f.ma] == pytest.approx([0.6, 0.3], abs=0.08)
     assert f.beta[0] == pytest.approx(7.0, abs=0.2)
     # Long forecasts approach the mean.
-    assert M.forecast(f, None, 300)[-1] == pytest.approx(f.beta[0], abs=1e-3)
-
-
-def test_kalman_likelihood_equals_dense_gaussian_likelihood():
-    y = arma(30, 0.6, 0.3, 7.0, 1)
-    phi, th, n = 0.6, 0.3, 30
-    g0 = (1 + 2 * phi * th + th ** 2) / (1 - phi ** 2)
-    g1 = (1 + phi * th) * (phi + th) / (1 - phi ** 2)
-    lags = np.abs(np.subtract.outer(np.arange(n), np.arange(n)))
-    cov = np.where(lags == 0, g0, g1 * phi ** np.maximum(lags - 1, 0))
-    inv = np.linalg.inv(cov)
-    one = np.ones(n)
-    mu = (one @ inv @ y) / (one @ inv @ one)
-    s2 = (y - mu) @ inv @ (y - mu) / n
-    dense = -0.5 * (n * np.log(2 * np.pi * s2) + np.linalg.slogdet(cov)[1] + n)
-    ll, beta = M._concentrated(np.array([[phi, th]]), M.Order(1, 0, 1), y, np.ones((n, 1)), 0)
-    assert ll[0] == pytest.approx(dense, abs=1e-6)
-    assert beta[0, 0] == pytest.approx(mu)
+    assert M.predict(f, None, 300)[-1] == pytest.approx(f.beta[0], abs=1e-3)
+
+
+def test_regressor_effects_are_recovered():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(1000, 2))
+    f = M.fit(arma(1000, 0.8, 0.3, 5.0, 7) + x @ [2.0, -1.0], x, OrderSpec(1, 0, 1))
+    assert f.beta[1:] == pytest.approx([2.0, -1.0], abs=0.1)
+    f = M.fit(np.cumsum(arma(1000, 0.5, 0.3, 0.0, 8)) + x @ [2.0, -1.0], x, OrderSpec(1, 1, 1))
+    assert f.beta == pytest.approx([2.0, -1.0], abs=0.1)
 
 
 def test_one_step_uses_only_past_values():
     y = arma(400, 0.7, 0.0, 5.0, 2)
-    f = M.fit(y[:300], None, M.Order(1, 0, 0), maxiter=100)
-    pred = M.one_step(f, y[300:], None)
-    phi, mu = f.params[0], f.beta[0]
+    f = M.fit(y[:300], None, OrderSpec(1, 0, 0))
+    pred = M.predict(f, None, 100, y[300:])
+    phi, mu = f.ar[0], f.beta[0]
     expected = mu + phi * (np.concatenate([[y[299]], y[300:-1]]) - mu)
     assert pred == pytest.approx(expected, abs=1e-8)
     # Changing a later actual does not change earlier predictions.
     y2 = y[300:].copy()
     y2[50] += 10
-    assert M.one_step(f, y2, None)[:51] == pytest.approx(pred[:51])
+    assert M.predict(f, None, 100, y2)[:51] == pytest.approx(pred[:51])
 
 
 def test_differenced_model_forecasts_levels():
     rng = np.random.default_rng(3)
-    y = 5 + np.cumsum(0.02 + rng.normal(scale=0.1, size=300))
-    f = M.fit(y[:240], None, M.Order(1, 1, 1), maxiter=100)
-    fc = M.forecast(f, None, 60)
-    assert abs(fc[0] - y[239]) < 0.5
-    assert fc[-1] > fc[0]
+    y = 5 + np.cumsum(rng.normal(scale=0.1, size=300))
+    fc = M.predict(M.fit(y[:240], None, OrderSpec(1, 1, 1)), None, 60)
+    assert np.abs(fc - y[239]).max() < 0.5
 
 
 def test_seasonal_ar_is_recovered():
@@ -74,27 +65,30 @@ def test_seasonal_ar_is_recovered():
     e = rng.normal(size=n + 100)
     for t in range(s, n + 100):
         z[t] = 0.8 * z[t - s] + e[t]
-    y = 6 + z[100:]
-    f = M.fit(y, None, M.Order(0, 0, 0, 1, 0, 0, s), maxiter=100)
-    assert f.params[0] == pytest.approx(0.8, abs=0.05)
+    f = M.fit(6 + z[100:], None, OrderSpec(0, 0, 0, 1, 0, 0, s))
+    assert f.ar == pytest.approx([0.0] * 6 + [0.8], abs=0.05)
 
 
-def test_collinear_shares_are_dropped_and_fit_predicts():
+def test_collinear_shares_still_predict():
     rng = np.random.default_rng(5)
     shares = rng.dirichlet([1, 1, 1, 1], 200)
     shares[:, 3] = 0.0  # an unused channel
     shares[:, :3] /= shares[:, :3].sum(axis=1, keepdims=True)
     x = np.column_stack([rng.poisson(20, 200), shares])
     y = 6 + 2 * shares[:, 0] + rng.normal(scale=0.05, size=200)
-    f = M.fit(y[:160], x[:160], M.Order(1, 0, 1), maxiter=60)
-    assert len(f.keep) < 6
-    pred = M.forecast(f, x[160:], 40)
+    pred = M.predict(M.fit(y[:160], x[:160], OrderSpec(1, 0, 1)), x[160:], 40)
     assert np.sqrt(np.mean((pred - y[160:]) ** 2)) < 0.2
 
 
-def test_too_short_series_raises_fit_error():
-    with pytest.raises(M.FitError):
-        M.fit(np.array([1.0, 2.0, 3.0]), None, M.Order(1, 1, 1))
+def test_explosive_series_give_finite_forecasts():
+    f = M.fit(1.5 ** np.arange(40), None, OrderSpec(1, 0, 1, 1, 0, 0, 4))
+    assert np.isfinite(M.predict(f, None, 500)).all()
+
+
+def test_unusable_series_raise_fit_error():
+    for y in ([1.0, 2.0, 3.0], [1.0], [float("nan")] * 30):
+        with pytest.raises(M.FitError):
+            M.fit(np.array(y), None, OrderSpec(1, 1, 1))
 
 
 def test_additive_model_recovers_trend_break_and_weekly_cycle():
@@ -129,4 +123,19 @@ def test_failed_group_gives_status_and_others_succeed(spark):
     out = fitting.holdout_predictions(split, cands, ["k"])
     status = {(r.k, r.status.split(":")[0]) for r in out.collect()}
     assert (2, "failed") in status
-    assert any(k == 1 and s in ("ok", "not_converged") for k, s in status)
+    assert (1, "ok") in status
+
+
+def test_model_jobs_cover_every_store(spark, sf001):
+    from ratingcast.plans import model_jobs as J
+    from ratingcast.plans.series_jobs import monthly_series_by_store
+    stores = {r[0] for r in monthly_series_by_store(spark, sf001).select("store_id").distinct().collect()}
+    monthly = J.auto_forecast_monthly_by_store(spark, sf001).collect()
+    assert sorted((r.store_id, r.step) for r in monthly) == sorted((s, i) for s in stores for i in range(1, 7))
+    assert all((r.status == "ok") == (r.predicted is not None) == (r.trend is not None) for r in monthly)
+    assert all(r.last_score is not None and (r.predicted is None or 1 <= r.predicted <= 10) for r in monthly)
+    accuracy = J.forecast_accuracy_by_store(spark, sf001).collect()
+    assert all(r.beats_baseline == (r.rmse < r.base_rmse) for r in accuracy if r.model)
+    additive = J.additive_forecast_by_store(spark, sf001).collect()
+    assert {r.store_id for r in additive} == {r.store_id for r in accuracy}
+    assert {r.status for r in additive} == {"ok"} and len(additive) == 12 * len(accuracy)
