@@ -183,7 +183,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
       texts differ, the one whose digest sorts first counts.
 
     Equal texts are found by a digest first, so only one of them takes part in the
-    search.  A bucket of many documents is split into blocks, and every pair of blocks
+    search.  Digests that occur more than once are written before they are joined, which
+    lets Spark split the task of a text with very many copies.  A bucket of many documents is split into blocks, and every pair of blocks
     is compared in its own task, so no pair is skipped and no task holds a whole bucket.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -195,8 +196,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "shingles")
 
     digests = described.groupBy("id").agg(F.min("digest").alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("copy_of"))
-    copies = stored(digests.join(firsts, "digest").select("id", "digest", "copy_of"), "copies")
+    repeated = stored(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                      .where("copies > 1").select("digest", "first"), "repeated-texts")
+    copies = stored(digests.join(repeated, "digest", "left").select(
+        "id", "digest", F.coalesce("first", "id").alias("copy_of")), "copies")
     kept = copies.where("id = copy_of").select("id", "digest")
 
     members = described.select("id", "digest", "n_shingles", F.explode("buckets").alias("bucket")) \
