@@ -54,7 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Token ids of every text, and whether they decode to exactly that text."""
     tokenizer = Tokenizer(spark, ranks_path())
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
+    return tokenizer.round_trip(docs.select("doc_id", "text")).select(
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         (F.col("decoded") == text).alias("round_trip"))
 

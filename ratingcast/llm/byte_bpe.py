@@ -230,6 +230,26 @@ class Tokenizer:
 
         return docs.withColumn(bytes_column, run(F.col(ids_column)))
 
+    def round_trip(self, docs: DataFrame, text_column: str = "text", ids_column: str = "token_ids",
+                   bytes_column: str = "decoded") -> DataFrame:
+        """Add the token ids of whole texts and the bytes that these ids decode to.
+
+        The columns are those of ``encode`` followed by ``decode``.  One Python worker does both, so a
+        task needs the memory of one vocabulary and its texts' ids don't travel back and forth.
+        """
+        ranks = self._ranks
+
+        @F.arrow_udf("ids binary, bytes binary")
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = _vocabulary(ranks)
+            for texts in batches:
+                ids = _in_slices(texts, vocabulary.encode)
+                decoded = _in_slices(ids, lambda some: map(vocabulary.decode, some))
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "bytes"])
+
+        return docs.withColumn("_both", run(F.col(text_column))).withColumns({
+            ids_column: F.col("_both.ids"), bytes_column: F.col("_both.bytes")}).drop("_both")
+
 
 def _in_slices(values: pa.Array, change: Callable[[list], Iterable[bytes]]) -> pa.Array:
     """Apply ``change`` to a few hundred values at a time, so that few of them are Python objects at once."""

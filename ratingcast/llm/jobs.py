@@ -101,6 +101,6 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     tokenizer = Tokenizer(spark, ranks_path())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
