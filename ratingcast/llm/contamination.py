@@ -1,33 +1,47 @@
 """Benchmark passages in training documents, found by spaced-seed hashing.
 
 A seed hashes some words of a short span and ignores the others, so passages in which words were
-replaced still share seeds.  Seeds of benchmark items and documents are joined, and around each hit
-the words of both texts are compared one by one.
+replaced still share seeds.  The seeds are chosen such that every passage which counts as shared has one
+in common.  Seeds of benchmark items and documents are joined, and at each hit the words of both texts
+are compared one by one.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Word positions that count (1) in each seed; all seeds have the same span.
-MASKS = ("1110010111", "1101101011")
-SPAN = len(MASKS[0])
+#: Most different masks for passages of one length; more masks could hash more words each.
+MOST_MASKS = 6
 BROADCAST_SEEDS = 200_000
 
 
+def seed_masks(size: int, replaced: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Seeds of which every passage of ``size`` words keeps one when up to ``replaced`` of them differ.
+
+    The passage is cut into more equal blocks than words can differ, so some blocks stay whole.  Each choice of
+    that many blocks is a seed: the place of its first word in the passage, and its mask, the distances of the
+    words that count from that first one.  Choices that are shifted against each other have the same mask.
+    """
+    blocks = max((k for k in range(replaced + 1, size + 1) if math.comb(k - 1, replaced) <= MOST_MASKS),
+                 key=lambda k: ((k - replaced) * (size // k), -k))
+    length = size // blocks
+    return [(chosen[0] * length, tuple((c - chosen[0]) * length + k for c in chosen for k in range(length)))
+            for chosen in combinations(range(blocks), blocks - replaced)]
+
+
 def word_hashes(text: Column) -> Column:
     """Hashes of the text's words: lower case, runs of letters and digits."""
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 
-def spread_seeds(texts: DataFrame, words: str) -> DataFrame:
-    """One row per word position ``_at`` and mask, with the seed hash ``_seed``, from the array column ``words``."""
-    seeds = [F.xxhash64(F.lit(number), *[F.get(words, F.col("_at") + k) for k, bit in enumerate(mask) if bit == "1"])
-             for number, mask in enumerate(MASKS)]
-    places = texts.where(F.size(words) >= SPAN) \
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.size(words) - SPAN)))
-    return places.withColumn("_seed", F.explode(F.array(*seeds)))
+def seed_hash(words: str, at: Column, mask: tuple[int, ...]) -> Column:
+    """Hash of the words under ``mask`` from position ``at`` of the array column ``words``; null beyond its end."""
+    hashed = F.xxhash64(F.lit(",".join(map(str, mask))), *[F.get(words, at + k) for k in mask])
+    return F.when(at + mask[-1] < F.size(words), hashed)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -35,12 +49,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                        agreement: float = 0.8) -> DataFrame:
     """Pairs of documents and benchmark items that share a passage.
 
-    They do if, next to a common seed, at least ``agreement`` of ``window`` consecutive words of the item
-    (of all its words, if it has fewer) stand in the document at the same distances.  Returns one row per
+    They do if at least ``agreement`` of ``window`` consecutive words of the item (of all its words, if it has
+    fewer) stand in the document at the same distances.  Returns one row per
     pair: the id columns, ``matched_words`` (most words that agree in one such window) and ``position``
     (number of the document's first word in a matching window, from 0).
 
-    * Null and empty texts and items of fewer words than a seed spans match nothing.
+    * Null and empty texts match nothing.  Items of a few words match wherever these words stand.
     * Rows without an id are left out; repeated rows count once.
 
     The seeds of a usual benchmark are few, so they are counted and sent to all tasks, where the documents
@@ -50,15 +64,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = benchmark.where(F.col(item_column).isNotNull()).select(
         F.col(item_column).alias("_item"), word_hashes(F.col(item_text_column)).alias("_item_words")).distinct()
     size = F.least(F.size("_item_words"), F.lit(window))
-    starts = [F.least(F.col("_at"), F.size("_item_words") - size), F.greatest(F.col("_at") + SPAN - size, F.lit(0))]
-    known = spread_seeds(items, "_item_words") \
-        .withColumn("_start", F.explode(F.array_distinct(F.array(*starts)))) \
-        .select("_item", "_seed", (F.col("_start") - F.col("_at")).alias("_shift"),
-                F.slice("_item_words", F.col("_start") + 1, size).alias("_expected")).distinct()
+    items = items.where(F.size("_item_words") > 0).withColumn("_size", size)
+    seeds = {n: seed_masks(n, n - min(n, max(1, math.ceil(agreement * n))))
+             for n in [row[0] for row in items.select("_size").distinct().collect()] or [window]}
+    start = F.col("_start")
+    of_window = F.coalesce(*[F.when(F.col("_size") == n, F.array(*[
+        F.struct(seed_hash("_item_words", start + offset, mask).alias("_seed"), F.lit(-offset).alias("_shift"))
+        for offset, mask in found])) for n, found in seeds.items()])
+    known = items.withColumn("_start", F.explode(F.sequence(F.lit(0), F.size("_item_words") - F.col("_size")))) \
+        .select("_item", F.slice("_item_words", start + 1, F.col("_size")).alias("_expected"), F.inline(of_window)) \
+        .distinct()
 
     source = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_doc"), word_hashes(F.col(text_column)).alias("_words"))
-    spread = spread_seeds(source, "_words")
+    masks = sorted({mask for found in seeds.values() for _, mask in found})
+    spread = source.where(F.size("_words") > 0) \
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.size("_words") - 1))) \
+        .withColumn("_seed", F.explode(F.array(*[seed_hash("_words", F.col("_at"), mask) for mask in masks])))
     if known.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         hits = spread.join(F.broadcast(known), "_seed")
     else:

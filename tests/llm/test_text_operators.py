@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import re
 import zlib
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingcast.llm.components import connected_components
-from ratingcast.llm.contamination import find_contamination
+from ratingcast.llm.contamination import find_contamination, seed_masks
 from ratingcast.llm.line_windows import REPEATED_LINES_SQL, remove_repeated_lines
 from ratingcast.llm.near_duplicates import link_similar, near_duplicate_groups, sketches
 from ratingcast.llm.shards import kd_tree_shards
@@ -126,7 +127,7 @@ def brute_contamination(docs, items):
             for i in range(len(known) - size + 1):
                 for at in range(-size, len(words)):
                     agreed = sum(0 <= at + k < len(words) and words[at + k] == known[i + k] for k in range(size))
-                    if size >= 10 and agreed >= 0.8 * size:
+                    if size and agreed >= 0.8 * size:
                         pairs[doc, item] = max(pairs.get((doc, item), 0), agreed)
     return pairs
 
@@ -144,7 +145,7 @@ def test_contamination_matches_brute_force(spark, monkeypatch):
     frames = (spark.createDataFrame(docs + [(None, items[0][1]), docs[-1]], "doc_id bigint, text string"),
               spark.createDataFrame(items + [(None, "x"), items[0]], "item_id bigint, text string"))
     want = brute_contamination(docs, items)
-    assert {k[0] for k in want} == {100, 101, 102, 103, 200, 201, 203}
+    assert {k[0] for k in want} == {100, 101, 102, 103, 104, 200, 201, 203}
     for bound in (200_000, 0):
         monkeypatch.setattr("ratingcast.llm.contamination.BROADCAST_SEEDS", bound)
         found = find_contamination(*frames).collect()
@@ -153,6 +154,27 @@ def test_contamination_matches_brute_force(spark, monkeypatch):
     assert find_contamination(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_every_allowed_way_to_replace_words_leaves_a_seed():
+    for size in range(1, 21):
+        replaced = size - math.ceil(0.8 * size)
+        seeds = [{at + k for k in mask} for at, mask in seed_masks(size, replaced)]
+        assert max(map(max, seeds)) < size
+        for gone in itertools.combinations(range(size), replaced):
+            assert any(seed.isdisjoint(gone) for seed in seeds)
+
+
+def test_contamination_finds_every_replacement_and_short_items(spark):
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (1, 3, 5, 8, 10, 13)}
+    docs = []
+    for n, words in items.items():
+        for gone in itertools.combinations(range(n), n - math.ceil(0.8 * n)):
+            docs.append((len(docs), n, " ".join(["before", *("other" if k in gone else w for k, w in enumerate(words)), "after"])))
+    found = find_contamination(spark.createDataFrame(docs, "doc_id int, n int, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items.items()], "item_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["matched_words"], r["position"]) for r in found) == [
+        (k, n, math.ceil(0.8 * n), 1) for k, n, _ in docs]
+
+
 def test_shards_are_gapless_and_nearly_equal(spark, odd_docs):
     rng = np.random.default_rng(2)
     rows = [(k, "é" * int(n) + "\n" * (k % 5)) for k, n in enumerate(rng.integers(0, 400, 3000))]
