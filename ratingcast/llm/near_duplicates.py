@@ -202,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "id", "digest", F.coalesce("first", "id").alias("copy_of")), "copies")
     kept = copies.where("id = copy_of").select("id", "digest")
 
-    members = described.select("id", "digest", "n_shingles", F.explode("buckets").alias("bucket")) \
-        .join(kept, ["id", "digest"], "left_semi").select("id", "n_shingles", "bucket")
+    members = described.select("id", "digest", "n_shingles", "buckets").join(kept, ["id", "digest"], "left_semi") \
+        .dropDuplicates(["id", "digest"]).select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     members = stored(members, "buckets")
     shared = members.groupBy("bucket").agg(
         F.count("*").alias("documents"), F.sum("n_shingles").alias("size"),

@@ -65,6 +65,16 @@ def test_near_duplicate_groups_match_brute_force(spark, odd_docs):
     assert len(found) == len(want)
 
 
+def test_near_duplicates_of_a_table_that_holds_its_rows_twice(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(20):
+        words = invented(rng, 100, 10**6).split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:-1], "other"]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows * 2, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["group_id"]) for r in found) == [(k, k - k % 2) for k in range(40)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
