@@ -8,8 +8,9 @@ slot with the probability Jaccard similarity of the weighted sets.  A shingle
 stops as soon as its next arrival comes later than everything that the slots
 hold already, so most shingles of a longer text need one or two arrivals.
 
-Bands of slots put similar documents in common buckets.  Within the buckets the
-full shingle sets are compared, links become connected components, and each
+Bands of slots put similar documents in common buckets.  A text that repeats
+shingles has a second sketch with equal weights, so it also meets texts that have
+the same shingles but repeat them less or not at all.  Within the buckets the full shingle sets are compared, links become connected components, and each
 component is one group.
 """
 
@@ -95,18 +96,29 @@ def sketches(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return held.reshape(texts, slots) & np.uint64(0xFFFFFFFF)
 
 
+def band_keys(found: np.ndarray) -> np.ndarray:
+    """One bucket number for each band of each sketch."""
+    banded = found[:, :BANDS * BAND_ROWS].reshape(len(found), BANDS, BAND_ROWS)
+    keys = np.zeros((len(found), BANDS), dtype=np.uint64)
+    for k in range(BAND_ROWS):
+        keys = mix(keys + banded[:, :, k])
+    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _describe(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for rows, owner, shingle, count in shingle_sets(batch["text"], size):
-                found = sketches(owner, shingle, 1 + np.log(count), len(rows))
                 sizes = np.bincount(owner, minlength=len(rows))
-                banded = found[:, :BANDS * BAND_ROWS].reshape(len(rows), BANDS, BAND_ROWS)
-                keys = np.zeros((len(rows), BANDS), dtype=np.uint64)
-                for k in range(BAND_ROWS):
-                    keys = mix(keys + banded[:, :, k])
-                keys = mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                keys = list(band_keys(sketches(owner, shingle, np.ones(len(shingle)), len(rows))))
+                repeating = np.unique(owner[count > 1])
+                if len(repeating):
+                    own = np.isin(owner, repeating)
+                    weighted = sketches(np.searchsorted(repeating, owner[own]), shingle[own], 1 + np.log(count[own]),
+                                        len(repeating))
+                    for row, more in zip(repeating, band_keys(weighted), strict=True):
+                        keys[row] = np.union1d(keys[row], more)
                 short = (shingle >> np.uint64(_SHINGLE_BITS - 32)).astype("<u4")
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame({

@@ -75,6 +75,16 @@ def test_near_duplicates_of_a_table_that_holds_its_rows_twice(spark):
     assert sorted((r["doc_id"], r["group_id"]) for r in found) == [(k, k - k % 2) for k in range(40)]
 
 
+def test_near_duplicates_of_which_one_repeats_a_passage(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for k in range(30):
+        words = invented(rng, 100, 10**6).split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:60] + ["other"] + words[61:] + words[:24] * 30))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["group_id"]) for r in found) == [(k, k - k % 2) for k in range(60)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
