@@ -129,19 +129,18 @@ def fit_softmax(packed: list[bytes], target: np.ndarray, labels: int, epochs: in
 
 
 def train_language_model(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
-                         lang_column: str = "lang", per_language: int = 500, languages: int = 200,
+                         lang_column: str = "lang", per_language: int = 500,
                          rejected_share: float = 0.001, epochs: int = 12) -> LanguageModel | None:
     """Learn the languages that ``lang_column`` names from the rows where ``training`` holds.
 
-    The sample has about ``per_language`` rows of each of the ``languages`` most frequent labels,
-    chosen by a hash of the id; the labels' counts cover all rows.  A fifth of it is held back to set
+    The sample has about ``per_language`` rows of every label, chosen by a hash of the id; the labels'
+    counts cover all rows.  A fifth of it is held back to set
     the temperature that makes probabilities match how often the model is right, and to find the
     probability that only ``rejected_share`` of the correctly labelled texts stay below.  Returns
     None if there is nothing to learn from.
     """
     usable = docs.where(training & F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-    counts = usable.groupBy(F.col(lang_column).alias("label")).count() \
-        .orderBy(F.desc("count"), "label").limit(languages).collect()
+    counts = usable.groupBy(F.col(lang_column).alias("label")).count().collect()
     if not counts:
         return None
     labels = sorted(row["label"] for row in counts)
@@ -160,7 +159,8 @@ def train_language_model(docs: DataFrame, training: Column, id_column: str = "do
     table, weights, bias = fit_softmax([packed[i] for i in fit], target[fit], len(labels), epochs)
     model = LanguageModel(labels, table, weights, bias)
     if held.any():
-        scores = _unpack([packed[i] for i in np.flatnonzero(held)]) @ table @ weights + bias
+        kept = [packed[i] for i in np.flatnonzero(held)]
+        scores = np.concatenate([_unpack(kept[at:at + 512]) @ table @ weights + bias for at in range(0, len(kept), 512)])
         right = target[held]
         losses = {t: -np.log(softmax(scores / t)[np.arange(len(right)), right] + 1e-9).mean()
                   for t in np.geomspace(0.2, 5, 33)}
