@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.config import HISTOGRAM_BINS, IQR_MULTIPLIER
 from ratingcast.functions.coerce import score_out_of_range, valid_channel
+from ratingcast.operators.ranking import with_positions
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -99,8 +100,8 @@ def score_stats(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def channel_counts(typed: DataFrame) -> DataFrame:
     """Rows per channel value, ranked from the most frequent (ties by channel)."""
     counts = typed.groupBy("channel").agg(F.count(F.lit(1)).alias("n_rows"))
-    rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("channel")))
-    return counts.select("channel", "n_rows", rank.cast("int").alias("rank"))
+    ranked = with_positions(counts, (), [F.desc("n_rows"), F.asc("channel")])
+    return ranked.select("channel", "n_rows", (F.col("position") + 1).cast("int").alias("rank"))
 
 
 def channel_stats(typed: DataFrame) -> DataFrame:

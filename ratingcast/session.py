@@ -35,6 +35,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    The files outlive any executor, and later reads fetch only the columns they need.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_part(table: str, batch_id: int) -> str:
     """The folder of one batch's rows in a table that is partitioned by ``batch_id``."""
     return f"{table}/batch_id={batch_id}"
