@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from ratingcast.llm.byte_bpe import Tokenizer
 from ratingcast.llm.contamination import find_contamination
-from ratingcast.llm.frames import read_table, stored
+from ratingcast.llm.frames import read_table
 from ratingcast.llm.jobs import ranks_path
 from ratingcast.llm.language import identify_language, train_language_model
 from ratingcast.llm.line_windows import remove_repeated_lines
 from ratingcast.llm.near_duplicates import near_duplicate_groups
+from ratingcast.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
