@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 
 from ratingcast.llm.byte_bpe import Tokenizer
 from ratingcast.llm.contamination import find_contamination
-from ratingcast.llm.frames import fold, read_table, stored
+from ratingcast.llm.frames import fold, read_table
 from ratingcast.llm.language import identify_language, train_language_model
 from ratingcast.llm.line_windows import remove_repeated_lines
 from ratingcast.llm.near_duplicates import near_duplicate_groups
 from ratingcast.llm.page_text import extract_text
 from ratingcast.llm.quality import add_statistics, score_quality, train_quality_model
 from ratingcast.llm.shards import kd_tree_shards
+from ratingcast.llm.tokenizer_rules import judge_texts
 from ratingcast.llm.toxicity import score_toxicity, train_toxicity_model
 from ratingcast.llm.vector_search import nearest_vectors
+from ratingcast.session import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+MANY_LANGUAGES_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
-def ranks_path() -> str:
-    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+def ranks_path(name: str = RANKS_FILE) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +108,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return tokenizer.round_trip(docs).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of every document, and whether tokenizers cut it as they do others of its language."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = judge_texts(docs, ranks_path(MANY_LANGUAGES_FILE), ranks_path(PIECES_FILE))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])

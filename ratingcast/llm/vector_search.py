@@ -7,8 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingcast.llm.frames import stored
-from ratingcast.session import cut_lineage
+from ratingcast.session import cut_lineage, stored
 
 BINS = 1024
 QUERY_BLOCK = 1024
