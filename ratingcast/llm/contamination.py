@@ -46,7 +46,7 @@ def seed_hash(words: str, at: Column, mask: tuple[int, ...]) -> Column:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
-                       agreement: float = 0.8) -> DataFrame:
+                       agreement: float = 0.8, least_words: int = 1) -> DataFrame:
     """Pairs of documents and benchmark items that share a passage.
 
     They do if at least ``agreement`` of ``window`` consecutive words of the item (of all its words, if it has
@@ -54,7 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     pair: the id columns, ``matched_words`` (most words that agree in one such window) and ``position``
     (number of the document's first word in a matching window, from 0).
 
-    * Null and empty texts match nothing.  Items of a few words match wherever these words stand.
+    * Null and empty texts match nothing.  Items of a few words match wherever these words stand, so
+      ``least_words`` may leave out items with fewer words than that.
     * Rows without an id are left out; repeated rows count once.
 
     The seeds of a usual benchmark are few, so they are counted and sent to all tasks, where the documents
@@ -64,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = benchmark.where(F.col(item_column).isNotNull()).select(
         F.col(item_column).alias("_item"), word_hashes(F.col(item_text_column)).alias("_item_words")).distinct()
     size = F.least(F.size("_item_words"), F.lit(window))
-    items = items.where(F.size("_item_words") > 0).withColumn("_size", size)
+    items = items.where(F.size("_item_words") >= max(least_words, 1)).withColumn("_size", size)
     seeds = {n: seed_masks(n, n - min(n, max(1, math.ceil(agreement * n))))
              for n in [row[0] for row in items.select("_size").distinct().collect()] or [window]}
     start = F.col("_start")

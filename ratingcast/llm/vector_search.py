@@ -12,7 +12,10 @@ from ratingcast.session import cut_lineage, stored
 BINS = 1024
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
-LARGEST = 1 << 20
+#: Products of smaller components than this are summed as floating-point numbers without rounding.
+ORDINARY = 1 << 20
+#: Scores beyond this count as this one.
+HIGHEST = (1 << 63) - 1024
 
 #: The same search over a table ``embeddings`` as SQL, for queries whose id is divisible by 50.
 TOP_VECTORS_SQL = """
@@ -31,15 +34,30 @@ WINDOW w AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY row_numb
 
 def scaled(vector: Column, factor: int = 256) -> Column:
     """Components as whole numbers, ``floor(factor * x)``; null if the vector cannot take part in a search."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x * factor) < LARGEST))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
+    usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    return F.when(usable, F.transform(vector, lambda x: F.greatest(F.floor(x.cast("double") * factor), F.lit(-HIGHEST))))
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact inner products of all pairs of rows, in the narrowest type of numbers that holds them."""
+    bound = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
+    if bound < 1 << 53:
+        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    if bound < 1 << 63:
+        return left @ right.T
+    return np.clip(left.astype(object) @ right.T.astype(object), -HIGHEST, HIGHEST).astype(np.int64)
 
 
 def _scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> np.ndarray:
     """Inner products of all pairs; a vector's product with itself gets the lowest value."""
     left, right = np.stack(queries["vector"].to_numpy()), np.stack(candidates["vector"].to_numpy())
-    exact = np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * left.shape[1] < 1 << 53
-    scores = (left.astype(float) @ right.T.astype(float)).astype(np.int64) if exact else left @ right.T
+    scores = np.empty((len(left), len(right)), dtype=np.int64)
+    # Vectors with very large components are rare, and only their products need wider numbers.
+    wide_left, wide_right = (np.abs(v).max(axis=1, initial=0) >= ORDINARY for v in (left, right))
+    for rows in (~wide_left, wide_left):
+        for columns in (~wide_right, wide_right):
+            if rows.any() and columns.any():
+                scores[np.ix_(rows, columns)] = _products(left[rows], right[columns])
     scores[queries["id"].to_numpy()[:, None] == candidates["id"].to_numpy()[None, :]] = np.iinfo(np.int64).min
     return scores
 
@@ -53,7 +71,9 @@ def _count(k: int):
         top = -np.sort(-np.partition(scores, -k, axis=1)[:, -k:], axis=1) if scores.shape[1] > k else scores
         low, high, width = (queries[c].to_numpy()[:, None] for c in ("low", "high", "width"))
         row, at = np.nonzero((top >= low) & (top <= high))
-        found = pd.DataFrame({"id": queries["id"].to_numpy()[row], "bin": (top[row, at] - low[row, 0]) // width[row, 0]})
+        # Unsigned, since a range may be wider than the largest signed number.
+        above = top[row, at].astype(np.uint64) - low[row, 0].astype(np.uint64)
+        found = pd.DataFrame({"id": queries["id"].to_numpy()[row], "bin": (above // width[row, 0].astype(np.uint64)).astype(np.int64)})
         return found.value_counts(["id", "bin"]).rename("scores").reset_index()
     return run
 
@@ -89,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; all candidates if there are fewer than ``k``.
     Equal scores are ordered by the smaller id.
 
-    * Rows without an id, null vectors, and vectors with a null, non-finite or huge component take no part.
+    * Rows without an id, null vectors, and vectors with a null or non-finite component take no part.
+    * Scores are exact up to ``HIGHEST`` on both sides of zero; those beyond count as equal to it.
     * Vectors are only compared with others of the same length.
     * Rows that repeat an id are repeated candidates, but never of that id's own query.
     """
@@ -111,9 +132,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")), "queries")
     cell = ["length", "block", "query_block"]  # of equal types on both sides, or equal cells would not meet
 
-    reach = F.ceil(F.sqrt(F.expr("aggregate(vector, 0D, (t, x) -> t + double(x) * x)")) * longest + 1).cast("bigint")
+    length = F.sqrt(F.expr("aggregate(vector, 0D, (t, x) -> t + double(x) * x)"))
+    reach = F.least(F.ceil(length * (longest * (1 + 1e-9)) + 1).cast("double"), F.lit(float(HIGHEST))).cast("bigint")
+    width = F.expr(f"cast(ceil((cast(high as decimal(20, 0)) - low + 1) / {BINS}) as bigint)")
     ranges = cut_lineage(asked.select("id", (-reach).alias("low"), reach.alias("high"), F.lit(0).cast("bigint").alias("above"))
-                         .withColumn("width", F.ceil((F.col("high") - F.col("low") + 1) / BINS).cast("bigint")))
+                         .withColumn("width", width))
     down = Window.partitionBy("id").orderBy(F.desc("bin"))
     while not ranges.where("high > low").isEmpty():
         counted = queries.join(ranges.where("high > low"), "id").groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
@@ -122,13 +145,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
         reached = counted.withColumn("total", F.sum("scores").over(down)).join(ranges, "id") \
             .where(F.col("above") + F.col("total") >= k) \
             .groupBy("id").agg(F.max(F.struct("bin", (F.col("total") - F.col("scores")).alias("passed"))).alias("hit"))
-        low = F.col("low") + F.col("hit.bin") * F.col("width")
-        high = F.when(F.col("hit").isNull(), F.col("low")).otherwise(F.least(low + F.col("width") - 1, F.col("high")))
+        low = F.col("low").cast("decimal(20, 0)") + F.col("hit.bin") * F.col("width").cast("decimal(20, 0)")
+        high = F.when(F.col("hit").isNull(), F.col("low")).otherwise(F.least(low + F.col("width") - 1, F.col("high")).cast("bigint"))
+        low = low.cast("bigint")
         ranges = cut_lineage(ranges.join(reached, "id", "left").select(
             "id", F.when((F.col("high") > F.col("low")) & F.col("hit").isNotNull(), low).otherwise(F.col("low")).alias("low"),
             F.when(F.col("high") > F.col("low"), high).otherwise(F.col("high")).alias("high"),
             (F.col("above") + F.coalesce("hit.passed", F.lit(0))).alias("above"))
-            .withColumn("width", F.ceil((F.col("high") - F.col("low") + 1) / BINS).cast("bigint")))
+            .withColumn("width", width))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return queries.join(ranges, "id").groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
         .applyInPandas(_select(k), "query_id bigint, vec_id bigint, score bigint") \

@@ -9,7 +9,8 @@ import numpy as np
 def test_stages_on_odd_rows(spark, tmp_path):
     rng = np.random.default_rng(8)
     text = [" ".join(rng.choice(["the", "cat", "sat", "on", "mats", "and", "ran", "far", "away"], 40)) for _ in range(12)]
-    spark.createDataFrame([(1, text[5])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Items of a word or two stand in most documents and must not drop them.
+    spark.createDataFrame([(1, text[5]), (2, "the"), (3, "cat sat")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(k, t, "en", "s", len(t)) for k, t in enumerate(text)]
     rows += [(20, text[0] + " more", "en", None, None), (21, None, None, None, None), (22, "!!", "en", "s", 2), (None, text[1], "en", "s", 1),
              (3, text[3], "en", "s", 1), (23, f"new\n{text[2]}\nb\nc\nd", "en", "s", 1), (24, "b\nc\nd\nlast words here", "en", "s", 1)]
