@@ -19,6 +19,9 @@ from ratingcast.llm.line_windows import remove_repeated_lines
 from ratingcast.llm.near_duplicates import near_duplicate_groups
 from ratingcast.session import stored
 
+#: Documents are dropped for benchmark items of at least this many words.
+LEAST_ITEM_WORDS = 8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or too unlike all labelled languages.
@@ -46,8 +49,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Drop documents that contain a passage of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words are ordinary phrases that clean documents have as well.
+    """
+    found = find_contamination(docs, read_table(spark, folder, "benchmark"), least_words=LEAST_ITEM_WORDS)
+    found = found.select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
