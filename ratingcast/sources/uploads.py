@@ -1,9 +1,8 @@
 """Rating CSV files held as bytes (uploads table rows or files read with ``binaryFile``).
 
 Each file is decoded as UTF-8, or as Latin-1 (ISO-8859-1) when its bytes are
-not valid UTF-8.  The first line is the header; fields are comma-separated
-with double-quote quoting (a doubled quote inside quotes is a literal quote);
-lines without any text and a byte-order mark are skipped.  A file is rejected when
+not valid UTF-8.  The first line is the header; records and fields are told apart
+as ``csv_grammar`` describes; lines without any text and a byte-order mark are skipped.  A file is rejected when
 its header lacks a required column, when a quote is never closed or when any line
 has more fields than the header; shorter lines get nulls.  All of this is done with Spark's own expressions on the file's row
 (regular-expression splitting and higher-order array functions), so files
@@ -17,14 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.config import CSV_NA_TOKENS, REQUIRED_CSV_COLUMNS
 from ratingcast.functions.coerce import normalize_channel, parse_score, parse_timestamp
-
-# One CSV record: runs of unquoted characters other than line breaks, or quoted runs.
-# Possessive quantifiers keep the matcher from backtracking (or recursing per
-# character) on long free-text fields.
-_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-# One field with the comma before it (a comma is put in front of each record, so
-# every match is non-empty and an empty leading field cannot swallow a delimiter).
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+from ratingcast.sources.csv_grammar import ends_inside_quotes, raw_fields, records, unquoted
 
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 
@@ -37,27 +29,18 @@ def decoded_text(content: Column) -> tuple[Column, Column]:
     return encoding, text
 
 
-def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-
-
 def split_fields(line: Column) -> Column:
     """The fields of one CSV record, quotes removed."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1),
-                       _unquote)
+    return F.transform(raw_fields(line), unquoted)
 
 
 def parse_files(files: DataFrame, id_col: str = "upload_id",
                 content_col: str = "content") -> DataFrame:
     """Per file: encoding, header, parsed data records and the acceptance checks."""
     encoding, text = decoded_text(F.col(content_col))
-    text = F.regexp_replace(text, "^\\uFEFF", "")
-    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda r: r.rlike(r"\S"))
-    unclosed = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
-    step1 = files.select(F.col(id_col), encoding.alias("encoding"), records.alias("_records"),
-                         unclosed.alias("_unclosed"))
+    decoded = files.select(F.col(id_col), encoding.alias("encoding"), F.regexp_replace(text, "^\\uFEFF", "").alias("_text"))
+    step1 = decoded.select(id_col, "encoding", F.filter(records(F.col("_text")), lambda r: r.rlike(r"\S")).alias("_records"),
+                           ends_inside_quotes(F.col("_text")).alias("_unclosed"))
     required = F.array(*[F.lit(c) for c in REQUIRED_CSV_COLUMNS])
     header = split_fields(F.get(F.col("_records"), 0))
     step2 = step1.select(

@@ -112,6 +112,9 @@ def test_made_up_files(spark):
         (3, b"fecha,score\n2024-01-01,8\n"),
         (4, b"fecha_enc_vent,score,canal_venta\n2024-01-01,8,WA,extra\n"),
         (5, b"fecha_enc_vent,score,canal_venta\n2024-01-01,NA\n"),
+        # A quote within a field is text; a quoted part may be followed by more; the last file ends inside one.
+        (6, b'fecha_enc_vent,score,canal_venta,producto\n2024-01-04,5,PRE,pantalla 5" rota\n2024-01-05,6,"W"A,"a ""b"""\n'),
+        (7, b'fecha_enc_vent,score,canal_venta\n2024-01-01,8,"WA\n2024-01-02,8,WA\n'),
     ]
     df = spark.createDataFrame(files, "upload_id bigint, content binary")
     from ratingcast.sources import uploads as U
@@ -120,12 +123,14 @@ def test_made_up_files(spark):
              for r in parsed.collect()}
     assert audit == {1: ("UTF-8", 2, [], False), 2: ("ISO-8859-1", 1, [], False),
                      3: ("UTF-8", 1, ["fecha_enc_vent", "canal_venta"], False),
-                     4: ("UTF-8", 1, [], True), 5: ("UTF-8", 1, [], False)}
+                     4: ("UTF-8", 1, [], True), 5: ("UTF-8", 1, [], False),
+                     6: ("UTF-8", 2, [], False), 7: ("UTF-8", 1, [], True)}
     rows = sorted(tuple(r) for r in U.rating_rows(parsed).collect())
     assert rows == [(1, 1, dt.datetime(2024, 1, 1), 8.0, "PRE"),
                     (1, 2, dt.datetime(2024, 1, 2), 9.0, "WA"),
                     (2, 1, dt.datetime(2024, 1, 3), 7.0, "MAIL"),
-                    (5, 1, dt.datetime(2024, 1, 1), None, "NAN")]
+                    (5, 1, dt.datetime(2024, 1, 1), None, "NAN"),
+                    (6, 1, dt.datetime(2024, 1, 4), 5.0, "PRE"), (6, 2, dt.datetime(2024, 1, 5), 6.0, "WA")]
 
 
 def test_csv_folder_source_reads_files_with_encoding_fallback(spark):
