@@ -16,12 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingcast.operators.reports import write_reports
-from ratingcast.plans import (evaluate_jobs, incremental_jobs, model_jobs, prepare_jobs,
+from ratingcast.plans import (evaluate_jobs, export_jobs, incremental_jobs, model_jobs, prepare_jobs,
                               profile_jobs, series_jobs, upload_jobs)
 from ratingcast.sources.csv_files import write_csv
 
 _MODULES = (prepare_jobs, profile_jobs, series_jobs, evaluate_jobs, upload_jobs, model_jobs,
-            incremental_jobs)
+            incremental_jobs, export_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -42,7 +42,7 @@ def write_result(name: str, df: DataFrame, output: str, csv: bool = False) -> No
     if "report" in df.columns and "store_id" in df.columns:
         write_reports(df, ["store_id"], path)
     elif csv:
-        write_csv(df, path)
+        write_csv(df, path, mode="overwrite")
     elif name.endswith("_by_store") and "store_id" in df.columns:
         df.write.mode("overwrite").partitionBy("store_id").parquet(path)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingcast.plans.inputs import typed_rows
 from ratingcast.plans.series_jobs import weekly_series_by_store
 from ratingcast.session import work_folder
-from ratingcast.sources.csv_files import read_series_csv, write_csv
+from ratingcast.sources.csv_files import read_csv, write_csv
 from ratingcast.streaming.incremental import STATE_COLUMNS, SeriesTables, apply_batch, read_series
 
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
@@ -34,4 +34,4 @@ def export_series_csv(spark: SparkSession, folder: str) -> DataFrame:
     series = weekly_series_by_store(spark, folder)
     path = f"{work_folder(spark, 'series-csv')}/weekly_series_by_store"
     write_csv(series, path)
-    return read_series_csv(spark, path, series.schema)
+    return read_csv(spark, path, series.schema)

@@ -9,6 +9,7 @@ from ratingcast.operators import prepare
 from ratingcast.operators import profile as P
 from ratingcast.operators import series as S
 from ratingcast.sources import uploads as U
+from ratingcast.sources.csv_files import read_rating_files
 from ratingcast.sources.landing import read_uploads
 
 _COUNTERS = ("n_rows", "null_cells", "duplicates", "invalid_dates", "invalid_scores",
@@ -42,6 +43,18 @@ def upload_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
     return S.build_series(prepare.clean(rows), (), "weekly")
 
 
+def ingest_csv_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Ingest a folder of rating CSV files: write the typed rows and a report on every file under ``output``.
+
+    Files may have any size.  A rejected file gives no rows and doesn't stop the others; the report says why it was
+    rejected.  Returns the rows as written.
+    """
+    rows, report = read_rating_files(spark, path)
+    report.write.parquet(f"{output}/files")
+    rows.write.parquet(f"{output}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{output}/rows")
+
+
 def write_ingest(spark: SparkSession, folder: str, output: str) -> None:
     """Write the typed upload rows and the per-file audit under ``output``."""
     parsed = U.parse_files(read_uploads(spark, folder))

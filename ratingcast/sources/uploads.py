@@ -62,16 +62,19 @@ def _field(row: Column, header: Column, name: str) -> Column:
     return F.when(~v.isin(*CSV_NA_TOKENS) & (v != ""), v)
 
 
+def typed_fields(row: Column, header: Column) -> list[Column]:
+    """The typed columns ``ts``, ``score`` and ``channel`` of a data line, by the names in the header."""
+    return [parse_timestamp(_field(row, header, "fecha_enc_vent")).alias("ts"),
+            parse_score(_field(row, header, "score")).alias("score"),
+            normalize_channel(_field(row, header, "canal_venta")).alias("channel")]
+
+
 def rating_rows(parsed: DataFrame, id_col: str = "upload_id") -> DataFrame:
     """One typed rating row per data line of each accepted file."""
     ok = parsed.filter("accepted")
     lines = ok.select(id_col, "header", F.posexplode("rows").alias("_pos", "_row"))
-    h, r = F.col("header"), F.col("_row")
-    return lines.select(
-        id_col, (F.col("_pos") + 1).cast("int").alias("line_no"),
-        parse_timestamp(_field(r, h, "fecha_enc_vent")).alias("ts"),
-        parse_score(_field(r, h, "score")).alias("score"),
-        normalize_channel(_field(r, h, "canal_venta")).alias("channel"))
+    return lines.select(id_col, (F.col("_pos") + 1).cast("int").alias("line_no"),
+                        *typed_fields(F.col("_row"), F.col("header")))
 
 
 def duplicate_of(files: DataFrame, id_col: str = "upload_id", time_col: str = "uploaded_at",

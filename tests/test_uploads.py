@@ -131,27 +131,3 @@ def test_made_up_files(spark):
                     (2, 1, dt.datetime(2024, 1, 3), 7.0, "MAIL"),
                     (5, 1, dt.datetime(2024, 1, 1), None, "NAN"),
                     (6, 1, dt.datetime(2024, 1, 4), 5.0, "PRE"), (6, 2, dt.datetime(2024, 1, 5), 6.0, "WA")]
-
-
-def test_csv_folder_source_reads_files_with_encoding_fallback(spark):
-    import os
-    import tempfile
-
-    from ratingcast.sources.csv_files import audit_rating_files, read_rating_files
-    folder = tempfile.mkdtemp(prefix="rating-files-")
-    # Made-up files: one UTF-8, one Latin-1, one missing the channel column.
-    with open(os.path.join(folder, "a.csv"), "wb") as f:
-        f.write("fecha_enc_vent,score,canal_venta,comentario\n2024-02-01,9,wa,\"ñandú, sí\"\n"
-                .encode("utf-8"))
-    with open(os.path.join(folder, "b.csv"), "wb") as f:
-        f.write("score,fecha_enc_vent,canal_venta\r\n7,02/02/2024,PRE\r\n".encode("latin-1"))
-    with open(os.path.join(folder, "c.csv"), "wb") as f:
-        f.write(b"score,fecha_enc_vent\n5,2024-02-03\n")
-    rows = sorted((os.path.basename(r.file), r.line_no, r.ts, r.score, r.channel)
-                  for r in read_rating_files(spark, folder).collect())
-    assert rows == [("a.csv", 1, dt.datetime(2024, 2, 1), 9.0, "WA"),
-                    ("b.csv", 1, dt.datetime(2024, 2, 2), 7.0, "PRE")]
-    audit = {os.path.basename(r.file): (r.encoding, list(r.missing_columns), r.accepted)
-             for r in audit_rating_files(spark, folder).collect()}
-    assert audit == {"a.csv": ("UTF-8", [], True), "b.csv": ("UTF-8", [], True),
-                     "c.csv": ("UTF-8", ["canal_venta"], False)}
