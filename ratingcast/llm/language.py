@@ -129,12 +129,12 @@ def fit_softmax(packed: list[bytes], target: np.ndarray, labels: int, epochs: in
 
 
 def train_language_model(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
-                         lang_column: str = "lang", per_language: int = 500,
+                         lang_column: str = "lang", per_language: int = 500, most_rows: int = 20_000,
                          rejected_share: float = 0.001, epochs: int = 12) -> LanguageModel | None:
     """Learn the languages that ``lang_column`` names from the rows where ``training`` holds.
 
-    The sample has about ``per_language`` rows of every label, chosen by a hash of the id; the labels'
-    counts cover all rows.  A fifth of it is held back to set
+    The sample has about ``per_language`` rows of every label, chosen by a hash of the id, or an equal
+    part of ``most_rows`` if there are many labels, but at least about five; the labels' counts cover all rows.  A fifth of it is held back to set
     the temperature that makes probabilities match how often the model is right, and to find the
     probability that only ``rejected_share`` of the correctly labelled texts stay below.  Returns
     None if there is nothing to learn from.
@@ -144,6 +144,7 @@ def train_language_model(docs: DataFrame, training: Column, id_column: str = "do
     if not counts:
         return None
     labels = sorted(row["label"] for row in counts)
+    per_language = min(per_language, max(most_rows // len(labels), 5))
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["label"], per_language / row["count"])])
     sample = usable.where(hashed_share(F.col(id_column), F.element_at(share, F.col(lang_column)))) \
         .select(F.col(lang_column).alias("label"), F.xxhash64(F.lit("order"), id_column).alias("place"),

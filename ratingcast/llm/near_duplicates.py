@@ -16,16 +16,16 @@ component is one group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingcast.llm.components import connected_components
 from ratingcast.session import stored
-from ratingcast.llm.text_arrays import mix, ngram_hashes, pieces, span_hashes, words
+from ratingcast.llm.text_arrays import mix, ngram_hashes, word_hashes
 
 SLOTS = 128
 BAND_ROWS = 6
@@ -43,26 +43,13 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarra
     each distinct shingle its text's place in ``rows``, its 44-bit hash and how often
     it occurs, ordered by text and hash.
     """
-    rows, keys = np.empty(0, dtype=np.int64), []
-
-    def finish():
-        joined = np.sort(np.concatenate(keys))
+    for rows, hashes, owner in word_hashes(texts):
+        shingle, owner = ngram_hashes(hashes, owner, size)
+        joined = np.sort(owner.astype(np.uint64) << np.uint64(_SHINGLE_BITS) | shingle >> np.uint64(64 - _SHINGLE_BITS))
         new = np.flatnonzero(np.diff(joined, prepend=~joined[:1])) if len(joined) else joined.astype(int)
         found = joined[new]
-        return (rows, (found >> np.uint64(_SHINGLE_BITS)).astype(np.int64),
-                found & np.uint64((1 << _SHINGLE_BITS) - 1), np.diff(np.append(new, len(joined))))
-
-    for here, part in pieces(texts):
-        if len(rows) and not (len(rows) == len(here) == 1 and rows[0] == here[0]):
-            yield finish()
-            keys = []
-        rows = here
-        codes, begin, end, owner = words(part)
-        shingle, owner = ngram_hashes(span_hashes(codes, begin, end), owner, size)
-        keys.append(owner.astype(np.uint64) << np.uint64(_SHINGLE_BITS)
-                    | shingle >> np.uint64(64 - _SHINGLE_BITS))
-    if len(rows):
-        yield finish()
+        yield (rows, (found >> np.uint64(_SHINGLE_BITS)).astype(np.int64),
+               found & np.uint64((1 << _SHINGLE_BITS) - 1), np.diff(np.append(new, len(joined))))
 
 
 def sketches(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int,
@@ -172,10 +159,40 @@ def _link(similarity: float):
         sets = [np.frombuffer(cell["shingles"].iat[i], dtype="<u4") for i in at]
         label = link_similar(sets, similarity) if len(ids) > 1 else np.zeros(1, dtype=int)
         moved = label != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[label[moved]], "b": ids[moved]})
+        return pd.DataFrame({"bucket": cell["bucket"].iloc[0], "a": ids[label[moved]], "b": ids[moved]})
     return run
 
 
+def _blocks(documents: str, shingles: str) -> Column:
+    """How many blocks a bucket is split into, for one task to compare two of them."""
+    return F.ceil(F.greatest(F.col(documents) / BLOCK_DOCUMENTS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _large_bucket_cells(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links within large buckets, and the cells that are left to compare.
+
+    Each block is compared with the bucket's first document.  Documents that are linked to it, as nearly all are in a
+    large group of copies, need not be compared with each other.  Only the rest are, with all documents of the bucket.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    members = stored(members.withColumn("low", own), "large-buckets")
+    first = members.groupBy("bucket", "blocks").agg(F.min("id").alias("id"))
+    cell = ["id", "bucket", "low", "high"]
+    in_blocks = members.select("id", "bucket", "low").unionByName(
+        first.select("id", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))).withColumn("high", F.lit(-1))
+    links = stored(compare(in_blocks.select(*cell)), "links-within-blocks")
+    near = links.join(first.select("bucket", F.col("id").alias("a")), ["bucket", "a"]).select("bucket", F.col("b").alias("id"))
+    rest = members.join(near.unionByName(first.select("bucket", "id")).distinct(), ["bucket", "id"], "left_anti")
+    rest = stored(rest, "unlinked-documents")
+    split = rest.groupBy("bucket").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("size")) \
+        .select("bucket", _blocks("documents", "size").alias("parts"))
+    part = F.pmod(F.xxhash64(F.lit("rest"), "id"), F.col("parts")).cast("int")
+    every = members.join(split, "bucket").withColumn("high", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    unlinked = rest.drop("low").join(split, "bucket").withColumn("high", part) \
+        .withColumn("low", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return links, every.select(*cell).unionByName(unlinked.select(*cell))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Put documents with nearly the same words in one group.
@@ -196,8 +213,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Equal texts are found by a digest first, so only one of them takes part in the
     search.  Digests that occur more than once are written before they are joined, which
-    lets Spark split the task of a text with very many copies.  A bucket of many documents is split into blocks, and every pair of blocks
-    is compared in its own task, so no pair is skipped and no task holds a whole bucket.
+    lets Spark split the task of a text with very many copies.  A bucket of many documents is split into
+    blocks, so no task holds a whole bucket, and no pair is skipped that could join two groups.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     source = docs.where(F.col(id_column).isNotNull()).select(
@@ -221,14 +238,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.count("*").alias("documents"), F.sum("n_shingles").alias("size"),
         F.bit_xor(F.xxhash64("id")).alias("mark")).where("documents > 1")
     once = shared.groupBy("documents", "size", "mark").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.greatest(F.col("documents") / BLOCK_DOCUMENTS, F.col("size") / BLOCK_SHINGLES))
-    once = once.select("bucket", blocks.cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = members.join(once, "bucket").select(
-        "id", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
-        .select("id", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    links = cells.join(described.select("id", "shingles"), "id") \
-        .groupBy("bucket", "low", "high").applyInPandas(_link(similarity), "a bigint, b bigint")
+    once = stored(once.select("bucket", _blocks("documents", "size").alias("blocks")), "bucket-sizes")
+
+    def compare(cells: DataFrame) -> DataFrame:
+        return cells.join(described.select("id", "shingles"), "id") \
+            .groupBy("bucket", "low", "high").applyInPandas(_link(similarity), "bucket bigint, a bigint, b bigint")
+
+    found = members.join(once, "bucket")
+    whole = found.where("blocks = 1").select("id", "bucket", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    links = compare(whole)
+    if not once.where("blocks > 1").isEmpty():
+        within, cells = _large_bucket_cells(found.where("blocks > 1"), compare)
+        links = links.unionByName(within).unionByName(compare(cells))
+    links = links.select("a", "b")
     groups = connected_components(links)
     return copies.join(groups, copies["copy_of"] == groups["vertex"], "left").select(
         F.col("id").alias(id_column), F.coalesce("component", "copy_of").alias("group_id"), "copy_of")

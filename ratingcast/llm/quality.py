@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingcast.llm.text_arrays import characters, ngram_hashes, pieces, span_hashes, words
+from ratingcast.llm.text_arrays import characters, ngram_hashes, pieces, word_hashes
 
 STATISTICS = ("log_chars", "log_words", "word_length", "capitals", "digits", "symbols", "symbols_per_word",
               "distinct_words", "distinct_triples", "line_words")
@@ -27,13 +27,14 @@ STEPS = 2000
 
 
 def text_statistics(texts) -> np.ndarray:
-    """One row per text with the values named in ``STATISTICS``; all 0 for null and empty texts.
-
-    Repetition is counted within parts of a quarter of a million characters for longer texts.
-    """
+    """One row per text with the values named in ``STATISTICS``; all 0 for null and empty texts."""
     texts = list(texts)
     total = np.zeros((len(texts), 10))
+    before = -1
     for rows, part in pieces(texts):
+        if rows[0] == before:  # the text goes on, without a line break between
+            total[before, [0, 4]] -= 1
+        before = rows[-1]
         folded, starts = characters(part)
         raw = np.frombuffer(("\n".join(part) + "\n").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         blank = (raw == 32) | (raw == 9) | (raw == 10) | (raw == 13) | (raw == 160)
@@ -41,8 +42,7 @@ def text_statistics(texts) -> np.ndarray:
                   (folded == 0) & ~blank, raw == 10, folded != 0]
         for column, group in enumerate(groups):
             total[rows, column] += np.add.reduceat(group, starts, dtype=np.int64)
-        codes, begin, end, owner = words(part)
-        hashes = span_hashes(codes, begin, end)
+    for rows, hashes, owner in word_hashes(texts):
         triples, of = ngram_hashes(hashes, owner, 3)
         total[rows, 6] += np.bincount(owner, minlength=len(rows))
         total[rows, 7] += _distinct(hashes, owner, len(rows))

@@ -33,9 +33,8 @@ def fold_table() -> np.ndarray:
 
 
 @cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, for one piece."""
-    n = 2 * PIECE_CHARS + 64
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
     for base in (_BASE, inverse):
@@ -106,9 +105,8 @@ def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``codes[begin:end]`` for many spans at once."""
-    power, inverse = _powers()
-    if len(codes) + 1 > len(power):
-        raise ValueError("the piece is longer than the prepared powers")
+    # Enough for a piece, or for all words of a longer text.
+    power, inverse = _powers(max(2 * PIECE_CHARS + 64, 1 << len(codes).bit_length()))
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * power[:len(codes)], out=sums[1:])
     return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
@@ -128,6 +126,23 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return codes, begin, end, owner
 
 
+def word_hashes(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of all words: row numbers of some texts, the hashes, and each word's place in those row numbers.
+
+    A text that is longer than a piece comes alone and whole, so nothing depends on where pieces end.
+    """
+    rows, held = np.empty(0, dtype=np.int64), []
+    for here, part in pieces(texts):
+        if held and not (len(rows) == len(here) == 1 and rows[0] == here[0]):
+            yield rows, np.concatenate([h for h, _ in held]), np.concatenate([o for _, o in held])
+            held = []
+        rows = here
+        codes, begin, end, owner = words(part)
+        held.append((span_hashes(codes, begin, end), owner))
+    if held:
+        yield rows, np.concatenate([h for h, _ in held]), np.concatenate([o for _, o in held])
+
+
 def ngram_hashes(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``size`` consecutive words of one text, with the text's number.
 

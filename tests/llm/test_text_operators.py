@@ -85,6 +85,17 @@ def test_near_duplicates_of_which_one_repeats_a_passage(spark):
     assert sorted((r["doc_id"], r["group_id"]) for r in found) == [(k, k - k % 2) for k in range(60)]
 
 
+def test_near_duplicates_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr("ratingcast.llm.near_duplicates.BLOCK_DOCUMENTS", 8)
+    rng = np.random.default_rng(12)
+    words = invented(rng, 100, 10**6).split()
+    rows = [(k, " ".join([*words[:-1], f"end{k}"])) for k in range(60)]
+    # A chain in which only neighbours are similar enough, so most aren't linked to the first one.
+    rows += [(100 + k, " ".join([*[f"c{n}" for n in range(4 * k)], *words[4 * k:]])) for k in range(20)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == brute_groups(rows)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
