@@ -8,6 +8,7 @@ values are learned from all documents of each language, or of each script where
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 import uuid
 from collections import Counter
@@ -16,7 +17,6 @@ from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -38,11 +38,11 @@ SHORT_TEXTS = 0.05
 #: Bands hold at least this many times the distance between the quartiles.
 SPREAD = 3.0
 
-_words = regex.compile(r"[^\x20\x09-\x0D]+").findall
+_words = re.compile(r"[^\x20\x09-\x0D]+").findall
 _SYMBOLS = "#*$%&|<>"
 _COUNTS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     script string, n_tokens bigint, chars_per_token double, token_entropy double, byte_share double"""
-_TOKENIZERS: dict[str, tuple[tiktoken.Encoding, sentencepiece.SentencePieceProcessor, np.ndarray]] = {}
+_TOKENIZERS: dict[str, tuple[tiktoken.Encoding, frozenset[str]]] = {}
 
 
 def repeated_words(words: list[str]) -> int:
@@ -98,31 +98,38 @@ def window_entropy(tokens: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(share, first) / windows
 
 
-def _tokenizers(files: Broadcast) -> tuple:
-    """Both tokenizers of the broadcast vocabularies, built once in each Python worker."""
+def _tokenizers(files: Broadcast) -> tuple[tiktoken.Encoding, frozenset[str]]:
+    """The byte-level tokenizer and the characters that the word pieces can spell, built once in each Python worker."""
     name, ranks, pieces = files.value
     if name not in _TOKENIZERS:
         _TOKENIZERS.clear()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         processor = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        single = np.array([processor.is_byte(k) for k in range(processor.vocab_size())])
-        _TOKENIZERS[name] = (
-            tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), processor, single)
+        single = frozenset(p for p in map(processor.id_to_piece, range(processor.vocab_size())) if len(p) == 1)
+        _TOKENIZERS[name] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), single
     return _TOKENIZERS[name]
 
 
-def _measure(texts: list[str], tokenizers: tuple) -> pd.DataFrame:
-    encoding, processor, single = tokenizers
+def byte_share(characters: Counter, spelled: frozenset[str]) -> float:
+    """Share of the characters other than white space that a vocabulary lacks, so that they fall back to bytes.
+
+    Word pieces are built up from single characters, so a character falls back wherever it stands.
+    """
+    printed = {char: times for char, times in characters.items() if not char.isspace()}
+    return sum(times for char, times in printed.items() if char not in spelled) / max(sum(printed.values()), 1)
+
+
+def _measure(texts: list[str], tokenizers: tuple[tiktoken.Encoding, frozenset[str]]) -> pd.DataFrame:
+    encoding, spelled = tokenizers
     rows, tokens = [], []
     for text in texts:
         words, characters = _words(text), Counter(text)
         # Long lines are cut, so that a tokenizer never holds more than a passage.
         passages = [line[at:at + PASSAGE_CHARS] for line in text.split("\n") for at in range(0, len(line), PASSAGE_CHARS)]
         tokens.append(np.array([t for p in passages for t in encoding.encode_ordinary(p)] or [0], dtype=np.int64))
-        pieces = np.array([t for p in processor.encode(passages, num_threads=1) for t in p] if passages else [], dtype=np.int64)
         rows.append((len(words), sum(map(len, words)), sum(characters[c] for c in _SYMBOLS), repeated_lines(text),
                      repeated_words(words), script(characters), len(tokens[-1]) if text else 0,
-                     len(text) / len(tokens[-1]), 0.0, float(single[pieces].mean()) if len(pieces) else 0.0))
+                     len(text) / len(tokens[-1]), 0.0, byte_share(characters, spelled)))
     found = pd.DataFrame(rows, columns=[part.split()[0] for part in _COUNTS.split(",")])
     found["token_entropy"] = window_entropy(tokens)
     return found
@@ -180,7 +187,8 @@ def judge_texts(docs: DataFrame, ranks_path: str, pieces_path: str, id_column: s
     measured = stored(counts.drop("text").withColumn("base_failed", failed), "text-measures")
     judged = measured
     for name, key in (("of_language", "language"), ("of_script", "script")):
-        usual = usual_values(measured, F.col(key)).where("group is not null")
+        # Stored, so that Spark knows how small the table is and need not gather a language in one task to join it.
+        usual = stored(usual_values(measured, F.col(key)).where("group is not null"), "usual-values")
         judged = judged.join(usual.select(F.col("group").alias(key), F.struct(*BANDS).alias(name)), key, "left")
     usual = F.coalesce("of_language", "of_script")
     windows = F.sqrt(F.greatest(F.col("n_tokens") / WINDOW_TOKENS, F.lit(1.0)))
