@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingcast.config import HISTOGRAM_BINS, IQR_MULTIPLIER
@@ -88,13 +88,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def score_stats(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, exact median, minimum and maximum of non-null scores.
 
-    Spark's exact median keeps one counter per distinct value, which stays
-    small for ratings however many rows there are.
+    Rows are first counted per distinct score, which are few however many rows there are.
     """
     s = F.col("score")
-    return typed.groupBy(*keys).agg(
-        F.count(s).alias("n_scores"), F.avg(s).alias("mean"), F.median(s).alias("median"),
-        F.min(s).alias("min"), F.max(s).alias("max"))
+    counts = typed.groupBy(*keys, "score").agg(F.count("*").alias("c")).withColumn("_n", F.when(s.isNotNull(), F.col("c")))
+    return counts.groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_scores"), (F.sum(s * F.col("c")) / F.sum("_n")).alias("mean"),
+        F.percentile(s, 0.5, F.col("c")).alias("median"), F.min(s).alias("min"), F.max(s).alias("max"))
 
 
 def channel_counts(typed: DataFrame) -> DataFrame:
@@ -145,9 +145,9 @@ def histogram(df: DataFrame, keys: Sequence[str] = (), bins: int = HISTOGRAM_BIN
     A constant group is widened by 0.5 on each side.
     """
     counts = score_counts(df, keys)
-    w = Window.partitionBy(*keys)
-    lo0, hi0 = F.min("score").over(w), F.max("score").over(w)
-    ranged = counts.select("*", lo0.alias("_lo0"), hi0.alias("_hi0")).select(
+    # One row per group (a single row without keys), so no task has to hold all distinct scores.
+    extremes = counts.groupBy(*keys).agg(F.min("score").alias("_lo0"), F.max("score").alias("_hi0"))
+    ranged = null_safe_join(counts, extremes, keys).select(
         "*",
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0"))
         .alias("lo"),

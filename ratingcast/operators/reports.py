@@ -27,9 +27,11 @@ def leaderboard_text(board: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def store_reports(profile: DataFrame, run: ForecastRun, keys: Sequence[str], frequency: str,
-                  horizon: int, generated_at: str | None = None) -> DataFrame:
+                  horizon: int, generated_at: str | None = None, columns: Sequence[str] = ()) -> DataFrame:
     """One report row per series with the profile header, the winner, trend and leaderboard.
 
+    ``columns`` are those of the data set, which the report lists.
+
     ``generated_at`` is passed in so a report is reproducible; by default the
     query's current timestamp is used.
     """
@@ -59,6 +61,7 @@ def store_reports(profile: DataFrame, run: ForecastRun, keys: Sequence[str], fre
         F.concat(F.lit("Series: "), key_text),
         F.concat(F.lit("Generated: "), when),
         F.concat(F.lit("Rows loaded: "), F.col("rows_loaded").cast("string")),
+        *([F.lit(f"Columns: {', '.join(columns)}")] if columns else []),
         F.concat(F.lit("Mean score: "), _num("mean_score")),
         F.concat(F.lit("Distinct timestamps: "), F.col("distinct_timestamps").cast("string")),
         F.concat(F.lit("Clean rows: "), F.col("clean_rows").cast("string")),

@@ -10,6 +10,7 @@ from ratingcast.operators import profile as P
 from ratingcast.operators import series as S
 from ratingcast.plans.inputs import clean_rows, current_rows, typed_rows
 from ratingcast.plans.series_jobs import weekly_series_by_store
+from ratingcast.session import stored
 from ratingcast.sources.landing import RESPONSES, read_table
 
 _TRIPLE = ["ts", "score", "channel"]
@@ -108,7 +109,8 @@ def box_stats_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqr_outliers_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ratings outside their store's fences."""
-    rows = clean_rows(spark, folder, ["response_id", "store_id", "ts", "score", "channel"])
+    # Written once, since removing earlier versions shuffles all rows and both branches need the result.
+    rows = stored(clean_rows(spark, folder, ["response_id", "store_id", "ts", "score", "channel"]), "clean-rows")
     fences = P.iqr_fences(rows, _STORE)
     return P.iqr_outliers(rows, fences, _STORE).select(
         "response_id", "store_id", "ts", "score", "channel", "lower", "upper")
@@ -116,8 +118,7 @@ def iqr_outliers_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_counts_weekly_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and week: clean rows and outliers under the store's whole-history fences."""
-    rows = clean_rows(spark, folder, ["store_id", "ts", "score"]) \
-        .filter(F.col("store_id").isNotNull())
+    rows = stored(clean_rows(spark, folder, ["store_id", "ts", "score"]).filter(F.col("store_id").isNotNull()), "clean-rows")
     fences = P.iqr_fences(rows, _STORE)
     return P.outlier_counts(rows, fences, _STORE, "weekly")
 

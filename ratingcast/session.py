@@ -50,13 +50,18 @@ def batch_part(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
-def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote to ``table``; none if the table does not exist yet."""
+def read_existing(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of ``table``; none if it does not exist yet."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def earlier_batches(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote to ``table``; none if the table does not exist yet."""
     columns = StructType([*schema.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(columns).parquet(table).where(F.col("batch_id") < batch_id).drop("batch_id")
+    return read_existing(spark, table, columns).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def test_upload_stream_with_restart_equals_batch(spark, sf001):
     assert audit == batch
 
 
-@pytest.mark.parametrize("stop_after", ["changes", "versions", "series"])
+@pytest.mark.parametrize("stop_after", ["changes", "current", "series"])
 def test_a_stop_between_writes_counts_nothing_twice(spark, monkeypatch, stop_after):
     """Response 1 moves from January and store 1 to July and store 2; the batch stops, then runs again."""
     from pyspark.sql.readwriter import DataFrameWriter
@@ -125,6 +125,27 @@ def test_a_stop_between_writes_counts_nothing_twice(spark, monkeypatch, stop_aft
     assert found == {(1, 1, 2.0), (2, 1, 9.0)}
 
 
+def test_a_small_batch_touches_only_the_parts_of_its_responses(spark, monkeypatch, tmp_path):
+    import os
+
+    from ratingcast.streaming import incremental
+    monkeypatch.setattr(incremental, "PART_IDS", 10)
+    schema = "response_id bigint, received_at timestamp_ntz, store_id bigint, ts timestamp_ntz, score double, channel string"
+    rows = [(k, dt.datetime(2023, 1, 3), k % 2, dt.datetime(2023, 1, 3), 8.0, "WA") for k in range(50)]
+    late = [(44, dt.datetime(2023, 2, 1), 0, dt.datetime(2023, 1, 3), 2.0, "WA"), (45, dt.datetime(2022, 1, 1), 1, None, 1.0, "WA")]
+    tables = SeriesTables(str(tmp_path))
+
+    def files():
+        return {part: set(os.listdir(f"{tables.current}/{part}")) for part in os.listdir(tables.current) if part.startswith("part=")}
+
+    apply_batch(spark, spark.createDataFrame(rows, schema), tables, 0)
+    before = files()
+    apply_batch(spark, spark.createDataFrame(late, schema), tables, 1)
+    assert {part for part, names in files().items() if names != before[part]} == {"part=4"}
+    current = {r["response_id"]: r["score"] for r in incremental.read_current(spark, tables).collect()}
+    assert current == {k: 2.0 if k == 44 else 8.0 for k in range(50)}
+
+
 def test_failed_refits_are_reported(spark):
     rows = [(1, "ok", 1), (1, "ok", 2), (2, "failed", None), (3, "ok", 1)]
     found = refit_status(spark.createDataFrame(rows, "key int, status string, step int"), ["key"]).collect()

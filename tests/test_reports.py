@@ -47,3 +47,27 @@ def test_channel_series_add_up(spark, sf001):
     total = {r.period: r.n_obs for r in S.weekly_series(spark, sf001).collect()}
     assert all(total.get(period, 0) == n for period, n in by_channel)
     assert sum(n for _, n in by_channel) == sum(total.values())
+
+
+def test_reports_name_columns_and_outcome(spark, sf001):
+    from ratingcast.plans.model_jobs import summary_report_by_store
+    reports = summary_report_by_store(spark, sf001, "2025-01-01 00:00:00").collect()
+    assert len({r.store_id for r in reports}) == len(reports)
+    for row in reports:
+        assert "Generated: 2025-01-01 00:00:00" in row.report
+        assert "Columns: response_id, store_id, customer_id, product_code, fecha_enc_vent, score, canal_venta" in row.report
+        assert ("Best model: " in row.report) == (row.status == "ok")
+
+
+def test_sketches_stay_within_their_bounds(spark, sf001):
+    from ratingcast.plans import profile_jobs as PR
+    exact = {r.store_id: r for r in PR.box_stats_by_store(spark, sf001).collect()}
+    medians = PR.approx_median_score_by_store(spark, sf001).collect()
+    fences = {r.store_id: r for r in PR.approx_iqr_fences_by_store(spark, sf001).collect()}
+    assert {r.store_id for r in medians} == set(fences) == set(exact)
+    # Quantiles of a sketch are scores that occur, so they differ from interpolated ones by less than a step of the scale.
+    assert all(abs(r.approx_median - exact[r.store_id].median) <= 1 for r in medians if r.n_clean > 20)
+    assert all(abs(r.q1 - exact[k].q1) <= 1 and abs(r.q3 - exact[k].q3) <= 1 for k, r in fences.items() if r.n_clean > 20)
+    stamps = {r.store_id: r.distinct_timestamps for r in PR.time_coverage_by_store(spark, sf001).collect()}
+    for r in PR.approx_distinct_timestamps_by_store(spark, sf001).collect():
+        assert abs(r.approx_distinct_timestamps - stamps[r.store_id]) <= max(2, 0.05 * stamps[r.store_id])
