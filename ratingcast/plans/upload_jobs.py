@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratingcast.operators import prepare
 from ratingcast.operators import profile as P
 from ratingcast.operators import series as S
+from ratingcast.session import stored, work_folder, written
 from ratingcast.sources import uploads as U
 from ratingcast.sources.csv_files import read_rating_files
 from ratingcast.sources.landing import read_uploads
@@ -16,9 +17,17 @@ _COUNTERS = ("n_rows", "null_cells", "duplicates", "invalid_dates", "invalid_sco
              "invalid_channels")
 
 
-def ingest_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rating rows (ts, score, channel) of every accepted uploaded file."""
-    return U.rating_rows(U.parse_files(read_uploads(spark, folder)))
+def ingest_csv_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed rating rows (ts, score, channel) of every accepted uploaded file.
+
+    Writes them as ``upload_rows`` and the report on every file as ``upload_audit`` under ``output``, or else in a new
+    work folder.  Files are parsed once for both.
+    """
+    output = output or work_folder(spark, "ingested-uploads")
+    files = read_uploads(spark, folder)
+    parsed = stored(U.parse_files(files), "parsed-uploads")
+    written(U.file_audit(files, parsed=parsed), f"{output}/upload_audit")
+    return written(U.rating_rows(parsed), f"{output}/upload_rows")
 
 
 def upload_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +46,16 @@ def upload_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in _COUNTERS[1:]])
 
 
-def upload_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The single weekly series of all clean uploaded rows (repeats included)."""
-    rows = ingest_csv_uploads(spark, folder)
-    return S.build_series(prepare.clean(rows), (), "weekly")
+def upload_weekly_series(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The single weekly series of all clean uploaded rows (repeats included).
+
+    Writes the clean rows as ``clean_rows`` and the series as ``weekly_series`` under ``output``, or else in a new work
+    folder.
+    """
+    output = output or work_folder(spark, "upload-series")
+    rows = U.rating_rows(U.parse_files(read_uploads(spark, folder)))
+    clean = written(prepare.clean(rows), f"{output}/clean_rows")
+    return written(S.build_series(clean, (), "weekly"), f"{output}/weekly_series")
 
 
 def ingest_csv_files(spark: SparkSession, path: str, output: str) -> DataFrame:
@@ -50,14 +65,5 @@ def ingest_csv_files(spark: SparkSession, path: str, output: str) -> DataFrame:
     rejected.  Returns the rows as written.
     """
     rows, report = read_rating_files(spark, path)
-    report.write.parquet(f"{output}/files")
-    rows.write.parquet(f"{output}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{output}/rows")
-
-
-def write_ingest(spark: SparkSession, folder: str, output: str) -> None:
-    """Write the typed upload rows and the per-file audit under ``output``."""
-    parsed = U.parse_files(read_uploads(spark, folder))
-    U.rating_rows(parsed).write.mode("overwrite").parquet(f"{output}/upload_rows")
-    U.file_audit(read_uploads(spark, folder)).write.mode("overwrite").parquet(
-        f"{output}/upload_audit")
+    written(report, f"{output}/files")
+    return written(rows, f"{output}/rows")

@@ -40,7 +40,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The files outlive any executor, and later reads fetch only the columns they need.
     """
-    path = work_folder(df.sparkSession, name)
+    return written(df, work_folder(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new table ``path`` and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -95,8 +95,11 @@ def duplicate_of(files: DataFrame, id_col: str = "upload_id", time_col: str = "u
                     .alias("duplicate_of"))
 
 
-def file_audit(files: DataFrame, id_col: str = "upload_id") -> DataFrame:
-    """Per file: encoding, data lines, missing columns, malformed flag, acceptance, duplicate."""
-    parsed = parse_files(files, id_col).select(id_col, "encoding", "data_lines",
+def file_audit(files: DataFrame, id_col: str = "upload_id", parsed: DataFrame | None = None) -> DataFrame:
+    """Per file: encoding, data lines, missing columns, malformed flag, acceptance, duplicate.
+
+    ``parsed`` may hold the files as ``parse_files`` returns them.
+    """
+    parsed = (parse_files(files, id_col) if parsed is None else parsed).select(id_col, "encoding", "data_lines",
                                                "missing_columns", "malformed", "accepted")
     return parsed.join(duplicate_of(files, id_col), id_col, "left")

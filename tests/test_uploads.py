@@ -131,3 +131,15 @@ def test_made_up_files(spark):
                     (2, 1, dt.datetime(2024, 1, 3), 7.0, "MAIL"),
                     (5, 1, dt.datetime(2024, 1, 1), None, "NAN"),
                     (6, 1, dt.datetime(2024, 1, 4), 5.0, "PRE"), (6, 2, dt.datetime(2024, 1, 5), 6.0, "WA")]
+
+
+def test_upload_jobs_write_their_tables(spark, sf001, tmp_path):
+    from ratingcast.operators import prepare, series
+    rows = UJ.ingest_csv_uploads(spark, sf001, f"{tmp_path}/ingest")
+    audit = spark.read.parquet(f"{tmp_path}/ingest/upload_audit")
+    assert sorted(map(repr, audit.collect())) == sorted(map(repr, UJ.upload_file_audit(spark, sf001).collect()))
+    assert rows.count() == spark.read.parquet(f"{tmp_path}/ingest/upload_rows").count()
+    found = UJ.upload_weekly_series(spark, sf001, f"{tmp_path}/series")
+    want = series.build_series(prepare.clean(rows), (), "weekly")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
+    assert spark.read.parquet(f"{tmp_path}/series/clean_rows").count() == prepare.clean(rows).count()
