@@ -69,6 +69,18 @@ def test_seasonal_ar_is_recovered():
     assert f.ar == pytest.approx([0.0] * 6 + [0.8], abs=0.05)
 
 
+@pytest.mark.parametrize("s", [4, 7, 12])
+def test_cross_terms_of_seasonal_orders_are_products(s):
+    shocks = np.random.default_rng(s).normal(size=4000)
+    z = np.zeros(4000)
+    for t in range(s + 1, 4000):
+        z[t] = 0.5 * z[t - 1] + 0.6 * z[t - s] - 0.3 * z[t - s - 1] + shocks[t] + 0.3 * shocks[t - 1]
+    f = M.fit(6 + z[500:], None, OrderSpec(1, 0, 1, 1, 0, 0, s))
+    assert [f.ar[0], f.ar[s - 1], f.ma[0]] == pytest.approx([0.5, 0.6, 0.3], abs=0.06)
+    assert f.ar[s] == pytest.approx(-f.ar[0] * f.ar[s - 1], abs=1e-5)
+    assert len(f.ar) == s + 1 and np.count_nonzero(np.abs(f.ar) > 1e-12) == 3
+
+
 def test_collinear_shares_still_predict():
     rng = np.random.default_rng(5)
     shares = rng.dirichlet([1, 1, 1, 1], 200)
