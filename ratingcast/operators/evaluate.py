@@ -19,6 +19,7 @@ from ratingcast.config import (DEFAULT_REGRESSOR_SETS, MIN_PERIODS, REGRESSOR_SE
                                TREND_BAND, TREND_DOWN, TREND_STABLE, TREND_UP, check_frequency)
 from ratingcast.functions.coerce import clip_score
 from ratingcast.functions.periods import add_periods
+from ratingcast.operators.series import series_means
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,9 @@ def chronological_split(series: DataFrame, keys: Sequence[str] = (),
 
 def series_lengths(series: DataFrame, keys: Sequence[str] = (),
                    train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Periods per series and its training length."""
-    return series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_periods")).withColumn(
+    """Periods per series, given by its periods or its runs, and its training length."""
+    n = F.sum("n_periods") if "n_periods" in series.columns else F.count(F.lit(1))
+    return series.groupBy(*keys).agg(n.alias("n_periods")).withColumn(
         "n_train", F.floor(F.col("n_periods") * train_fraction).cast("bigint"))
 
 
@@ -121,12 +123,11 @@ def future_frame(series: DataFrame, keys: Sequence[str] = (), horizon: int = 12,
                         F.col("n_obs").cast("double").alias("n_obs"), *SHARE_COLUMNS)
 
 
-def mean_forecast(series: DataFrame, future: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Historical-mean baseline: the mean filled score repeated over the future periods."""
-    m = series.groupBy(*keys).agg(F.avg("score_filled").alias("_m"))
+def mean_forecast(runs: DataFrame, future: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Historical-mean baseline: the mean filled score of a series' runs repeated over the future periods."""
     from ratingcast.operators.profile import null_safe_join
-    j = null_safe_join(future.select(*keys, "step", "period"), m, keys)
-    return j.select(*keys, "step", "period", clip_score("_m").alias("predicted"))
+    j = null_safe_join(future.select(*keys, "step", "period"), series_means(runs, keys), keys)
+    return j.select(*keys, "step", "period", clip_score("mean_score").alias("predicted"))
 
 
 def trend_label(series: DataFrame, forecast: DataFrame, keys: Sequence[str] = (),

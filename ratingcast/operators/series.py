@@ -7,12 +7,14 @@ Plan shape (for any number of series keys):
    one row per (task, key, period), so a key holding a third of all rows
    costs no more than any other.  Totals can be re-aggregated to coarser
    keys (store -> zone) after a join with a small dimension table.
-2. ``series_from_totals``: one shuffle of the small totals by ``keys``.  Each
-   observed period learns the next observed one (``lead``) and emits itself
-   plus the empty periods up to it, so gaps are filled by a generator rather
-   than a calendar join.  Empty periods carry the channel shares forward and
-   take a linear interpolation by row position between their neighbours.
-3. Trailing moving averages and the 0-based position use a second window on
+2. ``series_runs``: one shuffle of the small totals by ``keys``.  Each observed
+   period learns the next observed one (``lead``), and so stands for a run: itself
+   and the empty periods up to the next.  Lengths, means and last rows of series
+   come from the runs in closed form, so a gap of a thousand years costs nothing.
+3. ``series_from_runs``: each run emits its periods, so gaps are filled by a
+   generator rather than a calendar join.  Empty periods carry the channel shares
+   forward and take a linear interpolation by row position between their neighbours.
+4. Trailing moving averages and the 0-based position use a second window on
    the same partitioning (a local sort, no second shuffle).
 
 The output columns follow the series schema below.
@@ -53,40 +55,47 @@ def regroup_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         *[F.sum(n).alias(n) for n in _COUNT_COLUMNS])
 
 
-def series_from_totals(totals: DataFrame, keys: Sequence[str] = (),
-                       frequency: str = "weekly") -> DataFrame:
-    """Expand period totals into gap-free series with all derived columns."""
+def series_runs(totals: DataFrame, keys: Sequence[str] = (), frequency: str = "weekly") -> DataFrame:
+    """A gap-free series as runs: one row per observed period, which also stands for the empty ones after it.
+
+    ``n_periods`` is the length of the run and ``next_score`` the score at which the next one starts.  The last
+    period of a series is always observed, so operators that need only a series' last row take its runs as well.
+    """
     check_frequency(frequency)
-    keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("period")
     observed = totals.select(
-        *keys, "period",
-        (F.col("score_sum") / F.col("n_obs")).alias("score_mean"),
+        *keys, "period", (F.col("score_sum") / F.col("n_obs")).alias("score_filled"),
         F.col("n_obs").cast("bigint").alias("n_obs"),
         *[(F.col(n) / F.col("n_obs")).alias(s) for n, s in zip(_COUNT_COLUMNS, SHARE_COLUMNS)])
-    linked = observed.select(
-        "*",
-        F.lead("period").over(w).alias("_next_period"),
-        F.lead("score_mean").over(w).alias("_next_mean"))
-    gap = F.coalesce(periods_between("period", "_next_period", frequency), F.lit(1))
-    expanded = linked.select(
-        "*", gap.alias("_gap"),
-        F.explode(F.sequence(F.lit(0), gap - 1)).alias("_k"))
+    return observed.select(
+        "*", F.lead("score_filled").over(w).alias("next_score"),
+        F.coalesce(periods_between("period", F.lead("period").over(w), frequency), F.lit(1)).alias("n_periods"))
+
+
+def series_from_runs(runs: DataFrame, keys: Sequence[str] = (), frequency: str = "weekly") -> DataFrame:
+    """Expand runs into one row per period with all derived columns."""
+    expanded = runs.select("*", F.explode(F.sequence(F.lit(0), F.col("n_periods") - 1)).alias("_k"))
     first = F.col("_k") == 0
     # Linear interpolation by position between this and the next observed period.
-    slope = (F.col("_next_mean") - F.col("score_mean")) / F.col("_gap")
+    slope = (F.col("next_score") - F.col("score_filled")) / F.col("n_periods")
     dense = expanded.select(
         *keys,
         add_periods("period", "_k", frequency).alias("period"),
-        F.when(first, F.col("score_mean")).alias("score_mean"),
+        F.when(first, F.col("score_filled")).alias("score_mean"),
         F.when(first, F.col("n_obs")).otherwise(F.lit(0).cast("bigint")).alias("n_obs"),
         *SHARE_COLUMNS,
         first.alias("observed"),
-        F.when(first, F.col("score_mean"))
-        .otherwise(slope * F.col("_k") + F.col("score_mean")).alias("score_filled"))
+        F.when(first, F.col("score_filled"))
+        .otherwise(slope * F.col("_k") + F.col("score_filled")).alias("score_filled"))
     return with_features(dense, keys)
 
 
+def series_from_totals(totals: DataFrame, keys: Sequence[str] = (),
+                       frequency: str = "weekly") -> DataFrame:
+    """Expand period totals into gap-free series with all derived columns."""
+    return series_from_runs(series_runs(totals, keys, frequency), keys, frequency)
+
+
 def with_features(dense: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add position, calendar fields and trailing moving averages to a dense series."""
     w = Window.partitionBy(*keys).orderBy("period")
@@ -105,10 +114,20 @@ def build_series(clean: DataFrame, keys: Sequence[str] = (), frequency: str = "w
     return series_from_totals(period_totals(clean, keys, frequency, ts), keys, frequency)
 
 
-def series_coverage(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def series_coverage(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Total, observed and interpolated periods per series, with its first and last period."""
-    return series.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("periods"),
-        F.count_if("observed").alias("observed_periods"),
-        F.count_if(~F.col("observed")).alias("interpolated_periods"),
+    return runs.groupBy(*keys).agg(
+        F.coalesce(F.sum("n_periods"), F.lit(0)).alias("periods"),
+        F.count(F.lit(1)).alias("observed_periods"),
+        F.coalesce(F.sum(F.col("n_periods") - 1), F.lit(0)).alias("interpolated_periods"),
         F.min("period").alias("first_period"), F.max("period").alias("last_period"))
+
+
+def series_means(runs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The mean filled score per series.
+
+    The interpolated scores of a run lie on a line, so their sum follows from its two ends.
+    """
+    n, score = F.col("n_periods"), F.col("score_filled")
+    total = n * score + F.coalesce((F.col("next_score") - score) * (n - 1) / 2, F.lit(0.0))
+    return runs.groupBy(*keys).agg((F.sum(total) / F.sum(n)).alias("mean_score"))

@@ -17,7 +17,7 @@ from ratingcast.config import DEFAULT_HORIZON, MAX_HORIZON, MIN_HORIZON, REGRESS
 from ratingcast.operators import evaluate as E
 from ratingcast.operators import series as S
 from ratingcast.plans.inputs import clean_rows
-from ratingcast.plans.series_jobs import series_for, weekly_series_by_store
+from ratingcast.plans.series_jobs import runs_for, series_for, weekly_series_by_store
 from ratingcast.session import cut_lineage, work_folder
 
 _STORE = ["store_id"]
@@ -37,7 +37,7 @@ def chronological_split_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_grid_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal ARIMA candidates per store, in enumeration order."""
-    lengths = E.series_lengths(weekly_series_by_store(spark, folder), _STORE)
+    lengths = E.series_lengths(runs_for(spark, folder, _STORE), _STORE)
     return E.candidate_grid(lengths, _STORE, "weekly").select(
         "store_id", "candidate_id", "model", "family", "p", "d", "q", "sp", "sd", "sq", "s",
         "regressors", "n_train")
@@ -45,30 +45,29 @@ def candidate_grid_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def regressor_set_grid_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Every qualifying order crossed with four named regressor sets (equal sets once)."""
-    series = weekly_series_by_store(spark, folder)
-    lengths = E.series_lengths(series, _STORE)
+    lengths = E.series_lengths(runs_for(spark, folder, _STORE), _STORE)
     grid = E.candidate_grid(lengths, _STORE, "weekly", [n for n, _ in REGRESSOR_SETS],
-                            available=series.columns)
+                            available=S.SERIES_COLUMNS)
     return grid.select("store_id", "candidate_id", "set_name", "model", "family", "p", "d", "q",
                        "sp", "sd", "sq", "s", "regressors")
 
 
 def future_frame_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """The next 12 weeks per store with regressors frozen at their last values."""
-    return E.future_frame(weekly_series_by_store(spark, folder), _STORE, _HORIZON, "weekly")
+    return E.future_frame(runs_for(spark, folder, _STORE), _STORE, _HORIZON, "weekly")
 
 
 def mean_forecast_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Historical-mean forecast over the next 12 weeks per store."""
-    series = store_series(spark, folder)
-    return E.mean_forecast(series, E.future_frame(series, _STORE, _HORIZON, "weekly"), _STORE)
+    runs = cut_lineage(runs_for(spark, folder, _STORE))
+    return E.mean_forecast(runs, E.future_frame(runs, _STORE, _HORIZON, "weekly"), _STORE)
 
 
 def trend_label_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Up / down / stable outlook of each store from its mean forecast."""
-    series = store_series(spark, folder)
-    fc = E.mean_forecast(series, E.future_frame(series, _STORE, _HORIZON, "weekly"), _STORE)
-    return E.trend_label(series, fc, _STORE)
+    runs = cut_lineage(runs_for(spark, folder, _STORE))
+    fc = E.mean_forecast(runs, E.future_frame(runs, _STORE, _HORIZON, "weekly"), _STORE)
+    return E.trend_label(runs, fc, _STORE)
 
 
 def _baseline_predictions(series: DataFrame) -> DataFrame:
@@ -154,7 +153,7 @@ def forecast_tracking_by_store(spark: SparkSession, folder: str, cutoff: str = "
 
 def forecast_eligibility_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: series length, status and the train/test/candidate sizes."""
-    lengths = E.series_lengths(weekly_series_by_store(spark, folder), _STORE)
+    lengths = E.series_lengths(runs_for(spark, folder, _STORE), _STORE)
     return E.eligibility(lengths, _STORE, "weekly").select(
         "store_id", "n_periods", "status", "n_train", "n_test", "n_candidates")
 

@@ -9,7 +9,7 @@ from ratingcast.operators import prepare
 from ratingcast.operators import profile as P
 from ratingcast.operators import series as S
 from ratingcast.plans.inputs import clean_rows, current_rows, typed_rows
-from ratingcast.plans.series_jobs import weekly_series_by_store
+from ratingcast.plans.series_jobs import runs_for
 from ratingcast.session import stored
 from ratingcast.sources.landing import RESPONSES, read_table
 
@@ -125,7 +125,7 @@ def outlier_counts_weekly_by_store(spark: SparkSession, folder: str) -> DataFram
 
 def series_coverage_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Total, observed and interpolated periods of each store's weekly series."""
-    return S.series_coverage(weekly_series_by_store(spark, folder), _STORE)
+    return S.series_coverage(runs_for(spark, folder, _STORE), _STORE)
 
 
 def profile_report_by_store(spark: SparkSession, folder: str) -> DataFrame:

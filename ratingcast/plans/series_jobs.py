@@ -13,13 +13,19 @@ from ratingcast.plans.inputs import clean_rows
 from ratingcast.sources.landing import read_products, read_stores
 
 
-def series_for(spark: SparkSession, folder: str, keys: Sequence[str] = (),
-               frequency: str = "weekly", received_before: str | None = None) -> DataFrame:
-    """Series of the clean ratings per ``keys`` (rows with a null key are left out)."""
+def runs_for(spark: SparkSession, folder: str, keys: Sequence[str] = (),
+             frequency: str = "weekly", received_before: str | None = None) -> DataFrame:
+    """Series of the clean ratings per ``keys`` (rows with a null key are left out), with gaps unexpanded."""
     rows = clean_rows(spark, folder, list(dict.fromkeys([*keys, "ts", "score", "channel"])), received_before)
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
-    return S.build_series(rows, keys, frequency)
+    return S.series_runs(S.period_totals(rows, keys, frequency), keys, frequency)
+
+
+def series_for(spark: SparkSession, folder: str, keys: Sequence[str] = (),
+               frequency: str = "weekly", received_before: str | None = None) -> DataFrame:
+    """Series of the clean ratings per ``keys``, one row per period."""
+    return S.series_from_runs(runs_for(spark, folder, keys, frequency, received_before), keys, frequency)
 
 
 def weekly_series(spark: SparkSession, folder: str) -> DataFrame:
