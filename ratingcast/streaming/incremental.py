@@ -1,6 +1,6 @@
 """Incremental maintenance of per-store weekly series as response rows arrive.
 
-Three tables live under one folder:
+These tables live under one folder:
 
 ``current``   the newest version of every response, in parts of neighbouring response ids.  A row also has the number of
               the batch that brought it and the version that it replaced.  A batch reads and rewrites only the parts that
@@ -9,6 +9,7 @@ Three tables live under one folder:
               that of the versions they replace.
 ``series``    the gap-free weekly series per store, partitioned by store_id; only stores whose weeks changed are
               rebuilt, from the sums of their changes.
+``sketches``  on request, each batch's sketches of scores and survey times per store and month (see ``sketches.py``).
 
 A batch is computed from the versions before it, never from its own output, and replaces its own parts when it runs
 again.  So it may stop between any two writes: the next run gives the same tables, and nothing is lost or counted twice.
@@ -25,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ratingcast.operators import prepare
 from ratingcast.operators import series as S
 from ratingcast.session import batch_part, cut_lineage, earlier_batches, read_existing
+from ratingcast.streaming.sketches import month_sketches
 
 STATE_COLUMNS = ("response_id", "received_at", "store_id", "ts", "score", "channel")
 _STORE = ["store_id"]
@@ -36,6 +38,7 @@ PART_IDS = 1 << 20
 class SeriesTables:
     """Locations of the maintained tables under ``root``."""
     root: str
+    with_sketches: bool = False
 
     @property
     def current(self) -> str:
@@ -49,17 +52,26 @@ class SeriesTables:
     def series(self) -> str:
         return f"{self.root}/series"
 
+    @property
+    def sketches(self) -> str:
+        return f"{self.root}/sketches"
+
 
-def weekly_changes(new: DataFrame, old: DataFrame) -> DataFrame:
-    """What replacing the response versions ``old`` by ``new`` changes in the totals per store and week.
+def changed_ratings(new: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean ratings that are added and those that go when response versions ``old`` are replaced by ``new``.
 
     Both hold one version per response.  A new version only counts if it is later than the old one.
     """
     known = old.select("response_id", F.col("received_at").alias("_known"))
     later = new.join(known, "response_id", "left").where("_known is null or received_at > _known").drop("_known")
     replaced = old.join(later.select("response_id"), "response_id", "left_semi")
-    plus = S.period_totals(prepare.clean(later), _STORE, "weekly")
-    minus = S.period_totals(prepare.clean(replaced), _STORE, "weekly")
+    return prepare.clean(later), prepare.clean(replaced)
+
+
+def weekly_changes(added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """What adding and replacing ratings changes in the totals per store and week."""
+    plus = S.period_totals(added, _STORE, "weekly")
+    minus = S.period_totals(replaced, _STORE, "weekly")
     counts = [c for c in plus.columns if c not in ("store_id", "period")]
     minus = minus.select(*_STORE, "period", *[(-F.col(c)).alias(c) for c in counts])
     total = S.regroup_totals(plus.unionByName(minus).where("store_id is not null"), _STORE)
@@ -97,8 +109,11 @@ def apply_batch(spark: SparkSession, typed_rows: DataFrame, tables: SeriesTables
     """
     new = cut_lineage(prepare.latest_versions(typed_rows.select(*STATE_COLUMNS)))
     old, current = replace_versions(spark, new, tables, batch_id)
-    changes = cut_lineage(weekly_changes(new, old))
+    added, replaced = changed_ratings(new, old)
+    changes = cut_lineage(weekly_changes(added, replaced))
     changes.write.mode("overwrite").parquet(batch_part(tables.changes, batch_id))
+    if tables.with_sketches:
+        month_sketches(typed_rows, added, replaced).write.mode("overwrite").parquet(batch_part(tables.sketches, batch_id))
     current.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part") \
         .parquet(tables.current)
 
