@@ -35,15 +35,17 @@ def rules() -> list[tuple[str, Column]]:
     return list(zip(RULE_NAMES, preds))
 
 
-def typed(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def typed(raw: DataFrame, keep_raw: bool = False, passthrough: Sequence[str] = ()) -> DataFrame:
     """Parse survey time, score and channel of raw landing rows; keep every row.
 
+    Columns named in ``passthrough`` are kept as they are.
+
     With ``keep_raw`` the raw texts stay beside the typed values as
     ``raw_fecha``, ``raw_score`` and ``raw_channel``.
     """
-    passthrough = [c for c in ("response_id", "received_at", "source", "store_id",
-                               "customer_id", "product_code") if c in raw.columns]
-    cols = [F.col(c) for c in passthrough] + [
+    known = [c for c in ("response_id", "received_at", "source", "store_id",
+                         "customer_id", "product_code") if c in raw.columns]
+    cols = [F.col(c) for c in (*known, *passthrough)] + [
         parse_timestamp("fecha_enc_vent").alias("ts"),
         parse_score("score").alias("score"),
         normalize_channel("canal_venta").alias("channel"),
