@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ratingcast.session import cut_lineage, stored
 
 BINS = 1024
-QUERY_BLOCK = 1024
+#: Every candidate is sent once to each block of queries, so these are large; a task scores them in parts.
+QUERY_BLOCK = 8192
+SCORED_QUERIES = 1024
 CANDIDATE_BLOCK = 8192
 #: Products of smaller components than this are summed as floating-point numbers without rounding.
 ORDINARY = 1 << 20
@@ -62,11 +64,19 @@ def _scores(queries: pd.DataFrame, candidates: pd.DataFrame) -> np.ndarray:
     return scores
 
 
+def _in_parts(score_part, empty: dict):
+    """Apply ``score_part`` to a few queries at a time, so that a block's scores never lie in memory together."""
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
+            return pd.DataFrame(empty)
+        return pd.concat([score_part(queries.iloc[at:at + SCORED_QUERIES], candidates)
+                          for at in range(0, len(queries), SCORED_QUERIES)])
+    return run
+
+
 def _count(k: int):
     """Scores per histogram bin within each query's open range, from the highest down to the block's k-th score."""
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"id": [], "bin": [], "scores": []})
         scores = _scores(queries, candidates)
         top = -np.sort(-np.partition(scores, -k, axis=1)[:, -k:], axis=1) if scores.shape[1] > k else scores
         low, high, width = (queries[c].to_numpy()[:, None] for c in ("low", "high", "width"))
@@ -75,14 +85,12 @@ def _count(k: int):
         above = top[row, at].astype(np.uint64) - low[row, 0].astype(np.uint64)
         found = pd.DataFrame({"id": queries["id"].to_numpy()[row], "bin": (above // width[row, 0].astype(np.uint64)).astype(np.int64)})
         return found.value_counts(["id", "bin"]).rename("scores").reset_index()
-    return run
+    return _in_parts(run, {"id": [], "bin": [], "scores": []})
 
 
 def _select(k: int):
     """The block's pairs from each query's k-th score upwards, k at most, ties to the smaller id."""
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         candidates = candidates.sort_values("id")
         scores = _scores(queries, candidates)
         low = np.maximum(queries["low"].to_numpy(), np.iinfo(np.int64).min + 1)
@@ -93,7 +101,7 @@ def _select(k: int):
         row, at = np.repeat(np.arange(len(best)), [len(b) for b in best]), np.concatenate(best)
         return pd.DataFrame({"query_id": queries["id"].to_numpy()[row], "vec_id": candidates["id"].to_numpy()[at],
                              "score": scores[row, at]})
-    return run
+    return _in_parts(run, {"query_id": [], "vec_id": [], "score": []})
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
@@ -125,13 +133,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     candidates = usable.select(
         "id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    asked = usable.where("asks").dropDuplicates(["id"]).select("id", "vector")
-    queries = stored(asked.select(
-        "id", "vector", F.size("vector").alias("length"),
-        F.pmod(F.xxhash64(F.lit("query"), "id"), F.lit(query_blocks)).cast("int").alias("query_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")), "queries")
+    asked = stored(usable.where("asks").dropDuplicates(["id"]).select("id", "vector"), "queries")
     cell = ["length", "block", "query_block"]  # of equal types on both sides, or equal cells would not meet
 
+    def dealt(ranges: DataFrame) -> DataFrame:
+        """The queries of these ranges, once for every block of candidates.
+
+        They are copied after the join: stored copies take so little room that Spark would broadcast all of them.
+        """
+        return asked.join(ranges.hint("merge"), "id").select(
+            "*", F.size("vector").alias("length"),
+            F.pmod(F.xxhash64(F.lit("query"), "id"), F.lit(query_blocks)).cast("int").alias("query_block"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
     length = F.sqrt(F.expr("aggregate(vector, 0D, (t, x) -> t + double(x) * x)"))
     reach = F.least(F.ceil(length * (longest * (1 + 1e-9)) + 1).cast("double"), F.lit(float(HIGHEST))).cast("bigint")
     width = F.expr(f"cast(ceil((cast(high as decimal(20, 0)) - low + 1) / {BINS}) as bigint)")
@@ -139,7 +153,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
                          .withColumn("width", width))
     down = Window.partitionBy("id").orderBy(F.desc("bin"))
     while not ranges.where("high > low").isEmpty():
-        counted = queries.join(ranges.where("high > low"), "id").groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
+        counted = dealt(ranges.where("high > low")).groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
             .applyInPandas(_count(k), "id bigint, bin bigint, scores bigint") \
             .groupBy("id", "bin").agg(F.sum("scores").alias("scores"))
         reached = counted.withColumn("total", F.sum("scores").over(down)).join(ranges, "id") \
@@ -154,7 +168,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
             (F.col("above") + F.coalesce("hit.passed", F.lit(0))).alias("above"))
             .withColumn("width", width))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return queries.join(ranges, "id").groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
+    return dealt(ranges).groupBy(*cell).cogroup(candidates.groupBy(*cell)) \
         .applyInPandas(_select(k), "query_id bigint, vec_id bigint, score bigint") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

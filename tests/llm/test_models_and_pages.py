@@ -156,6 +156,14 @@ def test_nearest_vectors_match_sql(spark, monkeypatch):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_queries_are_not_broadcast_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr("ratingcast.llm.vector_search.CANDIDATE_BLOCK", 4)
+    vectors = spark.range(200).selectExpr("id as vec_id", "array(id / 100D, 1D) as embedding")
+    found = nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("rank = 1").agg(F.sum("vec_id")).first()[0] == 3 * 199 + 1
+
+
 def test_vectors_with_very_large_components(spark):
     rng = np.random.default_rng(9)
     rows = [(k, rng.normal(0, 1, 8).tolist()) for k in range(120)]
