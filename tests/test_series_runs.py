@@ -36,6 +36,24 @@ def test_runs_give_what_the_expanded_series_gives(spark, frequency):
     assert set(coverage) == {1, 2, 3}
 
 
+@pytest.mark.parametrize("frequency", FREQUENCIES)
+def test_positions_and_moving_averages_need_no_sort_of_the_expanded_periods(spark, frequency):
+    # Made-up ratings with gaps shorter and longer than the averages are wide.
+    days = [0, 1, 2, 3, 10, 11, 40, 41, 43, 80, 200, 201, 202, 1500, 1501, 1502, *range(1510, 1560), 1600]
+    rows = [(k, dt.datetime(2020, 1, 1) + dt.timedelta(days=d * (k + 1)), float((d * 7 + k) % 10 + 1), "WA")
+            for k in range(3) for d in days[:None if k else 1]]
+    totals = S.period_totals(spark.createDataFrame(rows, "k int, ts timestamp_ntz, score double, channel string"), ["k"], frequency)
+    series = S.series_from_totals(totals, ["k"], frequency)
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[:plan.index("Generate")]
+    for _, one in series.toPandas().groupby("k"):
+        one = one.sort_values("period")
+        assert one.t.tolist() == list(range(len(one)))
+        for width in (3, 7, 30):
+            want = one.score_filled.rolling(width, min_periods=1).mean()
+            assert one[f"ma_{width}"].tolist() == pytest.approx(want.tolist(), abs=1e-9)
+
+
 def test_lengths_and_means_have_no_generator_in_their_plan(spark, sf001):
     from ratingcast.plans import evaluate_jobs, profile_jobs
     for job in (profile_jobs.series_coverage_by_store, evaluate_jobs.forecast_eligibility_by_store):
