@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Most different masks for passages of one length; more masks could hash more words each.
 MOST_MASKS = 6
 BROADCAST_SEEDS = 200_000
+#: Words of a document that are looked at together.
+PART_WORDS = 256
 
 
 def seed_masks(size: int, replaced: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -44,6 +46,20 @@ def seed_hash(words: str, at: Column, mask: tuple[int, ...]) -> Column:
     return F.when(at + mask[-1] < F.size(words), hashed)
 
 
+def _overlapping_parts(words: Column, reach: int) -> Column:
+    """Parts of an array of words, with up to ``reach`` more words on both sides.
+
+    ``_from`` is the number of a part's first word in the text.  The part's own words are those from
+    ``_first_at`` to ``_last_at``, counted within it.
+    """
+    def part(start: Column) -> Column:
+        begin = F.greatest(start - reach, F.lit(0))
+        own = F.least(F.lit(PART_WORDS), F.size(words) - start)
+        return F.struct(begin.alias("_from"), (start - begin).alias("_first_at"), (start - begin + own - 1).alias("_last_at"),
+                        F.slice(words, begin + 1, start - begin + own + reach).alias("_words"))
+    return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(PART_WORDS)), part))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
                        agreement: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -59,8 +75,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     * Rows without an id are left out; repeated rows count once.
 
     The seeds of a usual benchmark are few, so they are counted and sent to all tasks, where the documents
-    stream past.  Those of a larger one are joined by shuffling seed hashes, and only documents with a hit
-    are fetched again to compare words.
+    stream past.  Those of a larger one are joined by shuffling seed hashes, and only parts of documents with a
+    hit are fetched again to compare words.  Documents are cut into parts that overlap by a window, so what is
+    kept for a position does not grow with the length of its text.
     """
     items = benchmark.where(F.col(item_column).isNotNull()).select(
         F.col(item_column).alias("_item"), word_hashes(F.col(item_text_column)).alias("_item_words")).distinct()
@@ -79,21 +96,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     source = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("_doc"), word_hashes(F.col(text_column)).alias("_words"))
     masks = sorted({mask for found in seeds.values() for _, mask in found})
-    spread = source.where(F.size("_words") > 0) \
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.size("_words") - 1))) \
+    parts = source.select("_doc", F.explode(_overlapping_parts(F.col("_words"), window - 1)).alias("_part")) \
+        .select("_doc", "_part.*")
+    spread = parts.withColumn("_at", F.explode(F.sequence(F.col("_first_at"), F.col("_last_at")))) \
         .withColumn("_seed", F.explode(F.array(*[seed_hash("_words", F.col("_at"), mask) for mask in masks])))
     if known.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         hits = spread.join(F.broadcast(known), "_seed")
     else:
-        found = spread.select("_doc", "_at", "_seed").join(known, "_seed").drop("_seed")
-        hits = found.join(source, "_doc")
+        found = spread.select("_doc", "_from", "_at", "_seed").join(known, "_seed").drop("_seed")
+        hits = found.join(parts, ["_doc", "_from"])
     first = F.col("_at") + F.col("_shift")
     agreed = F.size(F.filter(F.sequence(F.lit(0), F.size("_expected") - 1), lambda k:
                              F.get("_words", F.col("_first") + k) == F.get("_expected", k)))
     enough = F.col("_agreed") >= agreement * F.col("_size")
-    return hits.select("_doc", "_item", "_words", "_expected", first.alias("_first")) \
-        .select("_doc", "_item", "_first", F.size("_expected").alias("_size"), agreed.alias("_agreed")) \
+    return hits.select("_doc", "_item", "_from", "_words", "_expected", first.alias("_first")) \
+        .select("_doc", "_item", (F.col("_from") + F.col("_first")).alias("_place"), F.size("_expected").alias("_size"), agreed.alias("_agreed")) \
         .groupBy(F.col("_doc").alias(id_column), F.col("_item").alias(item_column)).agg(
             F.max(F.when(enough, F.col("_agreed"))).alias("matched_words"),
-            F.min(F.when(enough, F.greatest("_first", F.lit(0)))).alias("position")) \
+            F.min(F.when(enough, F.greatest("_place", F.lit(0)))).alias("position")) \
         .where("matched_words is not null")

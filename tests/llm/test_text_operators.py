@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import time
 import zlib
 
 import numpy as np
@@ -185,6 +186,21 @@ def test_contamination_matches_brute_force(spark, monkeypatch):
     assert find_contamination(frames[0].limit(0), frames[1]).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", (200_000, 0))
+def test_contamination_keeps_only_a_part_of_a_long_text_per_position(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("ratingcast.llm.contamination.BROADCAST_SEEDS", broadcast)
+    # Made-up words; the passage begins shortly before, on and after the borders of parts.
+    passage = [f"p{k}" for k in range(13)]
+    docs = [(n, " ".join([f"w{k}" for k in range(n)] + passage + [f"v{k}" for k in range(40_000)]))
+            for n in (0, 1, 243, 244, 250, 255, 256, 257, 511, 512, 5000)]
+    frames = (spark.createDataFrame(docs, "doc_id int, text string"),
+              spark.createDataFrame([(1, " ".join(passage))], "item_id int, text string"))
+    began = time.monotonic()
+    found = find_contamination(*frames).collect()
+    assert sorted((r["doc_id"], r["matched_words"], r["position"]) for r in found) == [(n, 13, n) for n, _ in docs]
+    assert time.monotonic() - began < 60
+
+
 def test_every_allowed_way_to_replace_words_leaves_a_seed():
     for size in range(1, 21):
         replaced = size - math.ceil(0.8 * size)
