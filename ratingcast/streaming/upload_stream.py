@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingcast.session import earlier_batches
+from ratingcast.session import earlier_batches, stored
 from ratingcast.sources import uploads as U
 
 
@@ -27,7 +27,9 @@ def _ingest(batch: DataFrame, batch_id: int, root: str) -> None:
     digest = F.concat_ws(":", F.sha2(F.col("content"), 256),
                          F.octet_length("content").cast("string"))
     files = batch.select("upload_id", "uploaded_at", "content", digest.alias("digest"))
-    parsed = U.parse_files(files)
+    # Parsing is slow while the bytes are few, so the files of a batch are dealt to all cores and parsed once.
+    parts = spark.sparkContext.defaultParallelism * 4
+    parsed = stored(U.parse_files(files.repartition(parts, "upload_id")), "parsed-uploads")
     _write(U.rating_rows(parsed), f"{root}/rows", batch_id)
     seen_now = files.select("digest", "upload_id", "uploaded_at")
     pool = earlier_batches(spark, f"{root}/digests", batch_id, seen_now.schema).unionByName(seen_now)

@@ -8,8 +8,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratingcast.plans import upload_jobs as UJ
+from ratingcast.sources import uploads as U
 
 REQUIRED = ("fecha_enc_vent", "score", "canal_venta")
 NA = {"", "NA", "N/A", "NULL", "None", "nan", "NaN"}
@@ -143,3 +145,21 @@ def test_upload_jobs_write_their_tables(spark, sf001, tmp_path):
     want = series.build_series(prepare.clean(rows), (), "weekly")
     assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
     assert spark.read.parquet(f"{tmp_path}/series/clean_rows").count() == prepare.clean(rows).count()
+
+
+def test_arriving_uploads_are_parsed_once_and_in_parallel(spark, tmp_path, monkeypatch):
+    from ratingcast.streaming import upload_stream
+    parse, parts = U.parse_files, []
+
+    def counted(files):
+        parts.append(files.rdd.getNumPartitions())
+        return parse(files)
+
+    monkeypatch.setattr(U, "parse_files", counted)
+    # Made-up uploads that arrive in one partition.
+    content = b"fecha_enc_vent,score,canal_venta\n2024-01-02,7,WA\n"
+    batch = spark.range(20).selectExpr("id as upload_id", "timestamp_ntz'2024-01-03' as uploaded_at") \
+        .withColumn("content", F.lit(bytearray(content))).coalesce(1)
+    upload_stream._ingest(batch, 0, str(tmp_path))
+    assert len(parts) == 1 and parts[0] >= spark.sparkContext.defaultParallelism
+    assert upload_stream.rows(spark, str(tmp_path)).count() == 20
