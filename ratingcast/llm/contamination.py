@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Most different masks for passages of one length; more masks could hash more words each.
 MOST_MASKS = 6
 BROADCAST_SEEDS = 200_000
+#: Most 64-bit words of flags that tell for a larger benchmark whether a seed may be one of its own, as a power of 2.
+FLAG_WORDS_BITS = 20
 #: Words of a document that are looked at together.
 PART_WORDS = 256
 
@@ -60,6 +62,29 @@ def _overlapping_parts(words: Column, reach: int) -> Column:
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(PART_WORDS)), part))
 
 
+def _flags(seed: Column) -> tuple[Column, Column]:
+    """A seed's word of flags, and its three flags in that word."""
+    one = F.lit(1).cast("bigint")
+    low, middle, high = (F.call_function("shiftleft", one, F.shiftrightunsigned(seed, k).bitwiseAND(63).cast("int"))
+                         for k in (0, 6, 12))
+    return F.shiftrightunsigned(seed, 64 - FLAG_WORDS_BITS), low.bitwiseOR(middle).bitwiseOR(high)
+
+
+def positions_with_known_seeds(spread: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """The positions whose seed is probably in ``known``, with the words around them; none that is gets lost.
+
+    The flags of all known seeds are sent to all tasks.  They stay small however many seeds there are, and of the
+    other positions of the documents hardly any has its three flags set.
+    """
+    place, flags = _flags(F.col("_seed"))
+    sent = known.groupBy(place.alias("_flag_word")).agg(F.bit_or(flags).alias("_known_flags"))
+    begin = F.greatest(F.col("_at") - (window - 1), F.lit(0))
+    return spread.withColumn("_flag_word", place).join(F.broadcast(sent), "_flag_word") \
+        .where(F.col("_known_flags").bitwiseAND(flags) == flags) \
+        .select("_doc", "_seed", (F.col("_from") + begin).alias("_from"), (F.col("_at") - begin).alias("_at"),
+                F.slice("_words", begin + 1, 2 * window - 1).alias("_words"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
                        agreement: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -75,14 +100,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     * Rows without an id are left out; repeated rows count once.
 
     The seeds of a usual benchmark are few, so they are counted and sent to all tasks, where the documents
-    stream past.  Those of a larger one are joined by shuffling seed hashes, and only parts of documents with a
-    hit are fetched again to compare words.  Documents are cut into parts that overlap by a window, so what is
-    kept for a position does not grow with the length of its text.
+    stream past.  Those of a larger one are joined by shuffling, but only with positions that probably have such
+    a seed.  Items with the same words are compared once.  Documents are cut into parts that overlap by a window,
+    so what is kept for a position does not grow with the length of its text.
     """
-    items = benchmark.where(F.col(item_column).isNotNull()).select(
-        F.col(item_column).alias("_item"), word_hashes(F.col(item_text_column)).alias("_item_words")).distinct()
+    named = benchmark.where(F.col(item_column).isNotNull()).select(
+        F.col(item_column).alias("_item"), word_hashes(F.col(item_text_column)).alias("_item_words")) \
+        .withColumn("_same", F.xxhash64("_item_words"))
     size = F.least(F.size("_item_words"), F.lit(window))
-    items = items.where(F.size("_item_words") >= max(least_words, 1)).withColumn("_size", size)
+    items = named.where(F.size("_item_words") >= max(least_words, 1)).groupBy("_same") \
+        .agg(F.first("_item_words").alias("_item_words")).withColumn("_size", size)
     seeds = {n: seed_masks(n, n - min(n, max(1, math.ceil(agreement * n))))
              for n in [row[0] for row in items.select("_size").distinct().collect()] or [window]}
     start = F.col("_start")
@@ -90,7 +117,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         F.struct(seed_hash("_item_words", start + offset, mask).alias("_seed"), F.lit(-offset).alias("_shift"))
         for offset, mask in found])) for n, found in seeds.items()])
     known = items.withColumn("_start", F.explode(F.sequence(F.lit(0), F.size("_item_words") - F.col("_size")))) \
-        .select("_item", F.slice("_item_words", start + 1, F.col("_size")).alias("_expected"), F.inline(of_window)) \
+        .select("_same", F.slice("_item_words", start + 1, F.col("_size")).alias("_expected"), F.inline(of_window)) \
         .distinct()
 
     source = docs.where(F.col(id_column).isNotNull()).select(
@@ -103,15 +130,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     if known.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         hits = spread.join(F.broadcast(known), "_seed")
     else:
-        found = spread.select("_doc", "_from", "_at", "_seed").join(known, "_seed").drop("_seed")
-        hits = found.join(parts, ["_doc", "_from"])
+        # Spark takes the exploded windows for as small as the items and would send them all to every task.
+        hits = positions_with_known_seeds(spread, known, window).join(known.hint("merge"), "_seed")
     first = F.col("_at") + F.col("_shift")
     agreed = F.size(F.filter(F.sequence(F.lit(0), F.size("_expected") - 1), lambda k:
                              F.get("_words", F.col("_first") + k) == F.get("_expected", k)))
     enough = F.col("_agreed") >= agreement * F.col("_size")
-    return hits.select("_doc", "_item", "_from", "_words", "_expected", first.alias("_first")) \
-        .select("_doc", "_item", (F.col("_from") + F.col("_first")).alias("_place"), F.size("_expected").alias("_size"), agreed.alias("_agreed")) \
+    pairs = hits.select("_doc", "_same", "_from", "_words", "_expected", first.alias("_first")) \
+        .select("_doc", "_same", (F.col("_from") + F.col("_first")).alias("_place"), F.size("_expected").alias("_size"), agreed.alias("_agreed")) \
+        .where(enough).groupBy("_doc", "_same").agg(
+            F.max("_agreed").alias("_agreed"), F.min(F.greatest("_place", F.lit(0))).alias("_place"))
+    return pairs.join(named.select("_item", "_same").distinct(), "_same") \
         .groupBy(F.col("_doc").alias(id_column), F.col("_item").alias(item_column)).agg(
-            F.max(F.when(enough, F.col("_agreed"))).alias("matched_words"),
-            F.min(F.when(enough, F.greatest("_place", F.lit(0)))).alias("position")) \
-        .where("matched_words is not null")
+            F.max("_agreed").alias("matched_words"), F.min("_place").alias("position"))

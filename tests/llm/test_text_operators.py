@@ -201,6 +201,18 @@ def test_contamination_keeps_only_a_part_of_a_long_text_per_position(spark, monk
     assert time.monotonic() - began < 60
 
 
+def test_windows_of_a_large_benchmark_are_not_sent_to_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ratingcast.llm.contamination.BROADCAST_SEEDS", 0)
+    rng = np.random.default_rng(12)
+    texts = [invented(rng, 40) for _ in range(30)]
+    # Made-up items: two share their words, and an id that is repeated has two texts.
+    items = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (4, invented(rng, 40))], "item_id int, text string")
+    found = find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_seed" in plan
+    assert sorted((r["doc_id"], r["item_id"], r["position"]) for r in found.collect()) == [(0, 1, 0), (0, 2, 0), (1, 3, 0), (2, 3, 0)]
+
+
 def test_every_allowed_way_to_replace_words_leaves_a_seed():
     for size in range(1, 21):
         replaced = size - math.ceil(0.8 * size)
