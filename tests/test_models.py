@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -151,3 +152,16 @@ def test_model_jobs_cover_every_store(spark, sf001):
     additive = J.additive_forecast_by_store(spark, sf001).collect()
     assert {r.store_id for r in additive} == {r.store_id for r in accuracy}
     assert {r.status for r in additive} == {"ok"} and len(additive) == 12 * len(accuracy)
+
+
+def test_shocks_equal_a_loop_over_rows_and_are_faster():
+    rows = np.random.default_rng(6).normal(0, 1, (100_000, 6))
+    began = time.monotonic()
+    want = rows.copy()
+    for t in range(1, len(want)):
+        want[t] -= 0.6 * want[t - 1]
+    loop = time.monotonic() - began
+    began = time.monotonic()
+    found = M._shocks(rows, np.zeros(0), np.array([0.6]))
+    assert time.monotonic() - began < 0.7 * loop
+    assert np.array_equal(found, want) and np.array_equal(M._shocks(rows[:, 0], np.zeros(0), np.array([0.6])), want[:, 0])
