@@ -12,11 +12,12 @@ from __future__ import annotations
 import html
 import json
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ CONSTANT_SHARE = 0.8
 COPY_SHARE = 0.8
 #: Blocks that are nested deeper are no nodes of their own; their text belongs to the block around them.
 DEEPEST = 150
-#: Most pairs of lines in two subtrees that are matched in every possible way.
-MATCHED_PAIRS = 250_000
+#: Pairs of lines in two subtrees up to which parts are compared one by one; beyond, one is compared with all at once.
+PAIRS_ONE_BY_ONE = 250_000
+#: Numbers of matched lines that are kept for later rows of the table.
+CACHED_COUNTS = 10_000_000
+#: Lines that may stay without a match at first; more are allowed as needed.
+FIRST_MISSED = 64
 LAYOUT_DEPTH = 4
 BROADCAST_BYTES = 16_000_000
 
@@ -247,7 +252,7 @@ def equal_lines(a: Node, b: Node) -> list[tuple[Line, Line]]:
 
 
 def match_parts(a: Branch | Line, b: Branch | Line) -> list[tuple[Line, Line]]:
-    """The matched lines of two parts; parts with very many lines are first cut at what only one place of both has."""
+    """The matched lines of two parts, as many as can be."""
     if isinstance(a, Line) or isinstance(b, Line):
         return [(a, b)] if isinstance(a, Line) and isinstance(b, Line) and a.text == b.text else []
     if a.tag != b.tag:
@@ -266,18 +271,14 @@ def _match_lists(xs: list, ys: list) -> list[tuple[Line, Line]]:
         last += 1
     middle_x, middle_y = xs[first:len(xs) - last], ys[first:len(ys) - last]
     same = [*zip(xs[:first], ys[:first], strict=True), *zip(xs[len(xs) - last:], ys[len(ys) - last:], strict=True)]
+    if len(middle_x) == len(middle_y) == 1:
+        same += zip(middle_x, middle_y, strict=True)
+        middle_x = []
     pairs = [pair for x, y in same for pair in match_parts(x, y)]
     if not middle_x or not middle_y:
         return pairs
-    if sum(map(_size, middle_x)) * sum(map(_size, middle_y)) <= MATCHED_PAIRS:
-        return pairs + _best_match(middle_x, middle_y)
-    cuts = _anchors(middle_x, middle_y)
-    if not cuts:  # nothing tells the places apart, so they are taken one by one
-        return pairs + [pair for x, y in zip(middle_x, middle_y, strict=False) for pair in match_parts(x, y)]
-    for (i, j), (k, l) in zip([(-1, -1), *cuts], [*cuts, (len(middle_x), len(middle_y))], strict=True):
-        pairs += _match_lists(middle_x[i + 1:k], middle_y[j + 1:l])
-        pairs += match_parts(middle_x[k], middle_y[l]) if k < len(middle_x) else []
-    return pairs
+    few = sum(map(_size, middle_x)) * sum(map(_size, middle_y)) <= PAIRS_ONE_BY_ONE
+    return pairs + (_best_match if few else _best_long_match)(middle_x, middle_y)
 
 
 def _best_match(xs: list, ys: list) -> list[tuple[Line, Line]]:
@@ -300,22 +301,93 @@ def _best_match(xs: list, ys: list) -> list[tuple[Line, Line]]:
     return pairs
 
 
-def _anchors(xs: list, ys: list) -> list[tuple[int, int]]:
-    """The longest run, in order, of parts that are equal and occur once on either side."""
-    times_x, times_y = Counter(map(_key, xs)), Counter(map(_key, ys))
-    place = {_key(y): j for j, y in enumerate(ys)}
-    ends, links, where = [], {}, []
-    for i, x in enumerate(xs):
-        key = _key(x)
-        if times_x[key] == times_y[key] == 1:
-            at = bisect_left(ends, place[key])
-            links[i] = where[at - 1] if at else None
-            ends[at:at + 1], where[at:at + 1] = [place[key]], [i]
-    run, i = [], where[-1] if where else None
-    while i is not None:
-        run.append((i, place[_key(xs[i])]))
-        i = links[i]
-    return run[::-1]
+class Shelf:
+    """Parts of blocks side by side, so that a part of another page is compared with all of them at once."""
+
+    def __init__(self, parts: list[Branch | Line]):
+        self.marks = np.array([_mark(p) for p in parts], dtype=np.int64)
+        inside = [p.parts if isinstance(p, Branch) else [] for p in parts]
+        sizes = np.array([len(i) for i in inside])
+        self.edges = np.append(0, np.cumsum(sizes))
+        self.owner = np.repeat(np.arange(len(parts)), sizes)
+        self.follows = np.diff(self.owner, prepend=-1) == 0
+        self.inner = Shelf([p for i in inside for p in i]) if self.edges[-1] else None
+
+    def matches(self, part: Branch | Line, begin: int, end: int) -> np.ndarray:
+        """How many lines of ``part`` match those of each part from ``begin`` to ``end``."""
+        same = self.marks[begin:end] == _mark(part)
+        found = same.astype(np.int32)
+        if isinstance(part, Line) or not same.any():
+            return found
+        left, right = self.edges[begin], self.edges[end]
+        # One table row for all blocks: each block's counts begin above the highest ones of the block before.
+        base = self.owner[left:right] * (part.size + 1)
+        row = base
+        for own in part.parts:
+            matched = self.inner.matches(own, left, right)
+            if matched.any():
+                before = base if row is base else np.where(self.follows[left:right], np.append(0, row[:-1]), base)
+                row = np.maximum.accumulate(np.maximum(row, before + matched))
+        last = self.edges[begin + 1:end + 1][same] - left - 1
+        found[same] = row[last] - base[last]
+        return found
+
+
+def _mark(part: Branch | Line) -> int:
+    return hash((part.tag,)) if isinstance(part, Branch) else hash(part.text)
+
+
+def _best_long_match(xs: list, ys: list) -> list[tuple[Line, Line]]:
+    """The very pairs that ``_best_match`` finds, in less time and memory if there are many parts.
+
+    A table holds the most lines that the first parts of both lists can match.  Only a band of it is filled: where one
+    list is further on than the other by too many lines, too few are left to reach ``aim``.  If the best match
+    doesn't reach it either, the band is widened.  Of the rows only some are kept, and those between filled again on the way back.
+    """
+    shelf = Shelf(ys)
+    parts = {_key(x): x for x in xs}
+    few = len(parts) * len(ys) <= CACHED_COUNTS
+    passed_x, passed_y = (np.append(0, np.cumsum([_size(p) for p in side])) for side in (xs, ys))
+    all_x, all_y = int(passed_x[-1]), int(passed_y[-1])
+
+    def fill(row: np.ndarray, begin: int, end: int, step: int) -> list[np.ndarray]:
+        """Every ``step``-th row of the table from ``begin`` on, and the row ``end``."""
+        rows = []
+        for i in range(begin, end):
+            if (i - begin) % step == 0:
+                rows.append(row.copy())
+            a, b = int(low[i + 1]), int(high[i + 1])
+            matched = everywhere(_key(xs[i]))[a - 1:b - 1] if few else nearby(_key(xs[i]), a - 1, b - 1)
+            np.maximum(row[a:b], row[a - 1:b - 1] + matched, out=row[a:b])
+            np.maximum.accumulate(row[a - 1:b], out=row[a - 1:b])
+        return [*rows, row]
+
+    everywhere = lru_cache(maxsize=None)(lambda key: shelf.matches(parts[key], 0, len(ys)))
+    step = isqrt(len(xs)) + 1
+    missed = FIRST_MISSED
+    while True:
+        aim = max(min(all_x, all_y) - missed, 0)
+        low = np.maximum(np.searchsorted(passed_y, passed_x - (all_x - aim)), 1)
+        high = np.searchsorted(passed_y, passed_x + (all_y - aim), side="right")
+        nearby = lru_cache(maxsize=CACHED_COUNTS // int((high - low).max()))(lambda key, a, b: shelf.matches(parts[key], a, b))
+        kept = fill(np.zeros(len(ys) + 1, dtype=np.int32), 0, len(xs), step)
+        if kept[-1][-1] >= aim:
+            break
+        missed = min(16 * missed, min(all_x, all_y) - int(kept[-1][-1]))
+    pairs, i, j = [], len(xs), len(ys)
+    for block in range(len(kept) - 2, -1, -1):
+        begin = block * step
+        rows = fill(kept[block], begin, i, 1) if j else []
+        while i > begin and j:
+            row, above = rows[i - begin], rows[i - begin - 1]
+            if row[j] == above[j]:
+                i -= 1
+            elif row[j] == row[j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs += match_parts(xs[i], ys[j])
+    return pairs
 
 
 def layout(source: str | None) -> str:

@@ -267,6 +267,27 @@ def test_tree_matching_equals_brute_force():
         assert len(pairs) == brute_match(a, b) and all(x.text == y.text for x, y in pairs)
 
 
+def test_long_pages_match_as_many_lines_as_short_ones(monkeypatch):
+    rng = np.random.default_rng(5)
+
+    def page():
+        rows = ["<ul>" + "".join(f"<li>{x}" for x in rng.choice(list("abcdef"), rng.integers(1, 4))) + "</ul>" for _ in range(300)]
+        return page_text.parse("".join(rows))
+
+    def spec(node):
+        return [node.tag, *[p.text if isinstance(p, page_text.Line) else spec(p) for p in node.parts]]
+
+    a, b = page(), page()
+    assert len(page_text.equal_lines(a, b)) == brute_match(spec(a), spec(b))
+    short = page_text.parse("<ul><li>a<li>b<li>a</ul><p>b<p>a<ul><li>c<li>a</ul>"), page_text.parse("<ul><li>b<li>c</ul><p>a<p>b<ul><li>a</ul><p>c")
+    for x, y in [short, short[::-1]]:
+        one_by_one = page_text.equal_lines(x, y)
+        with monkeypatch.context() as patched:
+            patched.setattr(page_text, "PAIRS_ONE_BY_ONE", 0)
+            at_once = page_text.equal_lines(x, y)
+        assert at_once == one_by_one
+
+
 def test_long_tables_are_aligned_quickly():
     import time
     rng = np.random.default_rng(3)
