@@ -2,9 +2,10 @@
 
 A word's embedding is the sum of the table rows of its hash and of the hashes of its first four
 and five letters, which its inflected forms share.  Filters over one, two and three words slide
-along the text, each keeps its highest response, and a logistic layer joins them.  The network is
-trained in NumPy on a bounded sample of labelled texts.  Its threshold is set for each language,
-as identified from the text itself.
+along the text, each keeps its highest response, and a logistic layer joins them.  All labelled
+texts train the network: they are dealt into shards, every shard improves its own copy, and the
+copies are averaged after each epoch.  The threshold is set for each language, as identified from
+the text itself.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingcast.llm.frames import hashed_share
 from ratingcast.llm.language import LanguageModel
 from ratingcast.llm.text_arrays import pieces, span_hashes, words
+from ratingcast.session import stored
 
 HASH_BITS = 22
 STEMS = (4, 5)
 DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
+#: Words of a text that are looked at together in training.
+WORDS_AT_ONCE = 100_000
+#: Steps that raw scores of one point are counted in to find the thresholds.
+STEPS = 200
 
 
 def word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,69 +114,86 @@ class ToxicityModel:
         limit = np.array([self.thresholds.get(x, self.threshold) for x in languages])
         return 1 / (1 + np.exp(-np.clip(self.steepness * (raw - limit), -30, 30)))
 
-
-def fit_filters(texts: list[np.ndarray], toxic: np.ndarray, epochs: int, least_texts: int = 2, seed: int = 11
-                ) -> ToxicityModel:
-    """Train the network by stochastic gradient descent.
-
-    ``texts`` has the word buckets of each text.  Buckets met in fewer than ``least_texts`` texts stay
-    unknown.  One embedding dimension starts as the log-odds of toxicity given the bucket, which saves
-    the search for the few words that matter.
+    def parameters(self) -> np.ndarray:
+        """All trained values in rows of ``DIMENSIONS``, the embeddings first."""
+        others = np.concatenate([*[kernel.ravel() for kernel in self.filters], self.output, np.full(DIMENSIONS, self.bias)])
+        return np.vstack([self.table, others.reshape(-1, DIMENSIONS)])
+
+    def with_parameters(self, values: np.ndarray) -> ToxicityModel:
+        """A copy of the model with these trained values."""
+        size = DIMENSIONS * FILTERS
+        others = values[len(self.table):].ravel()
+        *kernels, rest = np.split(others, np.cumsum(WIDTHS) * size)
+        filters = [kernel.reshape(-1, DIMENSIONS, FILTERS).copy() for kernel in kernels]
+        return ToxicityModel(self.buckets, values[:len(self.table)].copy(), filters, rest[:-DIMENSIONS].copy(), float(rest[-1]))
+
+    def peaks(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Highest response of each filter in one text, and the words where they are."""
+        best, place = np.full(FILTERS * len(WIDTHS), -np.inf), np.zeros(FILTERS * len(WIDTHS), dtype=np.int64)
+        for at in range(0, len(rows), WORDS_AT_ONCE):
+            _, responses = self.pooled(rows[at:at + WORDS_AT_ONCE + max(WIDTHS) - 1], np.array([0]))
+            found = np.concatenate([r[:WORDS_AT_ONCE].argmax(axis=0) for r in responses])
+            high = np.concatenate([r[f, np.arange(FILTERS)] for r, f in zip(responses, np.split(found, len(WIDTHS)), strict=True)])
+            place = np.where(high > best, at + found, place)
+            best = np.maximum(best, high)
+        return best, place
+
+    def learn(self, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, rate: float) -> None:
+        """One step of gradient descent on texts that are given as the table rows of their words."""
+        peaks = [self.peaks(rows) for rows in texts]
+        hidden = np.tanh(np.array([best for best, _ in peaks]))
+        chance = 1 / (1 + np.exp(-np.clip(hidden @ self.output + self.bias, -30, 30)))
+        error = (chance - toxic) * weight / len(texts)
+        back = error[:, None] * self.output * (1 - hidden ** 2)
+        self.output -= rate * hidden.T @ error
+        self.bias -= rate * error.sum()
+        size = np.array([len(rows) for rows in texts])[:, None]
+        for number, kernel in enumerate(self.filters):
+            own = slice(number * FILTERS, (number + 1) * FILTERS)
+            peak, slope, old = np.array([place[own] for _, place in peaks]), back[:, own], kernel.copy()
+            for k in range(len(kernel)):
+                text, column = np.nonzero(peak + k < size)
+                used = np.array([texts[t][peak[t, c] + k] for t, c in zip(text, column, strict=True)], dtype=np.int64).reshape(-1, 1 + len(STEMS))
+                step = rate * slope[text, column][:, None]
+                np.subtract.at(kernel[k].T, column, step * self.table[used].sum(axis=1))
+                np.subtract.at(self.table, used, (step * old[k].T[column])[:, None, :])
+        self.table[0] = 0
+
+
+def text_buckets(texts) -> list[np.ndarray]:
+    """The hash buckets of each whole text's words."""
+    found = [[np.empty((0, 1 + len(STEMS)), dtype=np.int32)] for _ in texts]
+    for rows, part in pieces(texts):
+        buckets, owner = word_buckets(part)
+        edges = np.searchsorted(owner, np.arange(len(rows) + 1))
+        for row, a, b in zip(rows, edges[:-1], edges[1:], strict=True):
+            found[row].append(buckets[a:b])
+    return [np.concatenate(f) for f in found]
+
+
+def new_model(buckets: np.ndarray, hits: np.ndarray, texts: np.ndarray, seed: int = 11) -> ToxicityModel:
+    """An untrained network for buckets that occur in ``hits`` of all ``texts``, each counted for other and toxic texts.
+
+    One embedding dimension starts as the log-odds of toxicity given the bucket, which saves the search
+    for the few words that matter.
     """
     rng = np.random.default_rng(seed)
-    present = [np.unique(t) for t in texts]
-    buckets, times = np.unique(np.concatenate(present), return_counts=True)
-    buckets = buckets[times >= least_texts]
-    hits = np.zeros((2, len(buckets)))
-    for found, label in zip(present, toxic, strict=True):
-        hits[int(label), np.searchsorted(buckets, np.intersect1d(found, buckets, assume_unique=True))] += 1
-    odds = np.log((hits[1] + 0.2) / (toxic.sum() + 0.4)) - np.log((hits[0] + 0.2) / ((~toxic).sum() + 0.4))
-    table = rng.normal(0, 0.05, (len(buckets) + 1, DIMENSIONS))
+    odds = np.log((hits[1] + 0.2) / (texts[1] + 0.4)) - np.log((hits[0] + 0.2) / (texts[0] + 0.4))
+    table = rng.normal(0, 0.05, (len(buckets) + 1, DIMENSIONS)).astype(np.float32)
     table[1:, 0] = odds / 4
     table[0] = 0
-    filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)) for w in WIDTHS]
+    filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for kernel in filters:
         kernel[:, 0, :] += 0.5 / len(kernel)
-    model = ToxicityModel(buckets, table, filters, np.full(FILTERS * len(WIDTHS), 0.2), -1.0)
-    rows = [model.rows(t) for t in texts]
-    weight = np.where(toxic, len(toxic) / (2 * max(toxic.sum(), 1)), len(toxic) / (2 * max((~toxic).sum(), 1)))
-    for epoch in range(epochs):
-        rate = 0.1 * (1 - epoch / epochs)
-        order = rng.permutation(len(texts))
-        for at in range(0, len(order), 32):
-            batch = order[at:at + 32]
-            joined = np.concatenate([rows[i] for i in batch])
-            sizes = np.array([len(rows[i]) for i in batch])
-            starts = np.cumsum(sizes) - sizes
-            best, responses = model.pooled(joined, starts)
-            hidden = np.tanh(best)
-            chance = 1 / (1 + np.exp(-np.clip(hidden @ model.output + model.bias, -30, 30)))
-            error = (chance - toxic[batch]) * weight[batch] / len(batch)
-            back = error[:, None] * model.output * (1 - hidden ** 2)
-            model.output -= rate * hidden.T @ error
-            model.bias -= rate * error.sum()
-            for number, (kernel, response) in enumerate(zip(model.filters, responses, strict=True)):
-                for i, (start, size) in enumerate(zip(starts, sizes, strict=True)):
-                    peak = start + response[start:start + size].argmax(axis=0)
-                    slope = back[i, number * FILTERS:(number + 1) * FILTERS]
-                    for k in range(len(kernel)):
-                        ok = peak + k < start + size
-                        used = joined[peak[ok] + k]
-                        word = model.table[used].sum(axis=1)
-                        change = slope[ok, None] * kernel[k][:, ok].T
-                        kernel[k][:, ok] -= rate * (slope[ok, None] * word).T
-                        np.add.at(model.table, used, -rate * change[:, None, :])
-            model.table[0] = 0
-    model.table = model.table.astype(np.float32)
-    model.filters = [kernel.astype(np.float32) for kernel in model.filters]
-    return model
+    return ToxicityModel(buckets, table, filters, np.full(FILTERS * len(WIDTHS), 0.2, dtype=np.float32), -1.0)
 
 
-def best_threshold(raw: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap that separates toxic from other texts with the fewest errors."""
-    order = np.argsort(raw)
-    raw, toxic = raw[order], toxic[order]
-    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(~toxic[::-1])[::-1], 0)
+def best_threshold(raw: np.ndarray, other: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the gap that separates toxic from other texts with the fewest errors.
+
+    ``other`` and ``toxic`` count the texts at each of the ascending scores ``raw``.
+    """
+    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(other[::-1])[::-1], 0)
     edges = np.concatenate([[raw[0] - 1], raw, [raw[-1] + 1]])
     gaps = np.where(errors == errors.min(), edges[1:] - edges[:-1], -1)
     widest = int(gaps.argmax())
@@ -180,63 +202,111 @@ def best_threshold(raw: np.ndarray, toxic: np.ndarray) -> float:
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, language: LanguageModel | None,
                          id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                         per_class: int = 1500, longest: int = 1_000_000, most_chars: int = 40_000_000,
-                         epochs: int = 6) -> ToxicityModel | None:
-    """Learn toxicity from the labelled rows for which ``training`` holds.
-
-    The sample has about ``per_class`` toxic and twice as many other texts, chosen by a hash of the id,
-    each of ``longest`` characters at most; fewer if they would have more than about ``most_chars`` together.  A quarter is held back to set the thresholds: one for all
-    texts, and one for each language, which moves away from the common one as its toxic examples grow
-    in number.  Returns None if one of the classes is missing.
+                         shard_texts: int = 4500, least_texts: int = 2, epochs: int = 6) -> ToxicityModel | None:
+    """Learn toxicity from all labelled rows for which ``training`` holds.
+
+    They are dealt into shards of about ``shard_texts`` texts by a hash of the id.  Three quarters of each shard
+    train the network; words met in fewer than ``least_texts`` texts stay unknown.  The last quarter sets the
+    thresholds: one for all texts, and one for each language, which moves away from the common one as its toxic
+    examples grow in number.  Returns None if one of the classes is missing.
+
+    The driver receives values per hash bucket and counts per score, whose number doesn't grow with the texts.
     """
     marked = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1)) \
-        .select(id_column, F.col(label_column).cast("int").alias("_toxic")).where(training)
-    counts = {r["_toxic"]: r["count"] for r in marked.groupBy("_toxic").count().collect()}
-    if len(counts) < 2:
+        .select(id_column, F.col(label_column).cast("int").alias("toxic")).where(training)
+    shards = marked.count() // shard_texts + 1
+    # Both sides are dealt into shards by id before the join, so texts are moved once; ids number the rows of each shard.
+    known = docs.where(F.col(text_column).rlike(r"[\p{L}\p{N}]")).select(id_column, F.col(text_column).alias("text")) \
+        .repartition(shards, id_column).join(marked.repartition(shards, id_column), id_column) \
+        .sortWithinPartitions(F.xxhash64(F.lit("order"), id_column), "text") \
+        .select("toxic", "text", F.monotonically_increasing_id().alias("place"))
+    known = stored(known, "labelled-texts").select(
+        "toxic", "text", F.shiftright("place", 33).alias("shard"), (F.col("place") % 4 == 3).alias("held"))
+    sizes = {(r["held"], r["toxic"]): r["count"] for r in known.groupBy("held", "toxic").count().collect()}
+    texts = np.array([sizes.get((False, label), 0) for label in (0, 1)])
+    if not texts.all():
         return None
-    share = F.when(F.col("_toxic") == 1, per_class / counts[1]).otherwise(2 * per_class / counts[0])
+    fitting = known.where("not held")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hits = np.zeros((2, 1 << HASH_BITS), dtype=np.int64)
+        for batch in batches:
+            for toxic, buckets in zip(batch["toxic"], text_buckets(batch["text"]), strict=True):
+                hits[toxic, np.unique(buckets)] += 1
+        met = np.flatnonzero(hits.any(axis=0))
+        yield pd.DataFrame({"bucket": met, "other": hits[0, met], "toxic": hits[1, met]})
+
+    met = fitting.select("toxic", "text").mapInPandas(count, "bucket int, other bigint, toxic bigint").groupBy("bucket") \
+        .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("other") + F.col("toxic") >= least_texts) \
+        .toArrow().sort_by("bucket")
+    buckets, *hits = (met[name].to_numpy() for name in ("bucket", "other", "toxic"))
+    model = new_model(buckets, np.array(hits), texts)
+    for epoch in range(epochs):
+        model = _averaged(fitting, model, texts.sum() / (2 * texts), 0.1 * (1 - epoch / epochs), epoch)
+    held = all(sizes.get((True, label)) for label in (0, 1))
+    _set_thresholds(known.where("held") if held else fitting, model, language)
+    return model
+
 
-    @F.pandas_udf("words binary, lang string")
-    def prepared(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _averaged(fitting: DataFrame, model: ToxicityModel, weights: np.ndarray, rate: float, epoch: int) -> ToxicityModel:
+    """The model after every shard has trained a copy of it; each value is averaged over the shards that changed it."""
+    shared = fitting.sparkSession.sparkContext.broadcast(model)
+    columns = [f"v{k}" for k in range(DIMENSIONS)]
+
+    def changes(copy: ToxicityModel) -> pd.DataFrame:
+        moved = copy.parameters() - shared.value.parameters()
+        rows = np.flatnonzero(moved.any(axis=1))
+        return pd.DataFrame(moved[rows], columns=columns).assign(row=rows)[["row", *columns]]
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, copy = None, None
+        for batch in batches:
+            for shard, part in batch.groupby("shard"):
+                if shard != now:
+                    if copy:
+                        yield changes(copy)
+                    now, copy = shard, shared.value.with_parameters(shared.value.parameters())
+                order = np.random.default_rng([epoch, shard]).permutation(len(part))
+                for at in range(0, len(order), 32):
+                    some = part.iloc[order[at:at + 32]]
+                    rows = [copy.rows(b) for b in text_buckets(some["text"])]
+                    full = np.array([len(r) > 0 for r in rows])
+                    toxic = some["toxic"].to_numpy()[full]
+                    if len(toxic):
+                        copy.learn([r for r in rows if len(r)], toxic, weights[toxic], rate)
+        if copy:
+            yield changes(copy)
+
+    moved = fitting.select("shard", "toxic", "text").mapInPandas(train, ", ".join(["row int", *[f"{c} float" for c in columns]])) \
+        .groupBy("row").agg(*[F.avg(c).alias(c) for c in columns]).toArrow()
+    values = model.parameters()
+    values[moved["row"].to_numpy()] += np.column_stack([moved[c].to_numpy() for c in columns])
+    shared.unpersist()
+    return model.with_parameters(values)
+
+
+def _set_thresholds(checked: DataFrame, model: ToxicityModel, language: LanguageModel | None) -> None:
+    """Set the model's thresholds and steepness by its scores of labelled texts."""
+    shared = checked.sparkSession.sparkContext.broadcast((model, language))
+
+    @F.pandas_udf("lang string, level int")
+    def levels(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        network, spoken = shared.value
         for texts in batches:
-            found = [[] for _ in texts]
-            for rows, part in pieces(texts):
-                buckets, owner = word_buckets(part)
-                edges = np.searchsorted(owner, np.arange(len(rows) + 1))
-                for row, a, b in zip(rows, edges[:-1], edges[1:], strict=True):
-                    found[row].append(buckets[a:b].tobytes())
-            yield pd.DataFrame({"words": [b"".join(f) for f in found], "lang": _languages(language, texts)})
-
-    picked = marked.where(hashed_share(F.col(id_column), share))
-    short = docs.where(F.length(text_column) <= longest).select(id_column, text_column)
-    chars = short.join(F.broadcast(picked), id_column).agg(F.sum(F.length(text_column))).first()[0] or 0
-    if chars > most_chars:
-        picked = marked.where(hashed_share(F.col(id_column), share * (most_chars / chars)))
-    sample = short.join(F.broadcast(picked), id_column) \
-        .select(F.xxhash64(F.lit("order"), id_column).alias("place"), "_toxic", prepared(text_column).alias("text")) \
-        .collect()
-    sample = sorted((r for r in sample if r["text"]["words"]), key=lambda r: r["place"])
-    texts = [np.frombuffer(r["text"]["words"], dtype=np.int32).reshape(-1, 1 + len(STEMS)) for r in sample]
-    toxic = np.array([r["_toxic"] == 1 for r in sample], dtype=bool)
-    held = np.arange(len(sample)) % 4 == 3
-    if not toxic[~held].any() or toxic[~held].all():
-        return None
-    model = fit_filters([t for t, h in zip(texts, held, strict=True) if not h], toxic[~held], epochs)
-    checked = held if toxic[held].any() and not toxic[held].all() else ~held
-    raw = np.array([float(np.tanh(model.pooled(model.rows(texts[i]), np.array([0]))[0][0]) @ model.output)
-                    + model.bias for i in np.flatnonzero(checked)])
-    toxic = toxic[checked]
-    spoken = np.array([r["text"]["lang"] for r, c in zip(sample, checked, strict=True) if c])
-    model.threshold = best_threshold(raw, toxic)
-    gap = np.median(raw[toxic]) - np.median(raw[~toxic])
-    model.steepness = float(8 / max(gap, 0.5))
-    for lang in np.unique(spoken):
-        own = spoken == lang
-        known = toxic[own].sum()
-        if known and (~toxic[own]).any():
-            limit = best_threshold(raw[own], toxic[own])
+            yield pd.DataFrame({"lang": _languages(spoken, texts), "level": np.round(network.raw_scores(texts) * STEPS).astype(int)})
+
+    counts = checked.select("toxic", levels("text").alias("found")).groupBy("found.lang", "found.level") \
+        .agg(F.count_if(F.col("toxic") == 0).alias("other"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow().to_pandas()
+    total = counts.groupby("level")[["other", "toxic"]].sum()
+    raw = total.index.to_numpy() / STEPS
+    model.threshold = best_threshold(raw, total["other"].to_numpy(), total["toxic"].to_numpy())
+    middle = {c: raw[np.searchsorted(total[c].cumsum(), total[c].sum() / 2)] for c in ("other", "toxic")}
+    model.steepness = float(8 / max(middle["toxic"] - middle["other"], 0.5))
+    for lang, own in counts.sort_values("level").groupby("lang"):
+        known = own["toxic"].sum()
+        if known and own["other"].any():
+            limit = best_threshold(own["level"].to_numpy() / STEPS, own["other"].to_numpy(), own["toxic"].to_numpy())
             model.thresholds[str(lang)] = float((known * limit + 20 * model.threshold) / (known + 20))
-    return model
 
 
 def _languages(language: LanguageModel | None, texts) -> list[str]:

@@ -18,7 +18,7 @@ from ratingcast.llm import page_text
 from ratingcast.llm.page_text import extract_text, main_text
 from ratingcast.llm.near_duplicates import shingle_sets
 from ratingcast.llm.quality import isotonic_steps, text_statistics, train_quality_model
-from ratingcast.llm.toxicity import score_toxicity, train_toxicity_model
+from ratingcast.llm.toxicity import score_toxicity, train_toxicity_model, word_buckets
 from ratingcast.llm.vector_search import TOP_VECTORS_SQL, nearest_vectors
 
 ODD_TEXTS = [None, "", "   ", "123 !!", "é" * 3, "word", "a " * 300_000]
@@ -69,8 +69,8 @@ def test_toxicity_of_odd_texts(spark, monkeypatch):
     assert train_toxicity_model(docs, labels.limit(0), F.lit(True), None) is None
     assert score_toxicity(docs, None, None).agg(F.max("toxicity")).first()[0] == 0
     model = train_toxicity_model(docs, labels, fold(F.col("doc_id"), 5) != 0, None)
-    few = train_toxicity_model(docs, labels, F.lit(True), None, most_chars=1500)
-    assert few is not None and few.table.shape[0] <= model.table.shape[0]
+    every = train_toxicity_model(docs, labels, F.lit(True), None, shard_texts=20)
+    assert every is not None and every.table.shape[0] >= model.table.shape[0]
     texts = [" ".join(f"made up text {k} vile fine words {k % 7}" for k in range(40))] * 2
     whole = model.raw_scores(texts)
     with monkeypatch.context() as patched:
@@ -81,6 +81,15 @@ def test_toxicity_of_odd_texts(spark, monkeypatch):
     assert all(found[500 + k] < 0.5 for k in range(len(ODD_TEXTS)))
 
 
+def test_every_labelled_text_trains_toxicity(spark):
+    rows = [(k, f"made up {'vile' if k % 2 else 'fine'} rare{k // 8}x", k % 2) for k in range(6000)]
+    rows[:4] = [(k, "made up vile words " * 60_000 + "verylast", 1) for k in range(4)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id int, text string")
+    model = train_toxicity_model(docs, spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id int, toxic int"), F.lit(True), None, epochs=1)
+    known = model.rows(word_buckets([f"rare{k}x" for k in range(1, 750)] + ["verylast"])[0])[:, 0] > 0
+    assert known[:-1].mean() > 0.99 and known[-1]
+
+
 def test_quality_of_held_out_documents(spark, sf1):
     labels = spark.read.parquet(f"{sf1}/labels.parquet")
     found = jobs.document_quality(spark, sf1).join(labels, "doc_id").where("held_out").toPandas()
