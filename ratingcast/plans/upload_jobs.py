upload_quality_summary: parse each uploaded file once

Symptom: upload_quality_summary took 39 s for 2,400 small files, nearly all of it CPU time of the tasks.
Evidence: Spark moved the filters on accepted files below the parsing, down to the scan. There the header, and with it the whole text, was parsed again for every data line, in both branches of the join; the two scanning stages used 163 s of CPU.
Fix: Store the parsed files in the work folder, as the ingest job does, and let both branches read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3356 -> 273 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 274 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 17375 -> 490 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.58 GB, longest task 1099 -> 22 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 2646 -> 215 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 205 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -37,7 +37,8 @@ def upload_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counters per accepted upload (zeros for an accepted file without data lines)."""
-    parsed = U.parse_files(read_uploads(spark, folder))
+    # Spark would move the filters on accepted files down to the scan and parse the files again there.
+    parsed = stored(U.parse_files(read_uploads(spark, folder)), "parsed-uploads")
     counters = P.quality_summary(U.rating_rows(parsed), ["upload_id"], n_columns=False)
     accepted = parsed.filter("accepted").select("upload_id")
     j = accepted.join(counters, "upload_id", "left")

@@ -104,6 +104,22 @@ def test_quality_summary_per_accepted_file(spark, folder):
         assert r.n_rows == audit[k].data_lines and r.n_columns == 3
 
 
+def _made_up_uploads(spark, folder):
+    """Made-up uploads: without data lines, with ids that are null or repeated, empty, without bytes, and rejected."""
+    head = b"fecha_enc_vent,score,canal_venta\n"
+    files = [(1, head), (2, head + b"2024-01-02,7,WA\n2024-01-02,7,WA\n,11,fax\n"), (2, head + b"2024-01-09,NA,\n"),
+             (None, head + b"2024-01-23,9,tel\n"), (3, b""), (4, None), (5, head + b"2024-01-01,8,WA,extra\n"), (6, b"score\n8\n")]
+    spark.createDataFrame(files, "upload_id bigint, content binary").write.parquet(f"{folder}/csv_uploads.parquet")
+    return str(folder)
+
+
+def test_quality_summary_parses_files_once(spark, tmp_path):
+    found = UJ.upload_quality_summary(spark, _made_up_uploads(spark, tmp_path))
+    assert not [name for name in found.inputFiles() if "csv_uploads" in name]
+    both = (2, 4, 3, 2, 1, 1, 1, 2)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 0, 3, 0, 0, 0, 0, 0), both, both, (None, 0, 3, 0, 0, 0, 0, 0)]
+
+
 def test_made_up_files(spark):
     # Made-up files: a Latin-1 file, a UTF-8 file, one missing two columns, one with an extra field.
     files = [
