upload_weekly_series: type uploaded rows once before cleaning

Symptom: upload_weekly_series took 43 s for 2,400 small files, nearly all of it in the stage that writes the clean rows.
Evidence: Cleaning tests each typed value several times. Spark moved these tests below the typing, so every test parsed the text again, and the filter on accepted files did the same with the files. That stage used 89 s of CPU.
Fix: Store the parsed files and the typed rows in the work folder; cleaning then compares stored values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1640 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.11 GB, longest task 236 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9664 -> 493 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.69 GB, longest task 1169 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1558 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.11 GB, longest task 213 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -54,7 +54,9 @@ def upload_weekly_series(spark: SparkSession, folder: str, output: str | None =
     folder.
     """
     output = output or work_folder(spark, "upload-series")
-    rows = U.rating_rows(U.parse_files(read_uploads(spark, folder)))
+    parsed = stored(U.parse_files(read_uploads(spark, folder)), "parsed-uploads")
+    # Cleaning tests each typed value several times; without this table every test would type the text again.
+    rows = stored(U.rating_rows(parsed), "typed-uploads")
     clean = written(prepare.clean(rows), f"{output}/clean_rows")
     return written(S.build_series(clean, (), "weekly"), f"{output}/weekly_series")
 

@@ -120,6 +120,23 @@ def test_quality_summary_parses_files_once(spark, tmp_path):
     assert sorted(map(tuple, found.collect()), key=str) == [(1, 0, 3, 0, 0, 0, 0, 0), both, both, (None, 0, 3, 0, 0, 0, 0, 0)]
 
 
+def test_weekly_series_cleans_rows_that_are_typed_already(spark, tmp_path, monkeypatch):
+    clean, plans = UJ.prepare.clean, []
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return clean(rows)
+
+    monkeypatch.setattr(UJ.prepare, "clean", seen)
+    found = UJ.upload_weekly_series(spark, _made_up_uploads(spark, tmp_path), f"{tmp_path}/series")
+    assert len(plans) == 1 and "regexp" not in plans[0].lower()
+    assert [(r.period.isoformat(), r.score_mean, r.n_obs) for r in found.orderBy("period").collect()] == [
+        ("2024-01-07", 7.0, 2), ("2024-01-14", None, 0), ("2024-01-21", None, 0), ("2024-01-28", 9.0, 1)]
+    rows = spark.read.parquet(f"{tmp_path}/series/clean_rows").collect()
+    assert sorted(((r.upload_id, r.line_no, r.score, r.channel) for r in rows), key=str) == [
+        (2, 1, 7.0, "WA"), (2, 2, 7.0, "WA"), (None, 1, 9.0, "TEL")]
+
+
 def test_made_up_files(spark):
     # Made-up files: a Latin-1 file, a UTF-8 file, one missing two columns, one with an extra field.
     files = [
