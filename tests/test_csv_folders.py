@@ -127,3 +127,18 @@ def test_exported_results_read_back_equal(spark, sf001, tmp_path):
         want = job(spark, sf001)
         back = clean if job.__name__ == "clean_ratings" else read_exported(spark, f"{tmp_path}/results", job.__name__, want.schema)
         assert back.columns == want.columns and sorted(map(repr, back.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_exported_leaderboard_and_forecast_share_one_series(spark, odd, tmp_path, monkeypatch):
+    from ratingcast.plans import evaluate_jobs, export_jobs
+    export, tables = export_jobs.export_tables, {}
+
+    def seen(session, given, path):
+        tables.update(given)
+        return export(session, given, path)
+
+    monkeypatch.setattr(export_jobs, "export_tables", seen)
+    export_jobs.export_results_csv(spark, odd, f"{tmp_path}/results")
+    assert [name for name, table in tables.items() if table.inputFiles()] == ["clean_ratings"]
+    for job in (evaluate_jobs.model_leaderboard_by_store, evaluate_jobs.baseline_forecast_by_store):
+        assert sorted(map(repr, tables[job.__name__].collect())) == sorted(map(repr, job(spark, odd).collect()))
